@@ -26,6 +26,7 @@ from loglens.operators import (
     with_hdfs_entities,
     with_lineage,
 )
+from loglens.session import checkpointed
 from loglens.sources import load_batches, replace_table
 
 log = logging.getLogger(__name__)
@@ -119,7 +120,7 @@ def detect_block_anomalies(events: DataFrame, table: str | None = BLOCK_RESULTS_
     label-free variant is ``detect_blocks_without_labels``.
     """
     features = rules.BLOCK_FEATURES
-    activity = activity if activity is not None else block_activity(events)
+    activity = activity if activity is not None else checkpointed(block_activity(events))
     tiering = detect_tiers(activity, features, key=["block_id"], **fit_options)
     results = tiering.rows.select(*schemas.BLOCK_RESULT_COLUMNS)
     if writer is not None:
@@ -143,7 +144,7 @@ def detect_blocks_without_labels(events: DataFrame, **fit_options):
     """Tiers from ERROR, WARN and total events, distinct components and
     distinct addresses per block; the truth flag is kept only to score."""
     features = rules.LABEL_FREE_BLOCK_FEATURES
-    activity = label_free_block_activity(events)
+    activity = checkpointed(label_free_block_activity(events))
     tiering = detect_tiers(activity, features, key=["block_id"], **fit_options)
     cols = ["block_id", *features, "is_truly_anomaly", "anomaly_label", "cluster_id"]
     return tiering.rows.select(*cols), tiering

@@ -116,7 +116,7 @@ PARSED_HDFS = f"""
     WHERE regexp_matches(t, '{HDFS_RE}')"""
 
 WINNING_LABELS = """
-    SELECT block_id, arg_max(label, row_no) AS label, true AS listed
+    SELECT block_id, arg_max_null(label, row_no) AS label, true AS listed
     FROM (SELECT block_id, label, row_no FROM block_labels)
     GROUP BY block_id"""
 

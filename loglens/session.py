@@ -48,3 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def checkpointed(df):
+    """``df`` computed once and saved under the checkpoint folder, with its
+    lineage cut; later passes (such as k-means iterations) read the saved
+    rows instead of recomputing them, and a lost executor costs a re-read,
+    not a recomputation from the raw logs."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
