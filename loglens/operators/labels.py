@@ -19,7 +19,8 @@ def dedupe_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("block_id").agg(F.max_by("label", "row_no").alias("label"))
 
 
-def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool | None = None,
+                  unique: bool = False) -> DataFrame:
     """Add ``true_label`` and ``is_anomaly`` to events by their ``block_id``.
 
     A many-to-one left join on the de-duplicated labels, so no event is lost
@@ -31,9 +32,10 @@ def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool | None =
     broadcasts the de-duplicated labels when their measured size is under the
     broadcast threshold and keeps a shuffled join, with skew splitting,
     otherwise.  ``broadcast=True`` forces the broadcast for label sets known
-    to be small.
+    to be small.  ``unique=True`` skips the de-duplication for a lookup that
+    already holds one row per block.
     """
-    winners = dedupe_labels(labels).where(F.col("block_id").isNotNull()).select(
+    winners = (labels if unique else dedupe_labels(labels)).where(F.col("block_id").isNotNull()).select(
         F.col("block_id").alias("_label_block"), F.col("label").alias("_label"),
         F.lit(True).alias("_listed"))
     if broadcast:

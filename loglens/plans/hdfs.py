@@ -36,14 +36,14 @@ BLOCK_RESULTS_TABLE = "ml_hdfs_results"
 
 
 def hdfs_events(lines: DataFrame, labels: DataFrame, ingested_at: Column | None = None,
-                broadcast_labels: bool | None = None) -> DataFrame:
+                broadcast_labels: bool | None = None, unique_labels: bool = False) -> DataFrame:
     """Labelled raw HDFS events from tables of lines and label rows (lazy).
 
     Parsing is a narrow stage over the line splits; the only shuffle is the
     label lookup, a many-to-one left join that keeps every event.
     """
     parsed = with_hdfs_entities(parse_hdfs(lines, keep=()))
-    labelled = attach_labels(parsed, labels, broadcast=broadcast_labels)
+    labelled = attach_labels(parsed, labels, broadcast=broadcast_labels, unique=unique_labels)
     return with_lineage(labelled, rules.HDFS_SOURCE, ingested_at).select(*schemas.RAW_HDFS_COLUMNS)
 
 
