@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens import schemas
 from loglens.functions import rules
@@ -67,9 +70,20 @@ def read_block_labels(spark: SparkSession, path: str) -> DataFrame:
 def read_block_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a label CSV file with a header, keeping every cell as text.
 
+    The header names are taken exactly as written (case-sensitive, even when
+    two differ only in case) and the label pair is picked by position.
     ``row_no`` is taken right after the scan from the row's place in its
     split; splits of one file are numbered in file order, so a later row in
     the file gets a larger number.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return choose_label_columns(raw)
+    first = spark.read.text(path).first()
+    names = next(csv.reader([first[0]])) if first is not None else []
+    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
+    raw = spark.read.option("header", True).schema(positional).csv(path)
+    order = F.monotonically_increasing_id().alias("row_no")
+    for id_col, label_col in rules.LABEL_HEADERS:
+        if id_col in names and label_col in names:
+            return raw.select(order, F.col(f"_c{names.index(id_col)}").alias("block_id"),
+                              F.col(f"_c{names.index(label_col)}").alias("label"))
+    return raw.select(order, F.lit(None).cast("string").alias("block_id"),
+                      F.lit(None).cast("string").alias("label")).where(F.lit(False))
