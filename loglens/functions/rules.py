@@ -31,6 +31,15 @@ SYSLOG_FIELDS = ("timestamp_raw", "hostname", "process", "pid", "message")
 HDFS_LINE_PATTERN = r"^(\d{6})\s(\d{6})\s(\d+)\s(\w+)\s([\w\.\$]+):\s(.+)$"
 HDFS_FIELDS = ("date_raw", "time_raw", "thread", "log_level", "component", "message")
 
+# The same formats as anchored prefixes that end where the message begins.
+# Every field before the message ends at a fixed delimiter, so the prefix
+# captures exactly the groups of the full format; "(?=.)" requires the
+# non-empty message that the format's final "(.+)$" demands.  Matching the
+# prefix never scans an SSH or HDFS message, which may be very long.
+SSH_HEAD_PATTERN = r"^(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(\S+)\[(\d+)\]:\s+(?=.)"
+LINUX_HEAD_PATTERN = r"^(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(.+)\[(\d+)\]:\s+(?=.)"
+HDFS_HEAD_PATTERN = r"^(\d{6})\s(\d{6})\s(\d+)\s(\w+)\s([\w\.\$]+):\s(?=.)"
+
 # Entities found in a message; the leftmost match wins.
 IPV4_PATTERN = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 HDFS_IP_PATTERN = r"/(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})"

@@ -30,52 +30,91 @@ def drop_unkeyed(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
 
-def candidate_activity(staged: DataFrame, thresholds=None) -> DataFrame:
-    """Per (source_ip, log_source, attack_type): total and suspicious events,
-    the suspicion rate (percent, two places, halves up) and the risk level.
+def _keyed(key: str):
+    return F.count(F.col(key)).alias("_keyed")
+
 
-    Rows without an address are dropped first; each repeated row counts.
+def _only_keyed(counts: DataFrame) -> DataFrame:
+    """Drop the groups of rows whose key was NULL.
+
+    Rows without the key all fall into groups with a NULL key, whose count
+    of keyed rows is 0.  Dropping them after the aggregate, rather than
+    filtering rows before it, keeps the optimizer from pushing the filter
+    down to the scan, where the key (a regular-expression extraction) would
+    be computed a second time for every line.
     """
-    counts = (drop_unkeyed(staged, "source_ip")
-              .groupBy(*schemas.CANDIDATE_KEY)
-              .agg(F.count(F.lit(1)).alias("total_events"),
-                   F.count_if(F.col("is_suspicious")).alias("suspicious_events")))
-    return (counts
+    return counts.where(F.col("_keyed") > 0).drop("_keyed")
+
+
+def candidate_counts(staged: DataFrame) -> DataFrame:
+    """Total and suspicious events per (source_ip, log_source, attack_type),
+    with the keyed-row count that marks groups without an address."""
+    return (staged.groupBy(*schemas.CANDIDATE_KEY)
+                  .agg(F.count(F.lit(1)).alias("total_events"),
+                       F.count_if(F.col("is_suspicious")).alias("suspicious_events"),
+                       _keyed("source_ip")))
+
+
+def finish_candidates(counts: DataFrame, thresholds=None) -> DataFrame:
+    """Suspicion rate and risk level from the counts; groups without an
+    address are dropped."""
+    return (_only_keyed(counts)
             .withColumn("suspicion_rate", percent_half_up("suspicious_events", "total_events"))
             .transform(lambda d: with_risk_level(d, thresholds))
             .select(*schemas.CANDIDATE_COLUMNS))
 
 
+def candidate_activity(staged: DataFrame, thresholds=None) -> DataFrame:
+    """Per (source_ip, log_source, attack_type): total and suspicious events,
+    the suspicion rate (percent, two places, halves up) and the risk level.
+
+    Rows without an address are left out; each repeated row counts.
+    """
+    return finish_candidates(candidate_counts(staged), thresholds)
+
+
 def candidate_order() -> list:
     """Most suspicious first; ties broken by the key so the order is total."""
     return [F.col("suspicious_events").desc(), *[F.col(c).asc() for c in schemas.CANDIDATE_KEY]]
 
 
+def block_counts(labelled: DataFrame) -> DataFrame:
+    """Events, anomalous events and ERROR events per block, with the
+    keyed-row count that marks the group of events without a block."""
+    return (labelled.groupBy("block_id")
+                    .agg(F.count(F.lit(1)).alias("total_events"),
+                         F.count_if(F.col("is_anomaly")).alias("anomaly_events"),
+                         F.count_if(F.col("log_level") == "ERROR").alias("error_events"),
+                         _keyed("block_id")))
+
+
+def finish_blocks(counts: DataFrame) -> DataFrame:
+    """Truth flag and anomaly rate from the counts; the group of events
+    without a block is dropped."""
+    return (_only_keyed(counts)
+            .withColumn("is_truly_anomaly", (F.col("anomaly_events") > 0).cast("int"))
+            .withColumn("anomaly_rate", percent_half_up("anomaly_events", "total_events"))
+            .select(*schemas.BLOCK_ACTIVITY_COLUMNS))
+
+
 def block_activity(labelled: DataFrame) -> DataFrame:
     """Per block: events, anomalous events, ERROR events, the truth flag and
     the anomaly rate (percent, two places, halves up).
 
     Events without a block are left out; each repeated row counts.
     """
-    counts = (drop_unkeyed(labelled, "block_id")
-              .groupBy("block_id")
-              .agg(F.count(F.lit(1)).alias("total_events"),
-                   F.count_if(F.col("is_anomaly")).alias("anomaly_events"),
-                   F.count_if(F.col("log_level") == "ERROR").alias("error_events")))
-    return (counts
-            .withColumn("is_truly_anomaly", (F.col("anomaly_events") > 0).cast("int"))
-            .withColumn("anomaly_rate", percent_half_up("anomaly_events", "total_events"))
-            .select(*schemas.BLOCK_ACTIVITY_COLUMNS))
+    return finish_blocks(block_counts(labelled))
 
 
 def label_free_block_activity(labelled: DataFrame) -> DataFrame:
     """Per block: ERROR, WARN and all events, distinct components and
     distinct addresses; the truth flag is carried along but is no feature."""
-    return (drop_unkeyed(labelled, "block_id")
-            .groupBy("block_id")
-            .agg(F.count_if(F.col("log_level") == "ERROR").alias("error_events"),
-                 F.count_if(F.col("log_level") == "WARN").alias("warn_events"),
-                 F.count(F.lit(1)).alias("total_events"),
-                 F.count_distinct("component").alias("components"),
-                 F.count_distinct("source_ip").alias("addresses"),
-                 F.max(F.col("is_anomaly").cast("int")).alias("is_truly_anomaly")))
+    counts = (labelled.groupBy("block_id")
+              .agg(F.count_if(F.col("log_level") == "ERROR").alias("error_events"),
+                   F.count_if(F.col("log_level") == "WARN").alias("warn_events"),
+                   F.count(F.lit(1)).alias("total_events"),
+                   F.count_distinct("component").alias("components"),
+                   F.count_distinct("source_ip").alias("addresses"),
+                   F.max(F.col("is_anomaly").cast("int")).alias("is_truly_anomaly"),
+                   _keyed("block_id")))
+    return _only_keyed(counts)

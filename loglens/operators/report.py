@@ -167,8 +167,15 @@ def detection_quality(results: DataFrame) -> DataFrame:
 
 def hourly_events(events: DataFrame) -> DataFrame:
     """Events and suspicious events per log source and hour of event time;
-    rows without a valid time are left out."""
-    return (events.where(F.col("event_time").isNotNull())
-                  .groupBy("log_source", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"))
-                  .agg(F.count(F.lit(1)).alias("events"),
-                       F.count_if(F.col("is_suspicious")).alias("suspicious_events")))
+    rows without a valid time are left out.
+
+    Untimed rows all fall into the NULL hour, whose count of timed rows is
+    0, so they are dropped after the aggregate.  A filter on the time
+    itself would be pushed down to the scan and re-derive the time there.
+    """
+    timed = F.col("event_time").isNotNull()
+    hour = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour")
+    counts = events.groupBy("log_source", hour).agg(
+        F.count_if(timed).alias("events"),
+        F.count_if(timed & F.col("is_suspicious")).alias("suspicious_events"))
+    return counts.where(F.col("events") > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens import schemas
 from loglens.functions import linux_attack_type, rules, ssh_attack_type
-from loglens.functions.text import matches, strip_outer_whitespace
+from loglens.functions.text import strip_outer_whitespace
 from loglens.operators import (
     candidate_activity,
     candidate_order,
@@ -55,7 +55,7 @@ class SyslogLoad:
     counts: DataFrame
 
 
-def _load_observed(lines: DataFrame, pattern: str, build, table: str, ingested_at) -> dict:
+def _load_observed(lines: DataFrame, build, table: str, ingested_at) -> dict:
     """Write one raw table while counting lines read, parsed and suspicious
     in the same pass over the input."""
     name = table
@@ -82,8 +82,8 @@ def ingest_syslog(spark: SparkSession, ssh_lines: DataFrame, linux_lines: DataFr
     """
     if ingested_at is None:
         ingested_at = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
-    ssh_stats = _load_observed(ssh_lines, rules.SSH_LINE_PATTERN, ssh_events, ssh_table, ingested_at)
-    linux_stats = _load_observed(linux_lines, rules.LINUX_LINE_PATTERN, linux_events, linux_table, ingested_at)
+    ssh_stats = _load_observed(ssh_lines, ssh_events, ssh_table, ingested_at)
+    linux_stats = _load_observed(linux_lines, linux_events, linux_table, ingested_at)
     stats = spark.createDataFrame(
         [(rules.SSH_SOURCE, ssh_stats["lines_read"], ssh_stats["parsed"], ssh_stats["rejected"], ssh_stats["suspicious"]),
          (rules.LINUX_SOURCE, linux_stats["lines_read"], linux_stats["parsed"], linux_stats["rejected"],
@@ -100,19 +100,19 @@ def syslog_ingest_stats(ssh_lines: DataFrame, linux_lines: DataFrame) -> DataFra
     """Lines read, parsed, rejected and suspicious per syslog source, as a
     query over the line tables (both sources always present)."""
     from loglens.functions import is_suspicious
-    from loglens.functions.text import flagged
+    from loglens.operators.parse import FORMATS
 
-    def one(lines, pattern, source):
+    def one(lines, source):
+        fmt = FORMATS[source]
         text = strip_outer_whitespace("line")
-        ok = matches(text, pattern)
-        message = F.regexp_extract(text, flagged(pattern), 5)
+        ok = fmt.matches(text)
+        message = fmt.columns(text)[-1]
         agg = lines.agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(ok).alias("parsed"),
                         F.count_if(ok & is_suspicious(message)).alias("suspicious"))
         return agg.select(F.lit(source).alias("log_source"), "lines_read", "parsed",
                           (F.col("lines_read") - F.col("parsed")).alias("rejected"), "suspicious")
 
-    return one(ssh_lines, rules.SSH_LINE_PATTERN, rules.SSH_SOURCE).unionByName(
-        one(linux_lines, rules.LINUX_LINE_PATTERN, rules.LINUX_SOURCE))
+    return one(ssh_lines, rules.SSH_SOURCE).unionByName(one(linux_lines, rules.LINUX_SOURCE))
 
 
 def stage_ssh(raw: DataFrame, view: str | None = SSH_VIEW) -> DataFrame:

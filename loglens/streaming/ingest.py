@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions import rules
 from loglens.operators import dedupe_labels, reject_lines
+from loglens.operators.parse import FORMATS
 from loglens.plans import hdfs as hdfs_jobs
 from loglens.plans import syslog as syslog_jobs
 from loglens.session import checkpointed
@@ -40,7 +41,7 @@ def read_appended(spark: SparkSession, folder: str, schema) -> DataFrame:
         raise
 
 
-def _syslog_batch_writer(log_source: str, pattern: str, build, table_dir: str, quarantine_dir: str | None,
+def _syslog_batch_writer(log_source: str, fmt, build, table_dir: str, quarantine_dir: str | None,
                          report_dir: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -48,7 +49,7 @@ def _syslog_batch_writer(log_source: str, pattern: str, build, table_dir: str, q
             parsed_obs = Observation(f"{log_source}_parsed_{batch_id}")
             events = build(batch, F.current_timestamp()).observe(parsed_obs, F.count(F.lit(1)).alias("n"))
             _write_batch(events, table_dir, batch_id)
-            rejected = reject_lines(batch, pattern, log_source)
+            rejected = reject_lines(batch, fmt, log_source)
             if quarantine_dir:
                 rejected_obs = Observation(f"{log_source}_rejected_{batch_id}")
                 _write_batch(rejected.observe(rejected_obs, F.count(F.lit(1)).alias("n")), quarantine_dir, batch_id)
@@ -77,14 +78,14 @@ def start_syslog_ingest(lines: DataFrame, log_source: str, table_dir: str, check
     ``report_dir``.
     """
     if log_source == rules.SSH_SOURCE:
-        pattern, build = rules.SSH_LINE_PATTERN, syslog_jobs.ssh_events
+        fmt, build = FORMATS[log_source], syslog_jobs.ssh_events
     elif log_source == rules.LINUX_SOURCE:
-        pattern, build = rules.LINUX_LINE_PATTERN, syslog_jobs.linux_events
+        fmt, build = FORMATS[log_source], syslog_jobs.linux_events
     else:
         raise ValueError(f"not a syslog source: {log_source}")
     writer = (lines.writeStream.queryName(f"ingest_{log_source.lower()}")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_syslog_batch_writer(log_source, pattern, build, table_dir, quarantine_dir, report_dir)))
+              .foreachBatch(_syslog_batch_writer(log_source, fmt, build, table_dir, quarantine_dir, report_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
@@ -122,7 +123,7 @@ def start_rejected_lines(streams: dict[str, DataFrame], folder: str, checkpoint_
     The Parquet file sink commits each batch in its own log, so readers of
     ``folder`` see every rejected line exactly once.
     """
-    frames = [reject_lines(df, FORMAT_BY_SOURCE[source], source) for source, df in streams.items()]
+    frames = [reject_lines(df, FORMATS[source], source) for source, df in streams.items()]
     rejected = frames[0]
     for frame in frames[1:]:
         rejected = rejected.unionByName(frame)
@@ -131,9 +132,3 @@ def start_rejected_lines(streams: dict[str, DataFrame], folder: str, checkpoint_
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
-
-FORMAT_BY_SOURCE = {
-    rules.SSH_SOURCE: rules.SSH_LINE_PATTERN,
-    rules.LINUX_SOURCE: rules.LINUX_LINE_PATTERN,
-    rules.HDFS_SOURCE: rules.HDFS_LINE_PATTERN,
-}

@@ -11,12 +11,10 @@ saved state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens import schemas
-from loglens.functions import percent_half_up
-from loglens.operators import combine_sources, drop_unkeyed, with_risk_level
+from loglens.operators import combine_sources
+from loglens.operators.aggregate import block_counts, candidate_counts, finish_blocks, finish_candidates
 from loglens.plans import syslog as syslog_jobs
 from loglens.streaming.ingest import fixed_label_lookup, labelled_hdfs_stream
 
@@ -32,28 +30,14 @@ def _start(counts: DataFrame, finish, folder: str, checkpoint_dir: str, name: st
     return writer.start()
 
 
-def _finish_candidates(counts: DataFrame) -> DataFrame:
-    return (counts.withColumn("suspicion_rate", percent_half_up("suspicious_events", "total_events"))
-                  .transform(with_risk_level)
-                  .select(*schemas.CANDIDATE_COLUMNS))
-
-
 def start_candidate_mart(ssh_lines: DataFrame, linux_lines: DataFrame, folder: str, checkpoint_dir: str,
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep the risk mart under ``folder`` current as SSH and Linux lines
     arrive."""
     staged = combine_sources(syslog_jobs.stage_ssh(syslog_jobs.ssh_events(ssh_lines), view=None),
                              syslog_jobs.stage_linux(syslog_jobs.linux_events(linux_lines), view=None))
-    counts = (drop_unkeyed(staged, "source_ip").groupBy(*schemas.CANDIDATE_KEY)
-              .agg(F.count(F.lit(1)).alias("total_events"),
-                   F.count_if(F.col("is_suspicious")).alias("suspicious_events")))
-    return _start(counts, _finish_candidates, folder, checkpoint_dir, "candidate_mart", available_now, processing_time)
-
-
-def _finish_blocks(counts: DataFrame) -> DataFrame:
-    return (counts.withColumn("is_truly_anomaly", (F.col("anomaly_events") > 0).cast("int"))
-                  .withColumn("anomaly_rate", percent_half_up("anomaly_events", "total_events"))
-                  .select(*schemas.BLOCK_ACTIVITY_COLUMNS))
+    return _start(candidate_counts(staged), finish_candidates, folder, checkpoint_dir, "candidate_mart",
+                  available_now, processing_time)
 
 
 def start_block_activity(hdfs_lines: DataFrame, labels: DataFrame, folder: str, checkpoint_dir: str,
@@ -61,8 +45,5 @@ def start_block_activity(hdfs_lines: DataFrame, labels: DataFrame, folder: str,
     """Keep per-block activity under ``folder`` current as HDFS lines
     arrive, labelled with the label file as read before the start."""
     events = labelled_hdfs_stream(hdfs_lines, fixed_label_lookup(labels))
-    counts = (drop_unkeyed(events, "block_id").groupBy("block_id")
-              .agg(F.count(F.lit(1)).alias("total_events"),
-                   F.count_if(F.col("is_anomaly")).alias("anomaly_events"),
-                   F.count_if(F.col("log_level") == "ERROR").alias("error_events")))
-    return _start(counts, _finish_blocks, folder, checkpoint_dir, "block_activity", available_now, processing_time)
+    return _start(block_counts(events), finish_blocks, folder, checkpoint_dir, "block_activity",
+                  available_now, processing_time)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from loglens import schemas
 from loglens.functions import rules
+from loglens.operators.parse import FORMATS
 from loglens.plans import hdfs as hdfs_jobs
 from loglens.plans import syslog as syslog_jobs
 from loglens.queries import _inputs
@@ -74,7 +75,7 @@ def test_replayed_batch_is_not_written_twice(spark, scratch, sf001):
 
     root = fresh(scratch, "replay")
     lines = _inputs.ssh_lines(spark, sf001)
-    write = _syslog_batch_writer(rules.SSH_SOURCE, rules.SSH_LINE_PATTERN, syslog_jobs.ssh_events,
+    write = _syslog_batch_writer(rules.SSH_SOURCE, FORMATS[rules.SSH_SOURCE], syslog_jobs.ssh_events,
                                  str(root / "raw"), None, None)
     write(lines, 0)
     write(lines, 0)
@@ -129,6 +130,6 @@ def test_rejected_line_stream(spark, scratch, sf001):
     from loglens.operators import reject_lines
 
     got = spark.read.parquet(str(root / "out")).select("log_source", "file", "line_no", "line").toPandas()
-    want = reject_lines(_inputs.ssh_lines(spark, sf001), rules.SSH_LINE_PATTERN, "SSH").unionByName(
-        reject_lines(_inputs.hdfs_lines(spark, sf001), rules.HDFS_LINE_PATTERN, "HDFS")).toPandas()
+    want = reject_lines(_inputs.ssh_lines(spark, sf001), FORMATS["SSH"], "SSH").unionByName(
+        reject_lines(_inputs.hdfs_lines(spark, sf001), FORMATS["HDFS"], "HDFS")).toPandas()
     assert canonical(got) == canonical(want)
