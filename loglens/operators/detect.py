@@ -25,11 +25,12 @@ def z_name(feature: str) -> str:
 
 @dataclass(frozen=True)
 class Scaling:
-    """Mean and sample standard deviation of each feature."""
+    """Mean and sample standard deviation of each feature, and the row count."""
 
     features: tuple
     means: tuple
     stds: tuple
+    rows: int = 0
 
     def columns(self) -> dict[str, Column]:
         out = {}
@@ -42,13 +43,23 @@ class Scaling:
 
 
 def fit_scaling(df: DataFrame, features) -> Scaling:
-    """One aggregate over all rows; returns 2 numbers per feature."""
-    aggs = []
+    """One aggregate over all rows; returns 2 numbers per feature and the
+    row count."""
+    aggs = [F.count(F.lit(1))]
     for name in features:
         aggs += [F.avg(F.col(name).cast("double")), F.stddev_samp(F.col(name).cast("double"))]
     row = df.agg(*aggs).first()
-    values = list(row) if row is not None else [None] * (2 * len(features))
-    return Scaling(tuple(features), tuple(values[0::2]), tuple(values[1::2]))
+    values = list(row)[1:] if row is not None else [None] * (2 * len(features))
+    rows = int(row[0]) if row is not None else 0
+    return Scaling(tuple(features), tuple(values[0::2]), tuple(values[1::2]), rows)
+
+
+def fit_partitions(spark, rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Partitions for a k-means fit: about one per million rows, at least
+    one and at most the session's shuffle partitions.  It depends only on
+    the row count, so the same data is always laid out the same way."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-rows // rows_per_partition)))
 
 
 def standardize(df: DataFrame, features, scaling: Scaling | None = None) -> DataFrame:
@@ -73,7 +84,7 @@ class Centres:
 
 def fit_centres(df: DataFrame, features, k: int = rules.KMEANS_K, seed: int = rules.KMEANS_SEED,
                 max_iter: int = rules.KMEANS_MAX_ITER, tol: float = rules.KMEANS_TOL,
-                key=None, partitions: int | None = None) -> Centres:
+                key=None, partitions: int | None = None, rows: int | None = None) -> Centres:
     """Fit k-means (k-means|| start, Euclidean) on the standardized features.
 
     K-means results depend on how rows fall into partitions, so when ``key``
@@ -84,7 +95,8 @@ def fit_centres(df: DataFrame, features, k: int = rules.KMEANS_K, seed: int = ru
     cols = [z_name(f) for f in features]
     data = df.select(*(key or []), *cols)
     if key:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = partitions or (fit_partitions(df.sparkSession, rows) if rows is not None
+                           else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         data = data.repartition(n, *key).sortWithinPartitions(*key)
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(data).select("features")
     vectors = vectors.persist()
@@ -139,12 +151,13 @@ def detect_tiers(df: DataFrame, features, key, **fit_options) -> Tiering:
     """Fill missing features with 0, standardize, fit three centres, assign
     and name the tiers.  An empty input is returned typed, without a fit."""
     filled = df.na.fill(0, subset=list(features))
-    if filled.isEmpty():
+    scaling = fit_scaling(filled, features)
+    if scaling.rows == 0:
         empty = filled.withColumns({z_name(f): F.lit(0.0) for f in features}).withColumns(
             {"cluster_id": F.lit(None).cast("int"), "anomaly_label": F.lit(None).cast("string")})
-        return Tiering(empty, None, None)
-    scaling = fit_scaling(filled, features)
+        return Tiering(empty, scaling, None)
     scaled = standardize(filled, features, scaling)
+    fit_options.setdefault("rows", scaling.rows)
     centres = fit_centres(scaled, features, key=key, **fit_options)
     return Tiering(assign_tiers(scaled, features, centres), scaling, centres)
 

@@ -61,19 +61,17 @@ def with_position(df: DataFrame, order, name: str = "position") -> DataFrame:
     """Number the rows 1..n in a total ``order`` without a single-partition
     window.
 
-    Rows are range-partitioned and sorted on the order, then checkpointed
-    so every later read sees the same partition contents.  Each partition's
+    Rows are range-partitioned and sorted on the order and tagged with their
+    partition and index, then saved, so every later read sees the same
+    tags.  Each partition's
     row count (one row per partition) gives its starting offset, and a row's
     position is that offset plus its index inside the partition.
     """
-    spark = df.sparkSession
-    from loglens.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    ranked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_idx", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    from loglens.session import checkpointed
+
+    ranked = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                            .withColumn("_part", F.spark_partition_id())
+                            .withColumn("_idx", F.monotonically_increasing_id()), "ranked")
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_idx").alias("_first"))
     # The offsets window runs over one row per partition, not per data row.
     offsets = sizes.withColumn(

@@ -85,11 +85,13 @@ STANDARDIZE_BLOCK_FEATURES_SQL = _z_sql(q.BLOCK_ACTIVITY, "block_id", rules.BLOC
 
 
 def _fit_table(spark: SparkSession, rows: DataFrame, features, key) -> DataFrame:
-    scaled = _scaled(rows, features)
-    if scaled.isEmpty():
+    filled = rows.na.fill(0, subset=list(features))
+    scaling = fit_scaling(filled, features)
+    if scaling.rows == 0:
         dims = ", ".join(f"c{i + 1} double" for i in range(len(features)))
         return spark.createDataFrame([], f"anomaly_label string, cluster_id int, {dims}, members bigint")
-    centres = fit_centres(scaled, features, key=key)
+    scaled = standardize(filled, features, scaling)
+    centres = fit_centres(scaled, features, key=key, rows=scaling.rows)
     return centre_table(spark, centres, assign_tiers(scaled, features, centres))
 
 

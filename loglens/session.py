@@ -50,10 +50,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def checkpointed(df):
-    """``df`` computed once and saved under the checkpoint folder, with its
-    lineage cut; later passes (such as k-means iterations) read the saved
-    rows instead of recomputing them, and a lost executor costs a re-read,
-    not a recomputation from the raw logs."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df, purpose: str = "saved"):
+    """``df`` computed once, written as Parquet to a new folder under the
+    shared checkpoint folder, and read back with its lineage cut.
+
+    Later passes (such as k-means iterations) read the saved rows instead of
+    recomputing them from the raw logs, and a lost executor costs a re-read.
+    Writing a table computes the input once; ``Dataset.checkpoint`` would
+    compute it twice.
+    """
+    from loglens.sources.sinks import shared_folder
+
+    spark = df.sparkSession
+    folder = shared_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
