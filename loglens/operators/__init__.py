@@ -45,7 +45,10 @@ from loglens.operators.parse import (
     rejected_lines,
 )
 from loglens.operators.report import (
+    attack_source_spread,
     attack_type_counts,
+    component_error_rates,
+    host_activity,
     critical_sources,
     detection_quality,
     filter_by_label,

@@ -177,3 +177,43 @@ def hourly_events(events: DataFrame) -> DataFrame:
         F.count_if(timed).alias("events"),
         F.count_if(timed & F.col("is_suspicious")).alias("suspicious_events"))
     return counts.where(F.col("events") > 0)
+
+
+def host_activity(events: DataFrame) -> DataFrame:
+    """Per log source and host: events, suspicious events, distinct source
+    addresses named, and the first and last event time."""
+    return events.groupBy("log_source", "hostname").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("is_suspicious")).alias("suspicious_events"),
+        F.count_distinct("source_ip").alias("source_addresses"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"))
+
+
+def attack_source_spread(events: DataFrame) -> DataFrame:
+    """Per source address: suspicious events, the hosts and log sources it
+    reached with them, and all its events; addresses with no suspicious
+    event are left out.  Addresses reaching many hosts are scanners."""
+    suspicious = F.col("is_suspicious")
+    spread = (events.groupBy("source_ip").agg(
+        F.count_if(suspicious).alias("suspicious_events"),
+        F.count_distinct(F.when(suspicious, F.col("hostname"))).alias("hosts"),
+        F.count_distinct(F.when(suspicious, F.col("log_source"))).alias("log_sources"),
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.col("source_ip")).alias("_keyed")))
+    return spread.where((F.col("_keyed") > 0) & (F.col("suspicious_events") > 0)).drop("_keyed")
+
+
+def component_error_rates(events: DataFrame) -> DataFrame:
+    """Per HDFS component: events, WARN and ERROR events, distinct blocks,
+    events of truly anomalous blocks and the ERROR share (percent, two
+    places, halves up)."""
+    from loglens.functions import percent_half_up
+
+    counts = events.groupBy("component").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("log_level") == "WARN").alias("warn_events"),
+        F.count_if(F.col("log_level") == "ERROR").alias("error_events"),
+        F.count_distinct("block_id").alias("blocks"),
+        F.count_if(F.col("is_anomaly")).alias("anomalous_block_events"))
+    return counts.withColumn("error_rate", percent_half_up("error_events", "events"))

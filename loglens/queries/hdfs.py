@@ -181,3 +181,22 @@ SELECT 'raw_linux_logs', CAST(count(*) AS BIGINT) FROM ({q.parsed_syslog('linux_
 UNION ALL
 SELECT 'raw_hdfs_logs', CAST(count(*) AS BIGINT) FROM ({q.PARSED_HDFS})
 """
+
+
+def component_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per HDFS component: events, warnings, errors, distinct blocks, events
+    of anomalous blocks and the error share."""
+    from loglens.operators import component_error_rates as per_component
+
+    return per_component(labelled_events(spark, data_dir, keep=()))
+
+
+COMPONENT_ERROR_RATES_SQL = f"""
+SELECT component, CAST(count(*) AS BIGINT) AS events,
+       CAST(count_if(log_level = 'WARN') AS BIGINT) AS warn_events,
+       CAST(count_if(log_level = 'ERROR') AS BIGINT) AS error_events,
+       CAST(count(DISTINCT block_id) AS BIGINT) AS blocks,
+       CAST(count_if(is_anomaly) AS BIGINT) AS anomalous_block_events,
+       {q.percent_half_up("count_if(log_level = 'ERROR')", 'count(*)')} AS error_rate
+FROM ({q.LABELLED_HDFS}) GROUP BY component
+"""

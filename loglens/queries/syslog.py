@@ -311,3 +311,49 @@ FROM (SELECT *, CAST({_STAMP_SQL} AS TIMESTAMP) AS event_time
 WHERE event_time IS NOT NULL
 GROUP BY log_source, date_trunc('hour', event_time)
 """
+
+
+# --- further views of the syslog events -------------------------------------
+
+
+def _events_for_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _events_with_position(spark, data_dir).withColumn(
+        "event_time", event_time_col("timestamp_raw", EVENT_YEAR))
+
+
+def host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log source and host: events, suspicious events, distinct source
+    addresses and the span of event times (year 2024)."""
+    from loglens.operators import host_activity as per_host
+
+    return per_host(_events_for_views(spark, data_dir))
+
+
+_TIMED_BOTH = f"""SELECT *, CAST({_STAMP_SQL} AS TIMESTAMP) AS event_time
+      FROM (SELECT *, regexp_replace(timestamp_raw, '{q.S}+', ' ', 'g') AS ts1 FROM ({_RAW_BOTH}))"""
+
+HOST_ACTIVITY_SQL = f"""
+SELECT log_source, hostname, CAST(count(*) AS BIGINT) AS events,
+       CAST(count_if(is_suspicious) AS BIGINT) AS suspicious_events,
+       CAST(count(DISTINCT source_ip) AS BIGINT) AS source_addresses,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM ({_TIMED_BOTH}) GROUP BY log_source, hostname
+"""
+
+
+def attack_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source address with suspicious events: how many hosts and log
+    sources its suspicious events reached, and all its events."""
+    from loglens.operators import attack_source_spread as spread
+
+    return spread(_events_with_position(spark, data_dir))
+
+
+ATTACK_SOURCE_SPREAD_SQL = f"""
+SELECT source_ip, CAST(count_if(is_suspicious) AS BIGINT) AS suspicious_events,
+       CAST(count(DISTINCT CASE WHEN is_suspicious THEN hostname END) AS BIGINT) AS hosts,
+       CAST(count(DISTINCT CASE WHEN is_suspicious THEN log_source END) AS BIGINT) AS log_sources,
+       CAST(count(*) AS BIGINT) AS events
+FROM ({_RAW_BOTH}) WHERE source_ip IS NOT NULL
+GROUP BY source_ip HAVING count_if(is_suspicious) > 0
+"""
