@@ -1,7 +1,7 @@
 """Reports that follow each load and detection run.
 
 Each report is a small aggregate over a large input; none collects rows to
-the driver.  Top-k reports use a sort with a limit, which Spark runs as a
+the Spark driver.  Top-k reports use a sort with a limit, which Spark runs as a
 per-partition top-k followed by a merge of k rows per partition.
 """
 

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect).
+"""Building blocks of the SQL (DuckDB dialect) that states query results.
 
 DuckDB's RE2 gives ``\\w``, ``\\d`` and ``\\s`` ASCII meaning, so the same
 formats are spelt with Unicode classes here.  Keyword lists and thresholds

@@ -23,12 +23,13 @@ from loglens.sources.tables import (
     read_block_labels_csv,
     read_log_lines,
     read_log_table,
+    read_table,
 )
 
 __all__ = [
     "choose_label_columns", "load_batches", "materialize", "publish_view",
     "read_block_activity_from_database", "read_block_labels", "read_block_labels_csv",
     "read_jdbc_query", "read_jdbc_table", "read_log_lines", "read_log_table",
-    "read_raw_log_files", "replace_table", "shared_folder", "table_location",
+    "read_raw_log_files", "read_table", "replace_table", "shared_folder", "table_location",
     "truncate_and_load", "write_jdbc", "write_quarantine",
 ]

@@ -30,6 +30,12 @@ def read_log_table(spark: SparkSession, path: str, spread: bool = True) -> DataF
     return df
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a catalog table or view by name, such as a stored raw table or a
+    published staging view."""
+    return spark.table(name)
+
+
 def read_log_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """All lines of several log tables as clean text, tagged with their source.
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows as DuckDB running
+"""Every query that has SQL stating its result gives the same rows as DuckDB running
 that SQL over the same tables (bag comparison, floats to 8 places)."""
 
 from __future__ import annotations
