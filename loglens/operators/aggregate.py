@@ -118,3 +118,71 @@ def label_free_block_activity(labelled: DataFrame) -> DataFrame:
                    F.max(F.col("is_anomaly").cast("int")).alias("is_truly_anomaly"),
                    _keyed("block_id")))
     return _only_keyed(counts)
+
+
+def unlabelled_block_counts(parsed: DataFrame) -> DataFrame:
+    """Events and ERROR events per block of parsed HDFS rows that carry no
+    label yet, with the keyed-row count."""
+    return (parsed.groupBy("block_id")
+                  .agg(F.count(F.lit(1)).alias("total_events"),
+                       F.count_if(F.col("log_level") == "ERROR").alias("error_events"),
+                       _keyed("block_id")))
+
+
+def label_block_counts(counts: DataFrame, labels: DataFrame, unique: bool = False) -> DataFrame:
+    """Attach each block's label to its counts: a block's label is the same
+    for all its events, so anomaly_events is all of its events when the
+    label is exactly Anomaly and 0 otherwise.
+
+    Joining the per-block counts instead of the events keeps the label
+    lookup's shuffle to one row per block, however many events a block has
+    and however large the label file is.
+    """
+    from loglens.operators.labels import attach_labels
+
+    labelled = attach_labels(counts, labels, unique=unique)
+    return labelled.withColumn(
+        "anomaly_events", F.when(F.col("is_anomaly"), F.col("total_events")).otherwise(F.lit(0)).cast("long"))
+
+
+def block_activity_from_parsed(parsed: DataFrame, labels: DataFrame, unique_labels: bool = False) -> DataFrame:
+    """Per-block activity of parsed, not yet labelled HDFS rows: counted per
+    block first, then labelled per block."""
+    return finish_blocks(label_block_counts(unlabelled_block_counts(parsed), labels, unique_labels))
+
+
+def label_free_activity_from_parsed(parsed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label-free block features of parsed HDFS rows, with the truth flag
+    attached per block after counting."""
+    counts = (parsed.groupBy("block_id")
+              .agg(F.count_if(F.col("log_level") == "ERROR").alias("error_events"),
+                   F.count_if(F.col("log_level") == "WARN").alias("warn_events"),
+                   F.count(F.lit(1)).alias("total_events"),
+                   F.count_distinct("component").alias("components"),
+                   F.count_distinct("source_ip").alias("addresses"),
+                   _keyed("block_id")))
+    from loglens.operators.labels import attach_labels
+
+    labelled = attach_labels(_only_keyed(counts), labels)
+    return labelled.withColumn("is_truly_anomaly", F.col("is_anomaly").cast("int")).select(
+        "block_id", "error_events", "warn_events", "total_events", "components", "addresses", "is_truly_anomaly")
+
+
+def component_counts(parsed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per HDFS component: events, WARN and ERROR events, distinct blocks and
+    events of truly anomalous blocks.  Rows are first counted per
+    (component, block), then labelled per block, then summed per component."""
+    from loglens.operators.labels import attach_labels
+
+    pairs = parsed.groupBy("component", "block_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("log_level") == "WARN").alias("warn_events"),
+        F.count_if(F.col("log_level") == "ERROR").alias("error_events"))
+    labelled = attach_labels(pairs, labels)
+    return labelled.groupBy("component").agg(
+        F.sum("events").cast("long").alias("events"),
+        F.sum("warn_events").cast("long").alias("warn_events"),
+        F.sum("error_events").cast("long").alias("error_events"),
+        F.count(F.col("block_id")).alias("blocks"),
+        F.sum(F.when(F.col("is_anomaly"), F.col("events")).otherwise(F.lit(0))).cast("long")
+         .alias("anomalous_block_events"))

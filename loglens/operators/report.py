@@ -204,16 +204,9 @@ def attack_source_spread(events: DataFrame) -> DataFrame:
     return spread.where((F.col("_keyed") > 0) & (F.col("suspicious_events") > 0)).drop("_keyed")
 
 
-def component_error_rates(events: DataFrame) -> DataFrame:
-    """Per HDFS component: events, WARN and ERROR events, distinct blocks,
-    events of truly anomalous blocks and the ERROR share (percent, two
-    places, halves up)."""
+def component_error_rates(counts: DataFrame) -> DataFrame:
+    """Per HDFS component counts (see ``component_counts``) with the ERROR
+    share of its events (percent, two places, halves up)."""
     from loglens.functions import percent_half_up
 
-    counts = events.groupBy("component").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("log_level") == "WARN").alias("warn_events"),
-        F.count_if(F.col("log_level") == "ERROR").alias("error_events"),
-        F.count_distinct("block_id").alias("blocks"),
-        F.count_if(F.col("is_anomaly")).alias("anomalous_block_events"))
     return counts.withColumn("error_rate", percent_half_up("error_events", "events"))

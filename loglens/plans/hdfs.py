@@ -110,7 +110,7 @@ class BlockDetection:
     centres: object
 
 
-def detect_block_anomalies(events: DataFrame, table: str | None = BLOCK_RESULTS_TABLE,
+def detect_block_anomalies(events: DataFrame | None, table: str | None = BLOCK_RESULTS_TABLE,
                            writer=None, activity: DataFrame | None = None, **fit_options) -> BlockDetection:
     """Aggregate labelled events per block and group blocks into three tiers
     by k-means on anomaly rate, anomaly events and total events.
@@ -120,7 +120,7 @@ def detect_block_anomalies(events: DataFrame, table: str | None = BLOCK_RESULTS_
     label-free variant is ``detect_blocks_without_labels``.
     """
     features = rules.BLOCK_FEATURES
-    activity = activity if activity is not None else checkpointed(block_activity(events))
+    activity = checkpointed(activity if activity is not None else block_activity(events))
     tiering = detect_tiers(activity, features, key=["block_id"], **fit_options)
     results = tiering.rows.select(*schemas.BLOCK_RESULT_COLUMNS)
     if writer is not None:
@@ -140,11 +140,12 @@ def block_tiers_from_lines(spark: SparkSession, lines: DataFrame, labels: DataFr
     return detect_block_anomalies(load.events, **fit_options)
 
 
-def detect_blocks_without_labels(events: DataFrame, **fit_options):
+def detect_blocks_without_labels(events: DataFrame | None, activity: DataFrame | None = None, **fit_options):
     """Tiers from ERROR, WARN and total events, distinct components and
-    distinct addresses per block; the truth flag is kept only to score."""
+    distinct addresses per block; the truth flag is kept only to score.
+    Takes labelled events, or their per-block features as ``activity``."""
     features = rules.LABEL_FREE_BLOCK_FEATURES
-    activity = checkpointed(label_free_block_activity(events))
+    activity = checkpointed(activity if activity is not None else label_free_block_activity(events))
     tiering = detect_tiers(activity, features, key=["block_id"], **fit_options)
     cols = ["block_id", *features, "is_truly_anomaly", "anomaly_label", "cluster_id"]
     return tiering.rows.select(*cols), tiering

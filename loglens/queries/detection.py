@@ -116,8 +116,7 @@ def detect_source_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_block_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the block tiers over labelled HDFS events and store ml_hdfs_results."""
-    events = hdfs_jobs.hdfs_events(_inputs.hdfs_lines(spark, data_dir), _inputs.block_labels(spark, data_dir))
-    return hdfs_jobs.detect_block_anomalies(events).results
+    return hdfs_jobs.detect_block_anomalies(None, activity=hdfs_queries.activity(spark, data_dir)).results
 
 
 def source_tiers_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +133,11 @@ def block_tiers_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_free_block_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block tiers from activity counts that do not use the labels."""
-    events = hdfs_queries.labelled_events(spark, data_dir, keep=())
-    rows, _ = hdfs_jobs.detect_blocks_without_labels(events)
+    from loglens.operators.aggregate import label_free_activity_from_parsed
+
+    activity = label_free_activity_from_parsed(hdfs_queries.parsed_events(spark, data_dir),
+                                               _inputs.block_labels(spark, data_dir))
+    rows, _ = hdfs_jobs.detect_blocks_without_labels(None, activity=activity)
     return rows
 
 

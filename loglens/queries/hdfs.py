@@ -29,9 +29,17 @@ def labelled_events(spark: SparkSession, data_dir: str, keep=("file", "line_no")
     return attach_labels(parsed, _inputs.block_labels(spark, data_dir))
 
 
+def parsed_events(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+    """Parsed HDFS rows with block and address, not yet labelled (lazy)."""
+    return with_hdfs_entities(parse_hdfs_lines(_inputs.hdfs_lines(spark, data_dir), keep))
+
+
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-block activity as a lazy plan over the input tables."""
-    return per_block(labelled_events(spark, data_dir, keep=()))
+    """Per-block activity as a lazy plan over the input tables: events are
+    counted per block first and the labels are attached per block."""
+    from loglens.operators.aggregate import block_activity_from_parsed
+
+    return block_activity_from_parsed(parsed_events(spark, data_dir), _inputs.block_labels(spark, data_dir))
 
 
 def read_block_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +196,9 @@ def component_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     of anomalous blocks and the error share."""
     from loglens.operators import component_error_rates as per_component
 
-    return per_component(labelled_events(spark, data_dir, keep=()))
+    from loglens.operators.aggregate import component_counts
+
+    return per_component(component_counts(parsed_events(spark, data_dir), _inputs.block_labels(spark, data_dir)))
 
 
 COMPONENT_ERROR_RATES_SQL = f"""

@@ -13,10 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.operators import combine_sources
-from loglens.operators.aggregate import block_counts, candidate_counts, finish_blocks, finish_candidates
+from loglens.operators import combine_sources, parse_hdfs, with_hdfs_entities
+from loglens.operators.aggregate import (
+    candidate_counts,
+    finish_blocks,
+    finish_candidates,
+    label_block_counts,
+    unlabelled_block_counts,
+)
 from loglens.plans import syslog as syslog_jobs
-from loglens.streaming.ingest import fixed_label_lookup, labelled_hdfs_stream
+from loglens.streaming.ingest import fixed_label_lookup
 
 
 def _start(counts: DataFrame, finish, folder: str, checkpoint_dir: str, name: str,
@@ -43,7 +49,16 @@ def start_candidate_mart(ssh_lines: DataFrame, linux_lines: DataFrame, folder: s
 def start_block_activity(hdfs_lines: DataFrame, labels: DataFrame, folder: str, checkpoint_dir: str,
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep per-block activity under ``folder`` current as HDFS lines
-    arrive, labelled with the label file as read before the start."""
-    events = labelled_hdfs_stream(hdfs_lines, fixed_label_lookup(labels))
-    return _start(block_counts(events), finish_blocks, folder, checkpoint_dir, "block_activity",
+    arrive, labelled with the label file as read before the start.
+
+    The state holds plain per-block counts; labels are attached to the
+    counts when the result is written, so arriving events are never joined
+    row by row with the label file."""
+    lookup = fixed_label_lookup(labels)
+    parsed = with_hdfs_entities(parse_hdfs(hdfs_lines, keep=()))
+
+    def finish(counts: DataFrame) -> DataFrame:
+        return finish_blocks(label_block_counts(counts, lookup, unique=True))
+
+    return _start(unlabelled_block_counts(parsed), finish, folder, checkpoint_dir, "block_activity",
                   available_now, processing_time)
