@@ -45,3 +45,18 @@ def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool | None =
     return (joined.withColumn("true_label", true_label)
                   .withColumn("is_anomaly", is_exact_label("true_label"))
                   .drop("_label_block", "_label", "_listed"))
+
+
+def keep_anomalous(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Events of blocks whose winning label is exactly Anomaly, with
+    ``true_label`` and ``is_anomaly`` set.
+
+    An inner join with only the anomalous blocks: the small side is the
+    anomalous share of the label file, which adaptive execution can
+    broadcast, and on large inputs Spark's runtime Bloom filter can drop
+    events of other blocks before the shuffle.
+    """
+    anomalous = (dedupe_labels(labels).where(is_exact_label("label"))
+                 .select(F.col("block_id").alias("_label_block")))
+    joined = events.join(anomalous, events["block_id"] == anomalous["_label_block"], "inner").drop("_label_block")
+    return joined.withColumns({"true_label": F.lit(rules.ANOMALY_LABEL), "is_anomaly": F.lit(True)})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import schemas
+from loglens.functions import rules
 from loglens.functions import block_id as block_id_col, hdfs_event_time as event_time_col, slash_ipv4
 from loglens.operators import (
     attach_labels,
@@ -92,9 +93,11 @@ ATTACH_BLOCK_LABELS_SQL = f"SELECT file, line_no, block_id, true_label, is_anoma
 
 def anomalous_hdfs_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled HDFS events of truly anomalous blocks."""
+    from loglens.operators import keep_anomalous
+
     cols = [c for c in schemas.RAW_HDFS_COLUMNS if c != "ingested_at"]
-    return jobs.hdfs_events(_inputs.hdfs_lines(spark, data_dir), _inputs.block_labels(spark, data_dir)) \
-        .where(F.col("is_anomaly")).select(*cols)
+    events = keep_anomalous(parsed_events(spark, data_dir), _inputs.block_labels(spark, data_dir))
+    return events.withColumn("log_source", F.lit(rules.HDFS_SOURCE)).select(*cols)
 
 
 ANOMALOUS_HDFS_EVENTS_SQL = f"""
