@@ -19,7 +19,7 @@ def dedupe_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("block_id").agg(F.max_by("label", "row_no").alias("label"))
 
 
-def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool | None = None,
+def attach_labels(events: DataFrame, labels: DataFrame, broadcast_max_rows: int | None = None,
                   unique: bool = False) -> DataFrame:
     """Add ``true_label`` and ``is_anomaly`` to events by their ``block_id``.
 
@@ -31,14 +31,15 @@ def attach_labels(events: DataFrame, labels: DataFrame, broadcast: bool | None =
     By default the join strategy is left to the optimizer: adaptive execution
     broadcasts the de-duplicated labels when their measured size is under the
     broadcast threshold and keeps a shuffled join, with skew splitting,
-    otherwise.  ``broadcast=True`` forces the broadcast for label sets known
-    to be small.  ``unique=True`` skips the de-duplication for a lookup that
-    already holds one row per block.
+    otherwise.  With ``broadcast_max_rows`` the labels are counted first and
+    broadcast only when there are at most that many blocks.  ``unique=True``
+    skips the de-duplication for a lookup that already holds one row per
+    block.
     """
     winners = (labels if unique else dedupe_labels(labels)).where(F.col("block_id").isNotNull()).select(
         F.col("block_id").alias("_label_block"), F.col("label").alias("_label"),
         F.lit(True).alias("_listed"))
-    if broadcast:
+    if broadcast_max_rows is not None and winners.count() <= broadcast_max_rows:
         winners = F.broadcast(winners)
     joined = events.join(winners, events["block_id"] == winners["_label_block"], "left")
     true_label = F.when(F.col("_listed"), F.col("_label")).otherwise(F.lit(rules.NORMAL_LABEL))

@@ -198,3 +198,16 @@ def test_suspicious_flag_is_never_null(spark):
     df = spark.createDataFrame([(None,), ("x",)], "message string")
     assert [r[0] for r in df.select(LF.is_suspicious("message")).collect()] == [False, False]
     assert df.select(F.count_if(LF.is_suspicious("message").isNull())).first()[0] == 0
+
+
+def test_label_broadcast_only_under_its_bound(spark, sf0001):
+    from loglens.operators import attach_labels
+    from loglens.queries import _inputs, hdfs
+
+    parsed = hdfs.parsed_events(spark, sf0001)
+    labels = _inputs.block_labels(spark, sf0001)
+    hinted = attach_labels(parsed, labels, broadcast_max_rows=10_000)
+    assert "ResolvedHint (strategy=broadcast)" in hinted._jdf.queryExecution().analyzed().toString()
+    unhinted = attach_labels(parsed, labels, broadcast_max_rows=1)
+    assert "strategy=broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
+    assert hinted.count() == unhinted.count() == parsed.count()
