@@ -14,6 +14,7 @@ rows (row_no, block_id, label), or a label CSV file with --labels-csv.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from loglens.session import build_session
@@ -55,6 +56,7 @@ def main(argv=None) -> int:
     p.add_argument("--data", required=True)
     p.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = build_session(args.master)
     from loglens import plans

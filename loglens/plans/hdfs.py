@@ -111,7 +111,8 @@ class BlockDetection:
 
 
 def detect_block_anomalies(events: DataFrame | None, table: str | None = BLOCK_RESULTS_TABLE,
-                           writer=None, activity: DataFrame | None = None, **fit_options) -> BlockDetection:
+                           writer=None, activity: DataFrame | None = None, log_reports: bool = False,
+                           **fit_options) -> BlockDetection:
     """Aggregate labelled events per block and group blocks into three tiers
     by k-means on anomaly rate, anomaly events and total events.
 
@@ -128,8 +129,13 @@ def detect_block_anomalies(events: DataFrame | None, table: str | None = BLOCK_R
     elif table:
         results = replace_table(results, table)
     scored = with_correct_flag(results)
-    return BlockDetection(results, label_distribution(results), score_against_truth(scored),
-                          top_critical_blocks(results), tiering.centres)
+    detection = BlockDetection(results, label_distribution(results), score_against_truth(scored),
+                               top_critical_blocks(results), tiering.centres)
+    if log_reports:
+        # At most one row per tier, and one accuracy row.
+        log.info("block tiers: %s", {r.anomaly_label: r.rows for r in detection.tier_sizes.collect()})
+        log.info("block accuracy: %s", detection.accuracy.first().asDict())
+    return detection
 
 
 def block_tiers_from_lines(spark: SparkSession, lines: DataFrame, labels: DataFrame,

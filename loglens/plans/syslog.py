@@ -154,12 +154,13 @@ class SourceDetection:
 
 
 def detect_source_anomalies(mart: DataFrame, table: str | None = SOURCE_RESULTS_TABLE,
-                            writer=None, **fit_options) -> SourceDetection:
+                            writer=None, log_reports: bool = False, **fit_options) -> SourceDetection:
     """Group mart rows into three tiers by k-means on their standardized
     total events, suspicious events and suspicion rate.
 
     Results replace ``table`` (or go to ``writer``, such as a JDBC writer);
-    the tier sizes and ten CRITIQUE rows are returned as reports.
+    the tier sizes and ten CRITIQUE rows are returned as reports, and the
+    tier sizes are logged when ``log_reports`` is set.
     """
     features = rules.SOURCE_FEATURES
     typed = mart.select(*schemas.CANDIDATE_KEY,
@@ -172,6 +173,9 @@ def detect_source_anomalies(mart: DataFrame, table: str | None = SOURCE_RESULTS_
         results = replace_table(results, table)
     sizes = label_distribution(results)
     sample = critical_sources(results, schemas.CANDIDATE_KEY)
+    if log_reports:
+        # At most one row per tier.
+        log.info("source tiers: %s", {r.anomaly_label: r.rows for r in sizes.collect()})
     return SourceDetection(results, sizes, sample, tiering.centres)
 
 
