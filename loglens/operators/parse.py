@@ -26,30 +26,45 @@ _POSITION = ("file", "line_no")
 @dataclass(frozen=True)
 class LineFormat:
     """A line format: its full pattern, the equivalent anchored prefix, and
-    the names of its groups (the last one is the message)."""
+    the names of its groups (the last one is the message).
+
+    With ``single_separators`` every field before the message is followed by
+    exactly one whitespace character and holds none, so the fields are read
+    by one split of the prefix instead of one match per field.
+    """
 
     pattern: str
     head: str
     fields: tuple
+    single_separators: bool = False
 
     def matches(self, text: Column) -> Column:
         return text.rlike(flagged(self.head))
 
     def columns(self, text: Column) -> list[Column]:
         head = F.regexp_extract(text, flagged(self.head), 0)
-        # The prefix pattern applied to the prefix itself, anchored at its end.
-        on_head = flagged(self.head.replace("(?=.)", "$"))
         out = []
-        for i, name in enumerate(self.fields[:-1], start=1):
-            value = F.regexp_extract(head, on_head, i)
-            out.append((value.try_cast("bigint") if name == "pid" else value).alias(name))
+        if self.single_separators:
+            # "f1 f2 ... fn: " splits into n fields, the last with its ":".
+            parts = F.split(head, flagged(r"\s"))
+            for i, name in enumerate(self.fields[:-1]):
+                value = parts.getItem(i)
+                if i == len(self.fields) - 2:
+                    value = value.substr(F.lit(1), F.length(value) - F.lit(1))
+                out.append(value.alias(name))
+        else:
+            # The prefix pattern applied to the prefix itself, anchored at its end.
+            on_head = flagged(self.head.replace("(?=.)", "$"))
+            for i, name in enumerate(self.fields[:-1], start=1):
+                value = F.regexp_extract(head, on_head, i)
+                out.append((value.try_cast("bigint") if name == "pid" else value).alias(name))
         out.append(F.substring(text, F.length(head) + F.lit(1), F.lit(2147483647)).alias(self.fields[-1]))
         return out
 
 
 SSH_FORMAT = LineFormat(rules.SSH_LINE_PATTERN, rules.SSH_HEAD_PATTERN, rules.SYSLOG_FIELDS)
 LINUX_FORMAT = LineFormat(rules.LINUX_LINE_PATTERN, rules.LINUX_HEAD_PATTERN, rules.SYSLOG_FIELDS)
-HDFS_FORMAT = LineFormat(rules.HDFS_LINE_PATTERN, rules.HDFS_HEAD_PATTERN, rules.HDFS_FIELDS)
+HDFS_FORMAT = LineFormat(rules.HDFS_LINE_PATTERN, rules.HDFS_HEAD_PATTERN, rules.HDFS_FIELDS, single_separators=True)
 
 FORMATS = {
     rules.SSH_SOURCE: SSH_FORMAT,

@@ -22,8 +22,20 @@ from loglens.streaming import (
 )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The line table ``name`` of the data folder, read as a file stream."""
+    """The line table ``name`` of the data folder, read as a file stream: a
+    table stored as a folder of files is streamed file by file; a table
+    stored as one file is picked out of the data folder by its name."""
+    path = _inputs.table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return log_line_stream(spark, path)
     return log_line_stream(spark, data_dir, f"{name}.parquet")
 
 
