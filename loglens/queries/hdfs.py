@@ -11,7 +11,6 @@ from loglens.functions import rules
 from loglens.functions import block_id as block_id_col, hdfs_event_time as event_time_col, slash_ipv4
 from loglens.operators import (
     attach_labels,
-    block_activity as per_block,
     dedupe_labels,
     label_stats as summarize_labels,
     label_value_counts as count_label_values,

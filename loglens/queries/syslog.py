@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens import schemas
 from loglens.functions import rules, syslog_event_time as event_time_col
 from loglens.operators import (
     attack_type_counts as count_attack_types,
@@ -27,15 +26,6 @@ QUARANTINE_TABLE = "rejected_log_lines"
 EVENT_YEAR = 2024
 
 
-def _parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed and enriched SSH and Linux rows with log_source, file, line_no."""
-    keep = ("file", "line_no")
-    ssh = raw_syslog_events(parse_ssh_lines(_inputs.ssh_lines(spark, data_dir), keep), rules.SSH_SOURCE)
-    linux = raw_syslog_events(parse_linux_lines(_inputs.linux_lines(spark, data_dir), keep), rules.LINUX_SOURCE)
-    # raw_syslog_events keeps only the raw columns; position is re-attached.
-    return ssh.unionByName(linux)
-
-
 def _events_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
     from loglens.operators.enrich import with_log_level, with_source_ip, with_suspicious_flag
 
