@@ -172,7 +172,9 @@ def hourly_events(events: DataFrame) -> DataFrame:
     itself would be pushed down to the scan and re-derive the time there.
     """
     timed = F.col("event_time").isNotNull()
-    hour = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour")
+    t = F.col("event_time")
+    # Built from the time's own fields: no session time zone is involved.
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)).alias("hour")
     counts = events.groupBy("log_source", hour).agg(
         F.count_if(timed).alias("events"),
         F.count_if(timed & F.col("is_suspicious")).alias("suspicious_events"))

@@ -211,3 +211,19 @@ def test_label_broadcast_only_under_its_bound(spark, sf0001):
     unhinted = attach_labels(parsed, labels, broadcast_max_rows=1)
     assert "strategy=broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
     assert hinted.count() == unhinted.count() == parsed.count()
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    from loglens.operators import hourly_events
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame(
+            [("SSH", "Mar 10 02:30:00", True), ("SSH", "Mar 10 02:59:59", False), ("SSH", "Mar 10 03:00:00", False)],
+            "log_source string, timestamp_raw string, is_suspicious boolean",
+        ).withColumn("event_time", LF.syslog_event_time("timestamp_raw", 2024))
+        got = sorted((r.hour.isoformat(), r.events, r.suspicious_events) for r in hourly_events(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("2024-03-10T02:00:00", 2, 1), ("2024-03-10T03:00:00", 1, 0)]
