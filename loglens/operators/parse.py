@@ -37,6 +37,8 @@ class LineFormat:
     head: str
     fields: tuple
     single_separators: bool = False
+    # Syslog prefix whose process holds no whitespace: read it by tokens.
+    process_token: bool = False
 
     def matches(self, text: Column) -> Column:
         return text.rlike(flagged(self.head))
@@ -44,7 +46,18 @@ class LineFormat:
     def columns(self, text: Column) -> list[Column]:
         head = F.regexp_extract(text, flagged(self.head), 0)
         out = []
-        if self.single_separators:
+        if self.process_token:
+            # "<Mon> <day> <time> <host> <process>[<pid>]: " splits into the
+            # three stamp tokens, the host and the process token; the pid is
+            # what follows the token's last "[" (digits hold no "[").
+            parts = F.split(head, flagged(r"\s+"))
+            token = parts.getItem(4)
+            pid_part = F.substring_index(token, "[", -1)
+            stamp = F.regexp_extract(head, flagged(r"^\w{3}\s+\d+\s+[\d:]+"), 0)
+            out += [stamp.alias("timestamp_raw"), parts.getItem(3).alias("hostname"),
+                    token.substr(F.lit(1), F.length(token) - F.length(pid_part) - F.lit(1)).alias("process"),
+                    pid_part.substr(F.lit(1), F.length(pid_part) - F.lit(2)).try_cast("bigint").alias("pid")]
+        elif self.single_separators:
             # "f1 f2 ... fn: " splits into n fields, the last with its ":".
             parts = F.split(head, flagged(r"\s"))
             for i, name in enumerate(self.fields[:-1]):
@@ -62,7 +75,7 @@ class LineFormat:
         return out
 
 
-SSH_FORMAT = LineFormat(rules.SSH_LINE_PATTERN, rules.SSH_HEAD_PATTERN, rules.SYSLOG_FIELDS)
+SSH_FORMAT = LineFormat(rules.SSH_LINE_PATTERN, rules.SSH_HEAD_PATTERN, rules.SYSLOG_FIELDS, process_token=True)
 LINUX_FORMAT = LineFormat(rules.LINUX_LINE_PATTERN, rules.LINUX_HEAD_PATTERN, rules.SYSLOG_FIELDS)
 HDFS_FORMAT = LineFormat(rules.HDFS_LINE_PATTERN, rules.HDFS_HEAD_PATTERN, rules.HDFS_FIELDS, single_separators=True)
 
