@@ -109,7 +109,7 @@ def fit_block_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_source_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, fit the source tiers and store ml_anomaly_results."""
-    ssh, linux = syslog_queries._staged(spark, data_dir)
+    ssh, linux = syslog_queries.staged(spark, data_dir)
     stored_mart = syslog_jobs.anomaly_candidates(ssh, linux)
     return syslog_jobs.detect_source_anomalies(stored_mart).results
 

@@ -39,7 +39,8 @@ def _events_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def _staged(spark: SparkSession, data_dir: str):
+def staged(spark: SparkSession, data_dir: str):
+    """Both staging relations (SSH, Linux) over the line tables, unstored."""
     ssh = jobs.stage_ssh(jobs.ssh_events(_inputs.ssh_lines(spark, data_dir)), view=None)
     linux = jobs.stage_linux(jobs.linux_events(_inputs.linux_lines(spark, data_dir)), view=None)
     return ssh, linux
@@ -47,7 +48,7 @@ def _staged(spark: SparkSession, data_dir: str):
 
 def mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk mart as a lazy plan over the line tables (nothing stored)."""
-    return jobs.build_candidates(*_staged(spark, data_dir))
+    return jobs.build_candidates(*staged(spark, data_dir))
 
 
 # --- reading and parsing -------------------------------------------------
@@ -186,12 +187,12 @@ def stage_linux(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_syslog_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both staging views in one bag union."""
-    return jobs.staged_union(*_staged(spark, data_dir))
+    return jobs.staged_union(*staged(spark, data_dir))
 
 
 def anomaly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk mart, stored as mart_anomaly_candidates and returned from it."""
-    return jobs.anomaly_candidates(*_staged(spark, data_dir))
+    return jobs.anomaly_candidates(*staged(spark, data_dir))
 
 
 ANOMALY_CANDIDATES_SQL = q.CANDIDATES
@@ -259,7 +260,7 @@ CRITICAL_CANDIDATES_SQL = f"SELECT * FROM ({q.CANDIDATES}) WHERE risk_level = '{
 
 def attack_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged events per log source and attack type."""
-    return count_attack_types(jobs.staged_union(*_staged(spark, data_dir)))
+    return count_attack_types(jobs.staged_union(*staged(spark, data_dir)))
 
 
 ATTACK_TYPE_COUNTS_SQL = f"""

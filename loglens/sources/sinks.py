@@ -29,11 +29,29 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _replaceable(spark: SparkSession, name: str, location: str) -> bool:
+    """A table location may be replaced when it is missing, belongs to the
+    catalog table of that name, or holds a finished Spark write (its
+    ``_SUCCESS`` marker); any other folder is left alone."""
+    if spark.catalog.tableExists(name):
+        return True
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return True
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(location.rstrip("/") + "/_SUCCESS"))
+
+
 def replace_table(df: DataFrame, name: str, rows_per_file: int | None = None) -> DataFrame:
     """Drop and recreate table ``name`` with the rows of ``df``; returns a scan
-    of the stored table."""
+    of the stored table.  A folder at the table's location that is neither
+    that table nor a finished Spark write is not overwritten."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
+    location = table_location(spark, name)
+    if not _replaceable(spark, name, location):
+        raise RuntimeError(f"{location} exists and is not the table {name}; not overwriting it")
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.saveAsTable(name)

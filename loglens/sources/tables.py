@@ -24,8 +24,12 @@ def read_log_table(spark: SparkSession, path: str, spread: bool = True) -> DataF
     """
     df = spark.read.schema(schemas.LOG_LINES).parquet(path)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            partitions = df.rdd.getNumPartitions()
+        except Exception:  # sessions without an RDD view of the plan
+            return df
+        if partitions < cores:
             df = df.repartition(cores, "file", "line_no")
     return df
 

@@ -132,3 +132,18 @@ def test_read_raw_log_files_drops_bad_bytes(spark, scratch):
 def test_publish_view(spark):
     sources.publish_view(spark.range(2), "a_view")
     assert spark.sql("SELECT count(*) FROM a_view").first()[0] == 2
+
+
+def test_replace_table_leaves_foreign_folders_alone(spark, scratch):
+    import pytest
+
+    t = name("foreign")
+    folder = sources.table_location(spark, t).replace("file:", "")
+    import os
+
+    os.makedirs(folder)
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("made up for the test\n")
+    with pytest.raises(RuntimeError):
+        sources.replace_table(spark.range(2), t)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))

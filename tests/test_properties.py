@@ -168,7 +168,7 @@ def test_load_laws(spark, odd):
     parsed_hdfs = parse_hdfs(_inputs.hdfs_lines(spark, odd))
     labelled = hdfs_jobs.hdfs_events(_inputs.hdfs_lines(spark, odd), _inputs.block_labels(spark, odd))
     assert labelled.count() == parsed_hdfs.count()
-    staged = jobs.staged_union(*syslog._staged(spark, odd))
+    staged = jobs.staged_union(*syslog.staged(spark, odd))
     mart = syslog.mart(spark, odd)
     total = mart.agg({"total_events": "sum"}).first()[0]
     assert total == staged.where("source_ip IS NOT NULL").count()
