@@ -47,6 +47,8 @@ from loglens.operators.parse import (
 from loglens.operators.report import (
     attack_source_spread,
     attack_type_counts,
+    block_lifecycle,
+    daily_attack_trend,
     component_error_rates,
     host_activity,
     critical_sources,

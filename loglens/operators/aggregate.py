@@ -186,3 +186,18 @@ def component_counts(parsed: DataFrame, labels: DataFrame) -> DataFrame:
         F.count(F.col("block_id")).alias("blocks"),
         F.sum(F.when(F.col("is_anomaly"), F.col("events")).otherwise(F.lit(0))).cast("long")
          .alias("anomalous_block_events"))
+
+
+def block_time_span(parsed_with_time: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per block of parsed HDFS rows: first and last event time, events and
+    distinct components, with the truth flag attached per block after
+    counting.  Rows without a block are left out."""
+    from loglens.operators.labels import attach_labels
+
+    counts = (parsed_with_time.groupBy("block_id")
+              .agg(F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"),
+                   F.count(F.lit(1)).alias("events"), F.count_distinct("component").alias("components"),
+                   _keyed("block_id")))
+    labelled = attach_labels(_only_keyed(counts), labels)
+    return labelled.withColumn("is_truly_anomaly", F.col("is_anomaly").cast("int")).select(
+        "block_id", "first_event", "last_event", "events", "components", "is_truly_anomaly")

@@ -212,3 +212,25 @@ def component_error_rates(counts: DataFrame) -> DataFrame:
     from loglens.functions import percent_half_up
 
     return counts.withColumn("error_rate", percent_half_up("error_events", "events"))
+
+
+def daily_attack_trend(staged_with_time: DataFrame) -> DataFrame:
+    """Per day of event time (midnight, without time zone), log source and
+    attack type: events, suspicious events and distinct source addresses;
+    rows without a valid time are left out (their NULL day has no timed
+    row)."""
+    t = F.col("event_time")
+    day = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.lit(0), F.lit(0), F.lit(0)).alias("day")
+    counts = staged_with_time.groupBy(day, "log_source", "attack_type").agg(
+        F.count_if(t.isNotNull()).alias("events"),
+        F.count_if(t.isNotNull() & F.col("is_suspicious")).alias("suspicious_events"),
+        F.count_distinct("source_ip").alias("source_addresses"))
+    return counts.where(F.col("events") > 0)
+
+
+def block_lifecycle(counts: DataFrame) -> DataFrame:
+    """Per block: first and last event time, the seconds between them, the
+    events and components that touched it, and its truth flag."""
+    seconds = (F.unix_timestamp(F.col("last_event").cast("timestamp"))
+               - F.unix_timestamp(F.col("first_event").cast("timestamp")))
+    return counts.withColumn("lifetime_seconds", seconds.cast("long"))

@@ -212,3 +212,26 @@ SELECT component, CAST(count(*) AS BIGINT) AS events,
        {q.percent_half_up("count_if(log_level = 'ERROR')", 'count(*)')} AS error_rate
 FROM ({q.LABELLED_HDFS}) GROUP BY component
 """
+
+
+def block_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per HDFS block: first and last event time, seconds between them,
+    events, components and the truth flag."""
+    from loglens.operators import block_lifecycle as lifecycle
+    from loglens.operators.aggregate import block_time_span
+
+    parsed = parsed_events(spark, data_dir).withColumn("event_time", event_time_col("date_raw", "time_raw"))
+    return lifecycle(block_time_span(parsed, _inputs.block_labels(spark, data_dir)))
+
+
+BLOCK_LIFECYCLE_SQL = f"""
+SELECT block_id, min(event_time) AS first_event, max(event_time) AS last_event,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT component) AS BIGINT) AS components,
+       CAST(max(CASE WHEN is_anomaly THEN 1 ELSE 0 END) AS INTEGER) AS is_truly_anomaly,
+       CAST(date_diff('second', min(event_time), max(event_time)) AS BIGINT) AS lifetime_seconds
+FROM (SELECT *, CASE WHEN regexp_matches(date_raw || time_raw, '^[0-9]{{12}}$')
+                     THEN try_strptime('20' || date_raw || ' ' || time_raw, '%Y%m%d %H%M%S') END AS event_time
+      FROM ({q.LABELLED_HDFS}))
+WHERE block_id IS NOT NULL
+GROUP BY block_id
+"""

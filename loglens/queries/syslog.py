@@ -348,3 +348,23 @@ SELECT source_ip, CAST(count_if(is_suspicious) AS BIGINT) AS suspicious_events,
 FROM ({_RAW_BOTH}) WHERE source_ip IS NOT NULL
 GROUP BY source_ip HAVING count_if(is_suspicious) > 0
 """
+
+
+def daily_attack_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events per day of event time (year 2024), log source and
+    attack type, with suspicious events and distinct source addresses."""
+    from loglens.operators import daily_attack_trend as per_day
+
+    union = jobs.staged_union(*staged(spark, data_dir))
+    return per_day(union.withColumn("event_time", event_time_col("timestamp_raw", EVENT_YEAR)))
+
+
+DAILY_ATTACK_TREND_SQL = f"""
+SELECT date_trunc('day', event_time) AS day, log_source, attack_type, CAST(count(*) AS BIGINT) AS events,
+       CAST(count_if(is_suspicious) AS BIGINT) AS suspicious_events,
+       CAST(count(DISTINCT source_ip) AS BIGINT) AS source_addresses
+FROM (SELECT *, CAST({_STAMP_SQL} AS TIMESTAMP) AS event_time
+      FROM (SELECT *, regexp_replace(timestamp_raw, '{q.S}+', ' ', 'g') AS ts1 FROM ({q.STAGED_BOTH})))
+WHERE event_time IS NOT NULL
+GROUP BY date_trunc('day', event_time), log_source, attack_type
+"""

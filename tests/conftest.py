@@ -76,6 +76,7 @@ def duck(data_dir: str):
 
 def canonical(pdf, columns=None, digits: int = 8):
     """Rows as sorted tuples of text, floats rounded, for bag comparison."""
+    import datetime as dt
     import math
 
     columns = list(columns or pdf.columns)
@@ -87,6 +88,10 @@ def canonical(pdf, columns=None, digits: int = 8):
                 out.append("<null>")
             elif isinstance(v, float):
                 out.append(repr(round(v, digits) + 0.0))
+            elif isinstance(v, dt.datetime):
+                out.append(v.isoformat())
+            elif isinstance(v, dt.date):
+                out.append(dt.datetime(v.year, v.month, v.day).isoformat())
             else:
                 out.append(str(v))
         rows.append(tuple(out))
