@@ -61,6 +61,7 @@ from loglens.operators.report import (
     line_counts,
     risk_level_counts,
     score_against_truth,
+    suspicious_bursts,
     table_counts,
     top_critical_blocks,
     with_correct_flag,

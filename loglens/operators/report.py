@@ -234,3 +234,18 @@ def block_lifecycle(counts: DataFrame) -> DataFrame:
     seconds = (F.unix_timestamp(F.col("last_event").cast("timestamp"))
                - F.unix_timestamp(F.col("first_event").cast("timestamp")))
     return counts.withColumn("lifetime_seconds", seconds.cast("long"))
+
+
+def suspicious_bursts(events: DataFrame, minutes: int = 10, threshold: int = 5) -> DataFrame:
+    """Per source address, log source and ``minutes``-long window of event
+    time (aligned to the hour): suspicious events, kept where there are at
+    least ``threshold``; events without an address or a valid time are left
+    out.  A burst of failed logins from one address is a password-guessing
+    attack."""
+    t = F.col("event_time")
+    start_minute = F.floor(F.minute(t) / F.lit(minutes)).cast("int") * F.lit(minutes)
+    start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), start_minute, F.lit(0))
+    counts = events.groupBy("source_ip", "log_source", start.alias("window_start")).agg(
+        F.count_if(F.col("is_suspicious") & t.isNotNull()).alias("suspicious_events"),
+        F.count(F.col("source_ip")).alias("_keyed"))
+    return counts.where((F.col("_keyed") > 0) & (F.col("suspicious_events") >= threshold)).drop("_keyed")

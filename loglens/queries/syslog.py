@@ -368,3 +368,27 @@ FROM (SELECT *, CAST({_STAMP_SQL} AS TIMESTAMP) AS event_time
 WHERE event_time IS NOT NULL
 GROUP BY date_trunc('day', event_time), log_source, attack_type
 """
+
+
+BURST_MINUTES = 10
+BURST_THRESHOLD = 5
+
+
+def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source addresses with at least 5 suspicious events in one 10-minute
+    window of event time (year 2024), per log source."""
+    from loglens.operators import suspicious_bursts
+
+    return suspicious_bursts(_events_for_views(spark, data_dir), BURST_MINUTES, BURST_THRESHOLD)
+
+
+FAILED_LOGIN_BURSTS_SQL = f"""
+SELECT source_ip, log_source,
+       make_timestamp(year(event_time), month(event_time), day(event_time), hour(event_time),
+                      CAST(floor(minute(event_time) / {BURST_MINUTES}) * {BURST_MINUTES} AS BIGINT), 0) AS window_start,
+       CAST(count_if(is_suspicious) AS BIGINT) AS suspicious_events
+FROM ({_TIMED_BOTH})
+WHERE source_ip IS NOT NULL AND event_time IS NOT NULL
+GROUP BY ALL
+HAVING count_if(is_suspicious) >= {BURST_THRESHOLD}
+"""
