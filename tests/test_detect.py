@@ -151,3 +151,20 @@ def test_rank_positions_are_consecutive(spark, request, folder_fixture):
     assert sorted(ranked.position) == list(range(1, len(ranked) + 1))
     ordered = ranked.sort_values("position")
     assert ordered.suspicious_events.is_monotonic_decreasing
+
+
+def test_suspicious_bursts_window_and_threshold(spark):
+    import datetime as dt
+
+    # Made-up events: six failures from one address inside 10:00-10:09,
+    # four from another, and failures split across a window edge.
+    base = dt.datetime(2024, 3, 5, 10, 0, 0)
+    rows = [("192.0.2.1", "SSH", True, base + dt.timedelta(minutes=m)) for m in (0, 1, 2, 5, 8, 9)]
+    rows += [("192.0.2.2", "SSH", True, base + dt.timedelta(minutes=m)) for m in (0, 1, 2, 3)]
+    rows += [("192.0.2.3", "SSH", True, base + dt.timedelta(minutes=m)) for m in (7, 8, 9, 10, 11, 12)]
+    rows += [("192.0.2.1", "SSH", False, base + dt.timedelta(minutes=1)), (None, "SSH", True, base),
+             ("192.0.2.1", "Linux", True, None)]
+    df = spark.createDataFrame(rows, "source_ip string, log_source string, is_suspicious boolean, event_time timestamp_ntz")
+    got = [tuple(r) for r in ops.suspicious_bursts(df, 10, 5).collect()]
+    assert got == [("192.0.2.1", "SSH", dt.datetime(2024, 3, 5, 10, 0, 0), 6)]
+    assert ops.suspicious_bursts(df, 60, 5).count() == 2
