@@ -58,6 +58,7 @@ from loglens.operators.report import (
     label_distribution,
     label_stats,
     label_value_counts,
+    late_lines,
     line_counts,
     risk_level_counts,
     score_against_truth,

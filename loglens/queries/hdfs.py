@@ -235,3 +235,41 @@ FROM (SELECT *, CASE WHEN regexp_matches(date_raw || time_raw, '^[0-9]{{12}}$')
 WHERE block_id IS NOT NULL
 GROUP BY block_id
 """
+
+
+def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed syslog and HDFS lines whose event time is earlier than that of
+    an earlier line of the same file (syslog times in year 2024)."""
+    from loglens.functions import syslog_event_time
+    from loglens.operators import late_lines as find_late
+    from loglens.queries import syslog as syslog_queries
+
+    syslog_rows = syslog_queries._events_with_position(spark, data_dir).select(
+        "log_source", "file", "line_no", syslog_event_time("timestamp_raw", syslog_queries.EVENT_YEAR).alias("event_time"))
+    hdfs_rows = parse_hdfs(spark, data_dir).select(
+        F.lit(rules.HDFS_SOURCE).alias("log_source"), "file", "line_no",
+        event_time_col("date_raw", "time_raw").alias("event_time"))
+    return find_late(syslog_rows.unionByName(hdfs_rows))
+
+
+def _late_sql() -> str:
+    from loglens.queries import syslog as syslog_queries
+
+    timed = (f"SELECT log_source, file, line_no, CAST({syslog_queries._STAMP_SQL} AS TIMESTAMP) AS event_time "
+             f"FROM (SELECT *, regexp_replace(timestamp_raw, '{q.S}+', ' ', 'g') AS ts1 "
+             f"FROM ({syslog_queries._RAW_BOTH}))")
+    hdfs_timed = (f"SELECT 'HDFS' AS log_source, file, line_no, "
+                  f"CASE WHEN regexp_matches(date_raw || time_raw, '^[0-9]{{12}}$') "
+                  f"THEN try_strptime('20' || date_raw || ' ' || time_raw, '%Y%m%d %H%M%S') END AS event_time "
+                  f"FROM ({q.PARSED_HDFS})")
+    return f"""
+SELECT log_source, file, line_no, event_time, previous_latest,
+       CAST(date_diff('second', event_time, previous_latest) AS BIGINT) AS seconds_late
+FROM (SELECT *, max(event_time) OVER (PARTITION BY log_source, file ORDER BY line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_latest
+      FROM (({timed}) UNION ALL ({hdfs_timed})))
+WHERE event_time < previous_latest
+"""
+
+
+LATE_LINES_SQL = _late_sql()

@@ -74,3 +74,35 @@ def test_nearest_centre_matches_numpy(spark, points):
         d = ((grid - np.array(p)) ** 2).sum(axis=1)
         best = int(np.argmin(d))
         assert got[i] == best or abs(d[got[i]] - d[best]) < 1e-9
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(1, 400),
+                               st.one_of(st.none(), st.integers(0, 500))), min_size=1, max_size=300))
+def test_late_lines_match_brute_force(spark, rows):
+    import datetime as dt
+
+    from loglens.operators import late_lines
+
+    base = dt.datetime(2024, 3, 1)
+    # Rows with the same file and line number are copies, equal in every column.
+    first = {}
+    for f, n, m in rows:
+        first.setdefault((f, n), m)
+    data = [("SSH", f, n, None if first[(f, n)] is None else base + dt.timedelta(minutes=first[(f, n)]))
+            for f, n, _ in rows]
+    df = spark.createDataFrame(data, "log_source string, file string, line_no bigint, event_time timestamp_ntz")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted((r.file, r.line_no, r.event_time, r.previous_latest, r.seconds_late) for r in late_lines(df).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = []
+    for _, f, n, t in data:
+        earlier = [t2 for _, f2, n2, t2 in data if f2 == f and n2 < n and t2 is not None]
+        if t is not None and earlier and t < max(earlier):
+            want.append((f, n, t, max(earlier), int((max(earlier) - t).total_seconds())))
+    assert got == sorted(want)
