@@ -147,3 +147,22 @@ def test_replace_table_leaves_foreign_folders_alone(spark, scratch):
     with pytest.raises(RuntimeError):
         sources.replace_table(spark.range(2), t)
     assert os.path.exists(os.path.join(folder, "notes.txt"))
+
+
+def test_database_block_activity_sql_states_block_activity(spark, sf001):
+    import duckdb
+
+    from loglens.operators import block_activity
+    from loglens.queries import _inputs
+    from loglens.sources.jdbc import BLOCK_ACTIVITY_SQL
+    from tests.conftest import canonical
+
+    events = hdfs_jobs.hdfs_events(_inputs.hdfs_lines(spark, sf001), _inputs.block_labels(spark, sf001))
+    raw = events.drop("ingested_at").toPandas()
+    con = duckdb.connect()
+    con.register("raw_hdfs_logs", raw)
+    pushed = con.execute(BLOCK_ACTIVITY_SQL.format(table="raw_hdfs_logs")).df()
+    pushed = pushed.astype({"total_events": "int64", "is_truly_anomaly": "int32", "anomaly_events": "int64",
+                            "error_events": "int64", "anomaly_rate": "float64"})
+    want = block_activity(events).toPandas()
+    assert canonical(pushed[list(want.columns)]) == canonical(want)
