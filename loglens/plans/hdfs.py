@@ -26,7 +26,7 @@ from loglens.operators import (
     with_hdfs_entities,
     with_lineage,
 )
-from loglens.session import checkpointed
+from loglens.session import checkpointed, remove_saved, save_for_reuse
 from loglens.sources import load_batches, replace_table
 
 log = logging.getLogger(__name__)
@@ -121,13 +121,15 @@ def detect_block_anomalies(events: DataFrame | None, table: str | None = BLOCK_R
     label-free variant is ``detect_blocks_without_labels``.
     """
     features = rules.BLOCK_FEATURES
-    activity = checkpointed(activity if activity is not None else block_activity(events))
+    activity, saved = save_for_reuse(activity if activity is not None else block_activity(events), "block-activity")
     tiering = detect_tiers(activity, features, key=["block_id"], **fit_options)
     results = tiering.rows.select(*schemas.BLOCK_RESULT_COLUMNS)
     if writer is not None:
         writer(results)
     elif table:
         results = replace_table(results, table)
+        # The stored results no longer read the saved activity.
+        remove_saved(results.sparkSession, saved)
     scored = with_correct_flag(results)
     detection = BlockDetection(results, label_distribution(results), score_against_truth(scored),
                                top_critical_blocks(results), tiering.centres)

@@ -54,6 +54,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def save_for_reuse(df, purpose: str = "saved"):
+    """Like ``checkpointed``, and also returns the folder written, so the
+    job that made it can remove it when done (``remove_saved``)."""
+    from loglens.sources.sinks import shared_folder
+
+    spark = df.sparkSession
+    folder = shared_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
+def remove_saved(spark, folder: str) -> None:
+    """Delete a folder written by ``save_for_reuse`` in the same run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpointed(df, purpose: str = "saved"):
     """``df`` computed once, written as Parquet to a new folder under the
     shared checkpoint folder, and read back with its lineage cut.
@@ -63,9 +81,4 @@ def checkpointed(df, purpose: str = "saved"):
     Writing a table computes the input once; ``Dataset.checkpoint`` would
     compute it twice.
     """
-    from loglens.sources.sinks import shared_folder
-
-    spark = df.sparkSession
-    folder = shared_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return save_for_reuse(df, purpose)[0]

@@ -168,3 +168,18 @@ def test_suspicious_bursts_window_and_threshold(spark):
     got = [tuple(r) for r in ops.suspicious_bursts(df, 10, 5).collect()]
     assert got == [("192.0.2.1", "SSH", dt.datetime(2024, 3, 5, 10, 0, 0), 6)]
     assert ops.suspicious_bursts(df, 60, 5).count() == 2
+
+
+def test_block_detection_removes_its_saved_activity(spark, sf0001, scratch):
+    import os
+
+    from loglens.queries import hdfs
+
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    table = f"blocks_{os.getpid()}"
+    result = hdfs_jobs.detect_block_anomalies(None, table=table, activity=hdfs.activity(spark, sf0001))
+    assert result.results.count() == hdfs.activity(spark, sf0001).count()
+    after = set(os.listdir(folder))
+    assert not any(name.startswith("block-activity") for name in after - before)
+    assert result.accuracy.first().total_blocks == result.results.count()
