@@ -64,6 +64,7 @@ from loglens.operators.report import (
     score_against_truth,
     suspicious_bursts,
     table_counts,
+    top_attack_sources,
     top_critical_blocks,
     with_correct_flag,
     with_position,

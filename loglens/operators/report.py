@@ -279,3 +279,22 @@ def late_lines(events: DataFrame) -> DataFrame:
     out = rows.withColumn("previous_latest", latest).where(F.col("event_time") < F.col("previous_latest"))
     seconds = F.unix_timestamp(F.col("previous_latest").cast("timestamp")) - F.unix_timestamp(F.col("event_time").cast("timestamp"))
     return out.select(*order, "event_time", "previous_latest", seconds.cast("long").alias("seconds_late"))
+
+
+def top_attack_sources(staged: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` source addresses with the most suspicious events over all
+    log sources, ties by address, numbered from 1, with all their events and
+    the attack types of their suspicious events (sorted, comma-joined; the
+    set holds at most one entry per attack type)."""
+    suspicious = F.col("is_suspicious")
+    per_ip = (staged.groupBy("source_ip").agg(
+        F.count_if(suspicious).alias("suspicious_events"),
+        F.count(F.lit(1)).alias("events"),
+        F.array_join(F.array_sort(F.collect_set(F.when(suspicious, F.col("attack_type")))), ",").alias("attack_types"),
+        F.count(F.col("source_ip")).alias("_keyed"))
+        .where((F.col("_keyed") > 0) & (F.col("suspicious_events") > 0)).drop("_keyed"))
+    order = [F.col("suspicious_events").desc(), F.col("source_ip").asc()]
+    top = per_ip.orderBy(*order).limit(n)
+    # The window sees at most n rows, those left after the limit.
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
+                      "source_ip", "suspicious_events", "events", "attack_types")

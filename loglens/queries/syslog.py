@@ -392,3 +392,26 @@ WHERE source_ip IS NOT NULL AND event_time IS NOT NULL
 GROUP BY ALL
 HAVING count_if(is_suspicious) >= {BURST_THRESHOLD}
 """
+
+
+TOP_SOURCES = 20
+
+
+def top_attack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 source addresses with the most suspicious events over SSH and
+    Linux, with all their events and the attack types of their suspicious
+    events."""
+    from loglens.operators import top_attack_sources as top
+
+    return top(jobs.staged_union(*staged(spark, data_dir)), TOP_SOURCES)
+
+
+TOP_ATTACK_SOURCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY suspicious_events DESC, source_ip) AS INTEGER) AS position,
+       source_ip, suspicious_events, events, attack_types
+FROM (SELECT source_ip, CAST(count_if(is_suspicious) AS BIGINT) AS suspicious_events,
+             CAST(count(*) AS BIGINT) AS events,
+             array_to_string(list_sort(list(DISTINCT attack_type) FILTER (WHERE is_suspicious)), ',') AS attack_types
+      FROM ({q.STAGED_BOTH}) WHERE source_ip IS NOT NULL GROUP BY source_ip HAVING count_if(is_suspicious) > 0)
+ORDER BY position LIMIT {TOP_SOURCES}
+"""
