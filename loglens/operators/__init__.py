@@ -47,6 +47,7 @@ from loglens.operators.parse import (
 from loglens.operators.report import (
     attack_source_spread,
     attack_type_counts,
+    block_error_components,
     block_lifecycle,
     daily_attack_trend,
     component_error_rates,
@@ -54,6 +55,7 @@ from loglens.operators.report import (
     critical_sources,
     detection_quality,
     filter_by_label,
+    host_first_contact,
     hourly_events,
     label_distribution,
     label_stats,

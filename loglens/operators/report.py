@@ -298,3 +298,36 @@ def top_attack_sources(staged: DataFrame, n: int = 20) -> DataFrame:
     # The window sees at most n rows, those left after the limit.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
                       "source_ip", "suspicious_events", "events", "attack_types")
+
+
+def host_first_contact(events: DataFrame) -> DataFrame:
+    """Per log source, host and source address with suspicious events on
+    that host: the first event time of the address there, its first
+    suspicious event time and the seconds between them."""
+    t = F.col("event_time")
+    first_bad = F.min(F.when(F.col("is_suspicious"), t))
+    counts = events.groupBy("log_source", "hostname", "source_ip").agg(
+        F.min(t).alias("first_contact"), first_bad.alias("first_suspicious"),
+        F.count(F.col("source_ip")).alias("_keyed"))
+    seconds = (F.unix_timestamp(F.col("first_suspicious").cast("timestamp"))
+               - F.unix_timestamp(F.col("first_contact").cast("timestamp")))
+    return (counts.where((F.col("_keyed") > 0) & F.col("first_suspicious").isNotNull()).drop("_keyed")
+                  .withColumn("seconds_before_attack", seconds.cast("long")))
+
+
+def block_error_components(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per truly anomalous block: its WARN and ERROR events, and the
+    components that logged them in order of their first such event (ties by
+    name, comma-joined).  Events are reduced per (block, component) first,
+    so a block holds one row per component before it is grouped."""
+    from loglens.operators.labels import keep_anomalous
+
+    troubled = events.where(F.col("log_level").isin("WARN", "ERROR"))
+    pairs = troubled.groupBy("block_id", "component").agg(
+        F.min("event_time").alias("first_seen"), F.count(F.lit(1)).alias("events"))
+    pairs = keep_anomalous(pairs, labels)
+    ordered = F.array_sort(F.collect_list(F.struct(F.col("first_seen"), F.col("component"))))
+    return pairs.groupBy("block_id").agg(
+        F.sum("events").cast("long").alias("trouble_events"),
+        F.min("first_seen").alias("first_trouble"),
+        F.array_join(F.transform(ordered, lambda s: s.getField("component")), ",").alias("components"))

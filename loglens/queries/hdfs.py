@@ -273,3 +273,25 @@ WHERE event_time < previous_latest
 
 
 LATE_LINES_SQL = _late_sql()
+
+
+def block_error_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per truly anomalous HDFS block: WARN and ERROR events, the first of
+    them, and the components that logged them in order of first appearance."""
+    from loglens.operators import block_error_components as trouble
+
+    parsed = parsed_events(spark, data_dir).withColumn("event_time", event_time_col("date_raw", "time_raw"))
+    return trouble(parsed, _inputs.block_labels(spark, data_dir))
+
+
+BLOCK_ERROR_COMPONENTS_SQL = f"""
+SELECT block_id, CAST(sum(events) AS BIGINT) AS trouble_events, min(first_seen) AS first_trouble,
+       string_agg(component, ',' ORDER BY first_seen NULLS FIRST, component) AS components
+FROM (SELECT block_id, component, min(event_time) AS first_seen, count(*) AS events
+      FROM (SELECT *, CASE WHEN regexp_matches(date_raw || time_raw, '^[0-9]{{12}}$')
+                           THEN try_strptime('20' || date_raw || ' ' || time_raw, '%Y%m%d %H%M%S') END AS event_time
+            FROM ({q.LABELLED_HDFS}))
+      WHERE is_anomaly AND log_level IN ('WARN', 'ERROR')
+      GROUP BY block_id, component)
+GROUP BY block_id
+"""

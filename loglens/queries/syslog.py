@@ -415,3 +415,22 @@ FROM (SELECT source_ip, CAST(count_if(is_suspicious) AS BIGINT) AS suspicious_ev
       FROM ({q.STAGED_BOTH}) WHERE source_ip IS NOT NULL GROUP BY source_ip HAVING count_if(is_suspicious) > 0)
 ORDER BY position LIMIT {TOP_SOURCES}
 """
+
+
+def host_first_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and source address with suspicious events there: first
+    contact, first suspicious event (year 2024) and the seconds between."""
+    from loglens.operators import host_first_contact as first_contact
+
+    return first_contact(_events_for_views(spark, data_dir))
+
+
+HOST_FIRST_CONTACT_SQL = f"""
+SELECT log_source, hostname, source_ip, min(event_time) AS first_contact,
+       min(event_time) FILTER (WHERE is_suspicious) AS first_suspicious,
+       CAST(date_diff('second', min(event_time), min(event_time) FILTER (WHERE is_suspicious)) AS BIGINT)
+           AS seconds_before_attack
+FROM ({_TIMED_BOTH}) WHERE source_ip IS NOT NULL
+GROUP BY log_source, hostname, source_ip
+HAVING min(event_time) FILTER (WHERE is_suspicious) IS NOT NULL
+"""
