@@ -71,9 +71,11 @@ def standardize(df: DataFrame, features, scaling: Scaling | None = None) -> Data
 
 @dataclass(frozen=True)
 class Centres:
-    """Cluster centres by cluster id, in standardized feature space."""
+    """Cluster centres by cluster id, in standardized feature space, and the
+    iterations the fit took (None for given centres)."""
 
     points: dict
+    iterations: int | None = None
 
     def ranked(self) -> dict[int, str]:
         """Tier name per cluster id: ascending first coordinate, exact ties
@@ -104,7 +106,8 @@ def fit_centres(df: DataFrame, features, k: int = rules.KMEANS_K, seed: int = ru
         model = KMeans(featuresCol="features", k=k, seed=seed, maxIter=max_iter, tol=tol).fit(vectors)
     finally:
         vectors.unpersist()
-    return Centres({i: tuple(float(x) for x in c) for i, c in enumerate(model.clusterCenters())})
+    iterations = model.summary.numIter if model.hasSummary else None
+    return Centres({i: tuple(float(x) for x in c) for i, c in enumerate(model.clusterCenters())}, iterations)
 
 
 def nearest_centre(features, centres: Centres) -> Column:

@@ -183,3 +183,21 @@ def test_block_detection_removes_its_saved_activity(spark, sf0001, scratch):
     after = set(os.listdir(folder))
     assert not any(name.startswith("block-activity") for name in after - before)
     assert result.accuracy.first().total_blocks == result.results.count()
+
+
+def test_converged_centres_are_member_means(spark, sf001):
+    from loglens.functions import rules
+    from loglens.queries import hdfs
+
+    feats = rules.BLOCK_FEATURES
+    activity = hdfs.activity(spark, sf001)
+    scaled = ops.standardize(activity, feats)
+    centres = ops.fit_centres(scaled, feats, key=["block_id"], rows=activity.count())
+    assert centres.iterations is not None and centres.iterations <= rules.KMEANS_MAX_ITER
+    assigned = ops.assign_tiers(scaled, feats, centres).toPandas()
+    if centres.iterations < rules.KMEANS_MAX_ITER:
+        for cid, point in centres.points.items():
+            members = assigned[assigned.cluster_id == cid]
+            if len(members):
+                means = [members[ops.z_name(f)].mean() for f in feats]
+                assert max(abs(m - c) for m, c in zip(means, point)) < 1e-3
