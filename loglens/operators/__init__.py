@@ -61,6 +61,8 @@ from loglens.operators.report import (
     label_stats,
     label_value_counts,
     late_lines,
+    repeated_line_runs,
+    running_max_per_file,
     line_counts,
     risk_level_counts,
     score_against_truth,

@@ -251,6 +251,82 @@ def suspicious_bursts(events: DataFrame, minutes: int = 10, threshold: int = 5)
     return counts.where((F.col("_keyed") > 0) & (F.col("suspicious_events") >= threshold)).drop("_keyed")
 
 
+def running_max_per_file(rows: DataFrame, value: str, inclusive: bool, purpose: str = "running-max") -> DataFrame:
+    """Add ``_previous``: the largest ``value`` among rows of the same
+    (log_source, file) with a smaller ``line_no`` (or smaller or equal,
+    when ``inclusive``).
+
+    A per-file window would put a file holding a large share of all rows into
+    one task.  Instead the rows are range-partitioned on (log_source, file,
+    line_no), which splits a large file over many partitions; a running
+    maximum is taken inside each partition, and each partition receives the
+    maximum of the same file's earlier partitions from a summary that has one
+    row per partition and file.
+    """
+    from loglens.session import checkpointed
+
+    order = ["log_source", "file", "line_no"]
+    placed = checkpointed(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), purpose)
+    frame_end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy("_part", "log_source", "file").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, frame_end)
+    summary = placed.groupBy("_part", "log_source", "file").agg(F.max(value).alias("_part_max"))
+    earlier_parts = Window.partitionBy("log_source", "file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumn("_carried", F.max("_part_max").over(earlier_parts)).drop("_part_max")
+    out = placed.withColumn("_local", F.max(value).over(within)).join(carried, ["_part", "log_source", "file"], "left")
+    return out.withColumn("_previous", F.greatest(F.col("_local"), F.col("_carried"))).drop(
+        "_part", "_local", "_carried")
+
+
+def late_lines(events: DataFrame) -> DataFrame:
+    """Lines whose event time is earlier than that of some earlier line
+    (smaller ``line_no``) of the same file, with the latest earlier time and
+    how many seconds the line is late.  The latest earlier time comes from
+    ``running_max_per_file``, which never holds a whole file in one task."""
+    order = ["log_source", "file", "line_no"]
+    rows = running_max_per_file(events.select(*order, "event_time"), "event_time", inclusive=False, purpose="late-lines")
+    out = rows.withColumnRenamed("_previous", "previous_latest").where(F.col("event_time") < F.col("previous_latest"))
+    seconds = F.unix_timestamp(F.col("previous_latest").cast("timestamp")) - F.unix_timestamp(F.col("event_time").cast("timestamp"))
+    return out.select(*order, "event_time", "previous_latest", seconds.cast("long").alias("seconds_late"))
+
+
+def repeated_line_runs(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive line numbers of one file that occur more than once
+    (lines delivered again): first and last line number, positions in the
+    run and rows in the run.
+
+    Positions are counted per (log_source, file, line_no) first.  A repeated
+    position starts a run when the position before it is not repeated (an
+    anti join); every repeated position then belongs to the latest start at
+    or before it, found by ``running_max_per_file``.
+    """
+    key = ["log_source", "file", "line_no"]
+    repeated = (lines.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+                     .where(F.col("copies") > 1))
+    before = repeated.select("log_source", "file", (F.col("line_no") + 1).alias("line_no"))
+    starts = repeated.join(before, key, "left_anti").select(*key, F.col("line_no").alias("_start"))
+    tagged = repeated.join(starts, key, "left")
+    runs = running_max_per_file(tagged, "_start", inclusive=True, purpose="repeated-runs")
+    return runs.groupBy("log_source", "file", F.col("_previous").alias("first_line")).agg(
+        F.max("line_no").alias("last_line"), F.count(F.lit(1)).alias("positions"),
+        F.sum("copies").cast("long").alias("rows"))
+
+
+def suspicious_bursts(events: DataFrame, minutes: int = 10, threshold: int = 5) -> DataFrame:
+    """Per source address, log source and ``minutes``-long window of event
+    time (aligned to the hour): suspicious events, kept where there are at
+    least ``threshold``; events without an address or a valid time are left
+    out.  A burst of failed logins from one address is a password-guessing
+    attack."""
+    t = F.col("event_time")
+    start_minute = F.floor(F.minute(t) / F.lit(minutes)).cast("int") * F.lit(minutes)
+    start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), start_minute, F.lit(0))
+    counts = events.groupBy("source_ip", "log_source", start.alias("window_start")).agg(
+        F.count_if(F.col("is_suspicious") & t.isNotNull()).alias("suspicious_events"),
+        F.count(F.col("source_ip")).alias("_keyed"))
+    return counts.where((F.col("_keyed") > 0) & (F.col("suspicious_events") >= threshold)).drop("_keyed")
+
+
 def late_lines(events: DataFrame) -> DataFrame:
     """Lines whose event time is earlier than that of some earlier line
     (smaller ``line_no``) of the same file, with the latest earlier time and

@@ -295,3 +295,29 @@ FROM (SELECT block_id, component, min(event_time) AS first_seen, count(*) AS eve
       GROUP BY block_id, component)
 GROUP BY block_id
 """
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive line numbers delivered more than once, per log
+    table and file, over the raw line tables."""
+    from loglens.operators import repeated_line_runs as runs
+
+    tables = ((rules.SSH_SOURCE, _inputs.ssh_lines), (rules.LINUX_SOURCE, _inputs.linux_lines),
+              (rules.HDFS_SOURCE, _inputs.hdfs_lines))
+    frames = [read(spark, data_dir).select(F.lit(source).alias("log_source"), "file", "line_no")
+              for source, read in tables]
+    return runs(frames[0].unionByName(frames[1]).unionByName(frames[2]))
+
+
+REPEATED_LINE_RUNS_SQL = """
+WITH r AS (
+  SELECT log_source, file, line_no, count(*) AS copies
+  FROM (SELECT 'SSH' AS log_source, file, line_no FROM ssh_log
+        UNION ALL SELECT 'Linux', file, line_no FROM linux_log
+        UNION ALL SELECT 'HDFS', file, line_no FROM hdfs_log)
+  GROUP BY log_source, file, line_no HAVING count(*) > 1),
+g AS (SELECT *, line_no - row_number() OVER (PARTITION BY log_source, file ORDER BY line_no) AS grp FROM r)
+SELECT log_source, file, min(line_no) AS first_line, max(line_no) AS last_line,
+       CAST(count(*) AS BIGINT) AS positions, CAST(sum(copies) AS BIGINT) AS rows
+FROM g GROUP BY log_source, file, grp
+"""

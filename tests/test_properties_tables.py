@@ -106,3 +106,33 @@ def test_late_lines_match_brute_force(spark, rows):
         if t is not None and earlier and t < max(earlier):
             want.append((f, n, t, max(earlier), int((max(earlier) - t).total_seconds())))
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(1, 120)), min_size=1, max_size=300))
+def test_repeated_line_runs_match_brute_force(spark, rows):
+    from collections import Counter
+
+    from loglens.operators import repeated_line_runs
+
+    df = spark.createDataFrame([("SSH", f, n) for f, n in rows], "log_source string, file string, line_no bigint")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(tuple(r) for r in repeated_line_runs(df).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    counts = Counter(rows)
+    want = []
+    for f in sorted({f for f, _ in rows}):
+        lines = sorted(n for (g, n), c in counts.items() if g == f and c > 1)
+        run = []
+        for n in lines + [None]:
+            if run and (n is None or n != run[-1] + 1):
+                want.append(("SSH", f, run[0], run[-1], len(run), sum(counts[(f, m)] for m in run)))
+                run = []
+            if n is not None:
+                run.append(n)
+    assert got == sorted(want)
