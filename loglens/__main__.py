@@ -6,6 +6,12 @@
     python -m loglens source-tiers --ssh PATH --linux PATH
     python -m loglens block-tiers --lines PATH --labels PATH [--labels-csv]
     python -m loglens query NAME --data FOLDER [--rows N]
+    python -m loglens stream-mart --ssh FOLDER --linux FOLDER --out FOLDER [--every INTERVAL]
+    python -m loglens stream-blocks --lines FOLDER --labels PATH --out FOLDER [--every INTERVAL]
+
+Stream commands keep their checkpoint under OUT/_checkpoint; without
+--every they process the files present and stop, with it they keep running
+and pick up new files at that interval.
 
 Paths name Parquet tables of log lines (file, line_no, line) and of label
 rows (row_no, block_id, label), or a label CSV file with --labels-csv.
@@ -51,12 +57,24 @@ def main(argv=None) -> int:
         p.add_argument("--lines", required=True)
         p.add_argument("--labels", required=True)
         p.add_argument("--labels-csv", action="store_true")
+    p = sub.add_parser("stream-mart")
+    p.add_argument("--ssh", required=True)
+    p.add_argument("--linux", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--every", default=None, help="trigger interval, such as '5 minutes'")
+    p = sub.add_parser("stream-blocks")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--labels", required=True)
+    p.add_argument("--labels-csv", action="store_true")
+    p.add_argument("--out", required=True)
+    p.add_argument("--every", default=None, help="trigger interval, such as '5 minutes'")
     p = sub.add_parser("query")
     p.add_argument("name")
     p.add_argument("--data", required=True)
     p.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("loglens").setLevel(logging.INFO)
 
     spark = build_session(args.master)
     from loglens import plans
@@ -81,6 +99,18 @@ def main(argv=None) -> int:
         result.tier_sizes.show()
         result.accuracy.show()
         result.top_blocks.show(10, truncate=False)
+    elif args.command in ("stream-mart", "stream-blocks"):
+        from loglens.streaming import log_line_stream, start_block_activity, start_candidate_mart
+
+        out = args.out.rstrip("/")
+        timing = {"available_now": args.every is None, "processing_time": args.every}
+        if args.command == "stream-mart":
+            query = start_candidate_mart(log_line_stream(spark, args.ssh), log_line_stream(spark, args.linux),
+                                         f"{out}/mart", f"{out}/_checkpoint", **timing)
+        else:
+            query = start_block_activity(log_line_stream(spark, args.lines), _labels(spark, args),
+                                         f"{out}/block_activity", f"{out}/_checkpoint", **timing)
+        query.awaitTermination()
     elif args.command == "query":
         _query(args.name)(spark, args.data).show(args.rows, truncate=False)
     spark.stop()
