@@ -166,3 +166,17 @@ def test_database_block_activity_sql_states_block_activity(spark, sf001):
                             "error_events": "int64", "anomaly_rate": "float64"})
     want = block_activity(events).toPandas()
     assert canonical(pushed[list(want.columns)]) == canonical(want)
+
+
+def test_command_line_runs_a_query(scratch, sf0001):
+    import os
+    import subprocess
+    import sys
+    import tempfile
+
+    work = tempfile.mkdtemp(prefix="cli-", dir=str(scratch))
+    env = dict(os.environ, PYTHONPATH=str(__import__("pathlib").Path(__file__).resolve().parents[1]))
+    done = subprocess.run([sys.executable, "-m", "loglens", "--master", "local[2]", "query", "label_stats",
+                           "--data", sf0001], cwd=work, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "label_rows" in done.stdout and "anomaly_blocks" in done.stdout
