@@ -57,7 +57,8 @@ def stream_ingest_hdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental labelled HDFS ingest; the raw rows once all have arrived."""
     root = shared_folder(spark, "stream-ingest-hdfs")
     query = start_hdfs_ingest(_lines(spark, data_dir, "hdfs_log"), _inputs.block_labels(spark, data_dir),
-                              f"{root}/raw_hdfs_logs", f"{root}/_checkpoints/hdfs")
+                              f"{root}/raw_hdfs_logs", f"{root}/_checkpoints/hdfs",
+                              quarantine_dir=f"{root}/rejected/hdfs", report_dir=f"{root}/batch_reports")
     query.awaitTermination()
     return read_appended(spark, f"{root}/raw_hdfs_logs", schemas.RAW_HDFS).select(*schemas.RAW_HDFS_COLUMNS)
 

@@ -103,12 +103,41 @@ def labelled_hdfs_stream(lines: DataFrame, lookup: DataFrame, ingested_at: Colum
 
 
 def start_hdfs_ingest(lines: DataFrame, labels: DataFrame, table_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start appending labelled HDFS rows from a line stream to ``table_dir``."""
+                      available_now: bool = True, processing_time: str | None = None,
+                      quarantine_dir: str | None = None, report_dir: str | None = None) -> StreamingQuery:
+    """Start appending labelled HDFS rows from a line stream to ``table_dir``.
+
+    The label file is read and de-duplicated once, before the stream starts.
+    With ``quarantine_dir`` each batch also keeps its rejected lines, and
+    with ``report_dir`` its parsed and rejected counts.
+    """
     lookup = fixed_label_lookup(labels)
+    fmt = FORMATS[rules.HDFS_SOURCE]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(labelled_hdfs_stream(batch, lookup, F.current_timestamp()), table_dir, batch_id)
+        batch = batch.persist()
+        try:
+            parsed_obs = Observation(f"hdfs_parsed_{batch_id}")
+            events = labelled_hdfs_stream(batch, lookup, F.current_timestamp()).observe(
+                parsed_obs, F.count(F.lit(1)).alias("n"))
+            _write_batch(events, table_dir, batch_id)
+            if quarantine_dir or report_dir:
+                rejected = reject_lines(batch, fmt, rules.HDFS_SOURCE)
+                if quarantine_dir:
+                    rejected_obs = Observation(f"hdfs_rejected_{batch_id}")
+                    _write_batch(rejected.observe(rejected_obs, F.count(F.lit(1)).alias("n")), quarantine_dir, batch_id)
+                    n_rejected = int(rejected_obs.get.get("n", 0))
+                else:
+                    n_rejected = rejected.count()
+                n_parsed = int(parsed_obs.get.get("n", 0))
+                log.info("HDFS batch %d: %d parsed, %d rejected", batch_id, n_parsed, n_rejected)
+                if report_dir:
+                    report = batch.sparkSession.createDataFrame(
+                        [(rules.HDFS_SOURCE, batch_id, n_parsed, n_rejected)],
+                        "log_source string, batch bigint, parsed bigint, rejected bigint")
+                    _write_batch(report, f"{report_dir}/{rules.HDFS_SOURCE}", batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (lines.writeStream.queryName("ingest_hdfs")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write))

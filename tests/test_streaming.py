@@ -111,8 +111,13 @@ def test_block_activity_and_hdfs_ingest_streams(spark, scratch, sf001):
     got = spark.read.parquet(str(root / "activity")).toPandas()
     assert canonical(got) == canonical(hdfs.activity(spark, sf001).toPandas()[list(got.columns)])
     q = start_hdfs_ingest(log_line_stream(spark, str(hdfs_dir), max_files_per_trigger=2), labels,
-                          str(root / "raw"), str(root / "ck-raw"))
+                          str(root / "raw"), str(root / "ck-raw"), quarantine_dir=str(root / "rejected"),
+                          report_dir=str(root / "reports"))
     q.awaitTermination()
+    reports = spark.read.parquet(str(root / "reports" / "HDFS")).toPandas()
+    assert len(reports) == 3
+    assert reports.parsed.sum() + reports.rejected.sum() == _inputs.hdfs_lines(spark, sf001).count()
+    assert spark.read.parquet(str(root / "rejected")).count() == reports.rejected.sum()
     got = read_appended(spark, str(root / "raw"), schemas.RAW_HDFS).drop("ingested_at").toPandas()
     want = hdfs_jobs.hdfs_events(_inputs.hdfs_lines(spark, sf001), labels).drop("ingested_at").toPandas()
     assert canonical(got) == canonical(want[list(got.columns)])
