@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.token_files import END_ID
-from loglens.llm.tokens import TextEncoder
+from loglens.llm.tokens import ENCODED_AT_ONCE, TextEncoder
 from loglens.session import save_for_reuse
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     def pieces(batches):
         encoder = TextEncoder.of(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, ENCODED_AT_ONCE):
+                some = batch.slice(at, ENCODED_AT_ONCE)
                 found = encoder.encode([x or "" for x in some.column(1).to_pylist()])
                 rows = [(i, n, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]))
                         for i, ids in enumerate(x + _END for x in found)

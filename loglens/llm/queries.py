@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, language_id, packing, token_files
+from loglens.llm import decontamination, language_id, packing, secret_scan, token_files, toxicity, vector_search, warc
 from loglens.llm.tokens import default_tokenizer
 from loglens.sources.sinks import shared_folder
 
@@ -34,6 +34,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
                         "language.accepted")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four of five folds."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
+    held_out = _fold(5) == 0
+    model = toxicity.learn_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), default_tokenizer())
@@ -50,6 +61,30 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         decontamination.is_contaminated().alias("contaminated"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back."""
+    pages = warc.with_revisits(table(spark, data_dir, "pages"))
+    archives = warc.write_archives(pages, shared_folder(spark, "warc"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts, a digest of the certain ones and all spans."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(secret_scan.of_kinds(F.col("secrets"), [kind])).cast("long").alias(f"n_{kind}")
+    base = secret_scan.of_kinds(F.col("secrets"), secret_scan.BASE_KINDS)
+    return found.select("doc_id", *map(count, secret_scan.BASE_KINDS),
+                        F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", vector_search.quantized(F.col("embedding")).alias("vector"))
+    return vector_search.top_by_product(vectors, F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token shards, then place and check each one's ids from the files."""
     folder = shared_folder(spark, "token-shards")

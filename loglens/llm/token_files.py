@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.tokens import TextEncoder
+from loglens.llm.tokens import ENCODED_AT_ONCE, TextEncoder
 from loglens.llm.wavelet import WaveletMatrix
 
 #: A shard is closed when it holds this many ids.
@@ -53,9 +53,9 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, id_col: str
 
         for batch in batches:
             names = batch.column(0).to_pylist()
-            for at in range(0, len(names), 500):
-                texts = [x or "" for x in batch.column(1).slice(at, 500).to_pylist()]
-                for name, found in zip(names[at:at + 500], encoder.encode(texts)):
+            for at in range(0, len(names), ENCODED_AT_ONCE):
+                texts = [x or "" for x in batch.column(1).slice(at, ENCODED_AT_ONCE).to_pylist()]
+                for name, found in zip(names[at:at + ENCODED_AT_ONCE], encoder.encode(texts)):
                     ids.append(found + _END)
                     doc_ids.append(name)
                     lengths.append(len(found) // 4 + 1)

@@ -10,16 +10,22 @@ are encoded as a whole, because such runs are split by another rule.
 from __future__ import annotations
 
 import os
-import re
+import string
 
 import numpy as np
 
+#: Texts given to an encoder in one call.
+ENCODED_AT_ONCE = 1000
 #: A worker forgets its looked-up parts beyond this many.
-REMEMBERED_PARTS = 600_000
-#: Longer parts (junk without spaces) are not remembered.
-LONGEST_REMEMBERED = 48
+REMEMBERED_PARTS = 700_000
+#: Longer parts seldom come back and are not remembered.
+LONGEST_REMEMBERED = 16
 
-_SPACE_IN_RUN = re.compile(r" (?<=\s )(?:\s|\Z)|^ ")
+#: Stands for a part next to more white space, whose text is encoded as a whole.
+IN_RUN = b"-"
+
+_PUNCTUATION = string.punctuation
+_SPACES = " \t\r\n"
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -39,6 +45,10 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._parts: dict[str, bytes] = {}
+        self._endings: dict[str, bytes] = {"": b""}
+        self._opens_word = np.zeros(self._tokenizer.get_vocab_size() + 1, dtype=bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._opens_word[number] = token.startswith("\u0120")  # how the vocabulary writes a space
 
     @classmethod
     def of(cls, path: str) -> "TextEncoder":
@@ -51,27 +61,65 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without white space, each with a space in front, encoded as one text."""
+        if not words:
+            return []
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids,
+                       dtype="<u4")
+        cuts = (4 * np.flatnonzero(self._opens_word[ids])).tolist() + [4 * len(ids)]
+        if len(cuts) != len(words) + 1:  # a special token in a text stands apart from the space in front
+            return self._encode([" " + x for x in words])
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Look up parts of texts, each with a space in front, that are not known yet."""
+        known, endings, plain, odd, words = self._parts, self._endings, [], [], {}
+        for part in parts:
+            # No token holds both a letter and the punctuation after it.
+            word = part.rstrip(_PUNCTUATION)
+            if not part or part[0].isspace() or part[-1].isspace():
+                known[part] = IN_RUN
+            elif word.isalpha():
+                plain.append((part, word))
+                words[word] = known.get(word)
+            else:
+                odd.append(part)
+        new = [x for x, ids in words.items() if ids is None]
+        for at in range(0, len(new), 20_000):
+            words.update(zip(new[at:at + 20_000], self._encode_words(new[at:at + 20_000])))
+        for part, word in plain:
+            ending = part[len(word):]
+            if ending not in endings:
+                endings[ending] = self._encode([ending])[0]
+            known[part] = words[word] + endings[ending]
+        known.update(zip(odd, self._encode([" " + x for x in odd])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if _SPACE_IN_RUN.search(x) else x.split(" ") for x in texts]
-        wanted: set[str] = set()
-        for parts in split:
-            if parts:
-                wanted.update(parts[1:])
-        parts_of = self._parts
-        new = [x for x in wanted if x not in parts_of]
-        if len(parts_of) + len(new) > REMEMBERED_PARTS:
-            parts_of.clear()
-            new = list(wanted)
-        del wanted
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
-            parts_of.update(zip(some, self._encode([" " + x for x in some])))
-        firsts = iter(self._encode([x if parts is None else parts[0] for x, parts in zip(texts, split)]))
+        known = self._parts
+        if len(known) > REMEMBERED_PARTS:
+            known.clear()
+            self._endings = {"": b""}
+        rows, new = [], set()
+        for text in texts:
+            body = text.rstrip(_SPACES)
+            parts = body.split(" ")
+            ids = list(map(known.get, parts))
+            missing = [k for k, x in enumerate(ids) if x is None and k]
+            new.update([parts[k] for k in missing])
+            rows.append((parts, ids, missing, text[len(body):]))
+        self._learn(list(new))
+        firsts = self._encode([parts[0] for parts, *_ in rows])
+        ends = list({tail for *_, tail in rows})
+        tails = dict(zip(ends, self._encode(ends)))
         out = []
-        for parts in split:
-            first = next(firsts)
-            out.append(first if parts is None else first + b"".join([parts_of[x] for x in parts[1:]]))
+        for text, first, (parts, ids, missing, tail) in zip(texts, firsts, rows):
+            for k in missing:
+                ids[k] = known[parts[k]]
+            ids[0] = first
+            out.append(self._encode([text])[0] if IN_RUN in ids else b"".join(ids) + tails[tail])
         for x in new:
             if len(x) > LONGEST_REMEMBERED:
-                del parts_of[x]
+                del known[x]
         return out
