@@ -1,0 +1,38 @@
+"""Connected components of a graph given as a DataFrame of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loglens.session import remove_saved, save_for_reuse
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable, for every node with an edge.
+
+    ``edges`` has the long columns ``a`` and ``b``.  Every round ties the
+    larger neighbours of each node, then the smaller ones, to the smallest
+    neighbour; distances shrink exponentially, and no node's neighbours are
+    ever gathered in one place.  Each round is written out, so a lost executor
+    costs at most one round.
+    """
+    spark, before = edges.sparkSession, None
+    now, folder = save_for_reuse(edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while True:
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(
+            F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
+            .alias("e")).select("e.*").where("a != b").distinct()
+        after, written = save_for_reuse(small, "edges")
+        remove_saved(spark, folder)
+        now, folder = after, written
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        before, same = state, state == before
+        if same:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, language_id, packing, secret_scan, token_files, toxicity, vector_search, warc
+from loglens.llm import (decontamination, language_id, lm_scoring, packing, secret_scan, similarity_join, token_files,
+                         toxicity, vector_search, warc)
 from loglens.llm.tokens import default_tokenizer
 from loglens.sources.sinks import shared_folder
 
@@ -34,6 +35,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
                         "language.accepted")
 
 
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a language model learned from six of seven folds."""
+    scored = lm_scoring.score_texts(table(spark, data_dir, "documents"), _fold(7) != 2, default_tokenizer())
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four of five folds."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
@@ -61,6 +68,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         decontamination.is_contaminated().alias("contaminated"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents linked by a Jaccard similarity of at least 0.9 of their 3-word shingles."""
+    return similarity_join.link_similar(table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back."""
     pages = warc.with_revisits(table(spark, data_dir, "pages"))

@@ -46,9 +46,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._parts: dict[str, bytes] = {}
         self._endings: dict[str, bytes] = {"": b""}
-        self._opens_word = np.zeros(self._tokenizer.get_vocab_size() + 1, dtype=bool)
+        self.id_count = max(self._tokenizer.get_vocab().values()) + 1
+        self.opens_word = np.zeros(self.id_count, dtype=bool)
         for token, number in self._tokenizer.get_vocab().items():
-            self._opens_word[number] = token.startswith("\u0120")  # how the vocabulary writes a space
+            self.opens_word[number] = token.startswith("\u0120")  # how the vocabulary writes a space
 
     @classmethod
     def of(cls, path: str) -> "TextEncoder":
@@ -67,7 +68,7 @@ class TextEncoder:
             return []
         ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids,
                        dtype="<u4")
-        cuts = (4 * np.flatnonzero(self._opens_word[ids])).tolist() + [4 * len(ids)]
+        cuts = (4 * np.flatnonzero(self.opens_word[ids])).tolist() + [4 * len(ids)]
         if len(cuts) != len(words) + 1:  # a special token in a text stands apart from the space in front
             return self._encode([" " + x for x in words])
         data = ids.tobytes()
