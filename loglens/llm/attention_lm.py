@@ -76,16 +76,30 @@ class AttentionModel:
         e = np.exp(e - e.max(1, keepdims=True))
         return np.ascontiguousarray((e / e.sum(1, keepdims=True)).T)
 
+    def _chosen(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Probability of each wanted entry; as ``_forward``, with fewer passes over memory."""
+        own = context[:, BLOCK:]
+        scores = self.weights["query"][own] @ self._keys[context].transpose(0, 2, 1)
+        scores += self.weights["distance"][self._distance] + self._ahead
+        scores[np.broadcast_to((context == _EMPTY)[:, None], scores.shape)] = -1e4
+        np.exp(np.minimum(scores, 60, out=scores), out=scores)
+        mixture = scores @ self._values[context]
+        mixture = mixture[..., :-1] / (mixture[..., -1:] + np.float32(1e-30)) + self.weights["own"][own]
+        np.exp(np.clip(mixture, -60, 60, out=mixture), out=mixture)
+        return np.einsum("wbz,wbz->wb", mixture, self._emission[target]) / (mixture @ np.ones(MIXTURE, np.float32))
+
     def log_probabilities(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """Natural logarithms for each text's ids and its end."""
         if self._emission is None:
             self._emission = self._emissions()
+            # A last column of ones makes the product with the values also add up the weights.
+            self._values = np.pad(self.weights["value"], ((0, 0), (0, 1)), constant_values=1)
+            self._keys = self.weights["key"] * np.float32(KEY ** -0.5)
         context, wanted, counts = self.windows(texts)
         out = np.empty(wanted.shape)
         for at in range(0, len(context), 512):
             target = wanted[at:at + 512]
-            mixture = self._forward(context[at:at + 512])[-1]
-            logs = np.log(np.einsum("wbz,wbz->wb", mixture, self._emission[target]) + 1e-30)
+            logs = np.log(self._chosen(context[at:at + 512], target) + 1e-30)
             out[at:at + 512] = logs + np.where(target == _OTHER, self.log_share, 0)
         starts = (np.cumsum(counts) - counts) * BLOCK
         return [out.ravel()[at:at + len(ids) + 1] for at, ids in zip(starts, texts)]
