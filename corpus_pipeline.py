@@ -17,6 +17,9 @@ from loglens.llm.queries import table
 from loglens.llm.tokens import default_tokenizer
 from loglens.session import save_for_reuse
 
+#: So many ids (8 bytes each) are sent to every task instead of moving texts.
+BROADCAST_IDS = 4_000_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those between two languages; the language found replaces the stated one."""
@@ -27,14 +30,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates.
 
-    Rows that share an id and a class count as one document.  Documents
-    without words stay, and so do those without an id, which name no class.
+    Rows with the same id and text count as one document.  Documents without
+    words stay, and so do those without an id.  Only ids are gathered: texts
+    move to other tasks only where an id is repeated, or where the ids to drop
+    are too many for every task to hold.
     """
-    classes = similarity_join.link_similar(docs, size=5, percent=80)
+    classes, _ = save_for_reuse(similarity_join.link_similar(docs, size=5, percent=80), "classes")
     dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
-    first = docs.join(dropped, "doc_id", "left_anti")
-    named = first.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(first.where("doc_id is null")).select(docs.columns)
+    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    small = lambda ids: F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    left, repeated = docs.join(small(dropped), "doc_id", "left_anti"), small(repeated)
+    once = left.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
-from loglens.session import save_for_reuse
+from loglens.session import remove_saved, save_for_reuse
 
 SHINGLE = 3
 PERCENT = 90
@@ -70,18 +70,26 @@ def block_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of a set's blocks: class, position and content in one hash.
 
     Sets of at most n elements with a similarity of p percent differ in at
-    most 2n(100-p)/(100+p) elements, so with one position more they agree in one.
+    most d = 2n(100-p)/(100+p) elements, so with d + 1 + s positions they agree
+    in more than s.  Sets agree in empty positions by chance; a set with no
+    more than s empty ones leaves them out, as one that has elements remains.
     """
     if not len(elements):
         return np.empty(0, np.int64)
     first, keys = _size_classes(percent), []
     own = int(np.searchsorted(first, len(elements), "right")) - 1
     for number in (own, own + 1):
-        positions = 2 * (int(first[number + 1]) - 1) * (100 - percent) // (100 + percent) + 1
-        content = np.zeros(positions, np.uint64)
-        np.add.at(content, (elements % np.uint64(positions)).astype(np.int64), _mixed(elements))
+        largest = int(first[number + 1]) - 1
+        differing = 2 * largest * (100 - percent) // (100 + percent)
+        spare = largest // 100 + 1 if differing else 0
+        positions = differing + 1 + spare
+        content, at = np.zeros(positions, np.uint64), (elements % np.uint64(positions)).astype(np.int64)
+        np.add.at(content, at, _mixed(elements))
         place = np.arange(positions, dtype=np.uint64) * _A + np.uint64(number)
-        keys.append(_mixed(content + _mixed(place)))
+        filled = np.bincount(at, minlength=positions) > 0
+        if np.count_nonzero(~filled) > spare:
+            filled[:] = True
+        keys.append(_mixed(content + _mixed(place))[filled])
     return np.concatenate(keys).view(np.int64)
 
 
@@ -204,9 +212,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Texts are told apart by 64-bit hashes.
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col).cast("string")).alias("key"))
-    index, _ = save_for_reuse(_indexed(texts, size, percent), "shingle-index")
-    families, _ = save_for_reuse(connected_components(_shared_blocks(index)).select(
+    blocks, folder = save_for_reuse(_indexed(texts, size, percent), "shingle-index")
+    index, _ = save_for_reuse(blocks.drop("blocks"), "shingle-counts")
+    families, _ = save_for_reuse(connected_components(_shared_blocks(blocks)).select(
         F.col("node").alias("key"), F.col("component").alias("family")), "families")
+    remove_saved(docs.sparkSession, folder)
     wanted = families
     if families.count() <= broadcast_members:
         wanted = F.broadcast(families)
