@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
-from loglens.session import remove_saved, save_for_reuse
+from loglens.session import save_for_reuse
 
 SHINGLE = 3
 PERCENT = 90
@@ -66,13 +66,18 @@ def _size_classes(percent: int) -> np.ndarray:
     return np.array(first)
 
 
+#: Parts of a position; a key covers all but one of them.
+PARTS = 3
+
+
 def block_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of a set's blocks: class, position and content in one hash.
 
     Sets of at most n elements with a similarity of p percent differ in at
-    most d = 2n(100-p)/(100+p) elements, so with d + 1 + s positions they agree
-    in more than s.  Sets agree in empty positions by chance; a set with no
-    more than s empty ones leaves them out, as one that has elements remains.
+    most d = 2n(100-p)/(100+p) elements.  With d/2 + 1 + s positions they differ
+    by at most one element in more than s of them, and then agree in all parts
+    of the position but one.  Unlike sets often agree where they have nothing;
+    a set with no more than s such positions leaves them out, as another remains.
     """
     if not len(elements):
         return np.empty(0, np.int64)
@@ -81,15 +86,21 @@ def block_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     for number in (own, own + 1):
         largest = int(first[number + 1]) - 1
         differing = 2 * largest * (100 - percent) // (100 + percent)
-        spare = largest // 100 + 1 if differing else 0
-        positions = differing + 1 + spare
-        content, at = np.zeros(positions, np.uint64), (elements % np.uint64(positions)).astype(np.int64)
+        if not differing:
+            keys.append(_mixed(_mixed(elements).sum(keepdims=True) + np.uint64(number)))
+            continue
+        spare = differing // 20 + 1
+        positions = differing // 2 + 1 + spare
+        at = (elements % np.uint64(positions * PARTS)).astype(np.int64)
+        content = np.zeros(positions * PARTS, np.uint64)
         np.add.at(content, at, _mixed(elements))
-        place = np.arange(positions, dtype=np.uint64) * _A + np.uint64(number)
-        filled = np.bincount(at, minlength=positions) > 0
+        content, count = content.reshape(-1, PARTS), np.bincount(at, minlength=len(content)).reshape(-1, PARTS)
+        content, count = content.sum(1, keepdims=True) - content, count.sum(1, keepdims=True) - count
+        place = np.arange(positions * PARTS, dtype=np.uint64).reshape(-1, PARTS) * _A + np.uint64(number)
+        filled = count.min(1) > 0
         if np.count_nonzero(~filled) > spare:
             filled[:] = True
-        keys.append(_mixed(content + _mixed(place))[filled])
+        keys.append(_mixed(content + _mixed(place))[filled].ravel())
     return np.concatenate(keys).view(np.int64)
 
 
@@ -142,19 +153,30 @@ def linked_classes(sets: list[np.ndarray], percent: int = PERCENT, known: np.nda
     return np.array([root(x) for x in range(len(sets))])
 
 
-def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _counted(texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``key`` and the number of distinct n-grams of every row."""
+
+    @F.arrow_udf("long")
+    def count(text: pa.Array) -> pa.Array:
+        return pa.array([len(shingles(x.as_py(), size)) for x in text], pa.int64())
+
+    return texts.select("doc_id", "key", count("text").alias("n_shingles"))
+
+
+def _blocks(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """A row for every block of every text."""
+
     def index(batches):
         for batch in batches:
-            found = [shingles(x.as_py(), size) for x in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("key"), pa.array([len(x) for x in found], pa.int64()),
-                 pa.array([block_keys(x, percent) for x in found], pa.list_(pa.int64()))],
-                names=["doc_id", "key", "n_shingles", "blocks"])
+            found = [block_keys(shingles(x.as_py(), size), percent) for x in batch.column("text")]
+            keys = np.repeat(batch.column("key").to_numpy(), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])), pa.array(keys)],
+                                             names=["block", "key"])
 
-    return docs.mapInArrow(index, "doc_id long, key long, n_shingles long, blocks array<long>")
+    return texts.select("key", "text").mapInArrow(index, "block long, key long")
 
 
-def _shared_blocks(index: DataFrame) -> DataFrame:
+def _shared_blocks(blocks: DataFrame) -> DataFrame:
     """An edge from every set to the first set of each block that it shares.
 
     Blocks are read as a sorted stream, so the largest needs no memory.
@@ -173,8 +195,7 @@ def _shared_blocks(index: DataFrame) -> DataFrame:
             linked = head != keys
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(head[linked])], names=["a", "b"])
 
-    entries = index.select(F.explode("blocks").alias("block"), "key")
-    return entries.repartition("block").sortWithinPartitions("block", "key").mapInArrow(edges, "a long, b long")
+    return blocks.repartition("block").sortWithinPartitions("block", "key").mapInArrow(edges, "a long, b long")
 
 
 def _linked_in_families(members: DataFrame, task_sets: int, percent: int) -> DataFrame:
@@ -212,11 +233,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Texts are told apart by 64-bit hashes.
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col).cast("string")).alias("key"))
-    blocks, folder = save_for_reuse(_indexed(texts, size, percent), "shingle-index")
-    index, _ = save_for_reuse(blocks.drop("blocks"), "shingle-counts")
-    families, _ = save_for_reuse(connected_components(_shared_blocks(blocks)).select(
+    index, _ = save_for_reuse(_counted(texts, size), "shingle-counts")
+    families, _ = save_for_reuse(connected_components(_shared_blocks(_blocks(texts, size, percent))).select(
         F.col("node").alias("key"), F.col("component").alias("family")), "families")
-    remove_saved(docs.sparkSession, folder)
     wanted = families
     if families.count() <= broadcast_members:
         wanted = F.broadcast(families)
