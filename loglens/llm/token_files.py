@@ -60,10 +60,10 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, id_col: str
                     doc_ids.append(name)
                     lengths.append(len(found) // 4 + 1)
                     size += lengths[-1]
-                if size >= shard_tokens:
-                    yield row()
-                    before += size
-                    ids, doc_ids, lengths, size = [], [], [], 0
+                    if size >= shard_tokens:
+                        yield row()
+                        before += size
+                        ids, doc_ids, lengths, size = [], [], [], 0
         if lengths:
             yield row()
 

@@ -46,6 +46,8 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     sized = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                          payload.alias("payload"), F.sha1(payload).alias("digest"),
                          F.monotonically_increasing_id().alias("row"))
+    # Stored once, so that both sides of the join see the same row numbers.
+    sized, _ = save_for_reuse(sized, "pages")
     sized = sized.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
     shared = sized.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
         F.max(F.struct("page_id", "row")).alias("best"), F.count("*").alias("n")).where("n > 1")
