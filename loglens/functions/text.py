@@ -29,13 +29,15 @@ def drop_undecodable_bytes(col: Column | str) -> Column:
     """Drop bytes that are not valid UTF-8, as a lenient text decoder does.
 
     Rows that are valid are left untouched.  On the others each invalid
-    sequence becomes U+FFFD, which is then deleted; such a row also loses any
-    U+FFFD it held before.
+    sequence becomes U+FFFD, which is then deleted.  A U+FFFD that the row held
+    before is written as U+0001 and "1" meanwhile, and U+0001 itself with "0".
     """
     c = F.col(col) if isinstance(col, str) else col
+    swap = lambda x, old, new: F.replace(x, F.lit(old), F.lit(new))
+    marked = swap(swap(c, "\x01", "\x010"), _REPLACEMENT_CHARACTER, "\x011")
+    decoded = swap(F.make_valid_utf8(marked), _REPLACEMENT_CHARACTER, "")
     return F.when(F.is_valid_utf8(c), c).otherwise(
-        F.regexp_replace(F.make_valid_utf8(c), _REPLACEMENT_CHARACTER, "")
-    )
+        swap(swap(decoded, "\x011", _REPLACEMENT_CHARACTER), "\x010", "\x01"))
 
 
 def matches(col: Column | str, pattern: str) -> Column:

@@ -5,7 +5,6 @@ from loglens.operators.aggregate import (
     candidate_activity,
     candidate_order,
     combine_sources,
-    drop_unkeyed,
     label_free_block_activity,
 )
 from loglens.operators.detect import (
@@ -23,7 +22,6 @@ from loglens.operators.detect import (
     z_name,
 )
 from loglens.operators.enrich import (
-    fill_missing,
     raw_syslog_events,
     staged_events,
     with_attack_type,

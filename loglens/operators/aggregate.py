@@ -25,11 +25,6 @@ def combine_sources(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def drop_unkeyed(df: DataFrame, key: str) -> DataFrame:
-    """Rows with a NULL ``key`` cannot be grouped on it and are left out."""
-    return df.where(F.col(key).isNotNull())
-
-
 def _keyed(key: str):
     return F.count(F.col(key)).alias("_keyed")
 

@@ -54,12 +54,10 @@ def fit_scaling(df: DataFrame, features) -> Scaling:
     return Scaling(tuple(features), tuple(values[0::2]), tuple(values[1::2]), rows)
 
 
-def fit_partitions(spark, rows: int, rows_per_partition: int = 1_000_000) -> int:
-    """Partitions for a k-means fit: about one per million rows, at least
-    one and at most the session's shuffle partitions.  It depends only on
-    the row count, so the same data is always laid out the same way."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-rows // rows_per_partition)))
+def fit_partitions(rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Partitions for a k-means fit: one per million rows begun.  It depends
+    only on the row count, so the same data is always laid out the same way."""
+    return max(1, -(-rows // rows_per_partition))
 
 
 def standardize(df: DataFrame, features, scaling: Scaling | None = None) -> DataFrame:
@@ -97,7 +95,7 @@ def fit_centres(df: DataFrame, features, k: int = rules.KMEANS_K, seed: int = ru
     cols = [z_name(f) for f in features]
     data = df.select(*(key or []), *cols)
     if key:
-        n = partitions or (fit_partitions(df.sparkSession, rows) if rows is not None
+        n = partitions or (fit_partitions(rows) if rows is not None
                            else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         data = data.repartition(n, *key).sortWithinPartitions(*key)
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(data).select("features")

@@ -68,8 +68,3 @@ def with_hdfs_entities(df: DataFrame) -> DataFrame:
 def with_risk_level(df: DataFrame, thresholds=None) -> DataFrame:
     kwargs = {} if thresholds is None else {"thresholds": thresholds}
     return df.withColumn("risk_level", LF.risk_level("total_events", **kwargs))
-
-
-def fill_missing(df: DataFrame, columns) -> DataFrame:
-    """Numeric NULL and NaN become 0 in the given columns."""
-    return df.na.fill(0, subset=list(columns))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import rules
 from loglens.functions.classify import is_exact_label
+from loglens.session import checkpointed
 
 
 def dedupe_labels(labels: DataFrame) -> DataFrame:
@@ -19,8 +20,7 @@ def dedupe_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("block_id").agg(F.max_by("label", "row_no").alias("label"))
 
 
-def attach_labels(events: DataFrame, labels: DataFrame, broadcast_max_rows: int | None = None,
-                  unique: bool = False) -> DataFrame:
+def attach_labels(events: DataFrame, labels: DataFrame, unique: bool = False) -> DataFrame:
     """Add ``true_label`` and ``is_anomaly`` to events by their ``block_id``.
 
     A many-to-one left join on the de-duplicated labels, so no event is lost
@@ -28,19 +28,15 @@ def attach_labels(events: DataFrame, labels: DataFrame, broadcast_max_rows: int
     Normal; a listed block whose label cell is empty gives NULL.  Only the
     exact text Anomaly sets the flag.
 
-    By default the join strategy is left to the optimizer: adaptive execution
-    broadcasts the de-duplicated labels when their measured size is under the
-    broadcast threshold and keeps a shuffled join, with skew splitting,
-    otherwise.  With ``broadcast_max_rows`` the labels are counted first and
-    broadcast only when there are at most that many blocks.  ``unique=True``
-    skips the de-duplication for a lookup that already holds one row per
-    block.
+    The de-duplicated labels are stored first.  Read from a table, they get an
+    exchange of their own in the join, which lets adaptive execution split a
+    block that holds much of the log, or broadcast the labels if they are
+    small.  ``unique=True`` takes ``labels`` as such a stored lookup with one
+    row per block.
     """
-    winners = (labels if unique else dedupe_labels(labels)).where(F.col("block_id").isNotNull()).select(
+    winners = (labels if unique else checkpointed(dedupe_labels(labels), "labels")).where(F.col("block_id").isNotNull()).select(
         F.col("block_id").alias("_label_block"), F.col("label").alias("_label"),
         F.lit(True).alias("_listed"))
-    if broadcast_max_rows is not None and winners.count() <= broadcast_max_rows:
-        winners = F.broadcast(winners)
     joined = events.join(winners, events["block_id"] == winners["_label_block"], "left")
     true_label = F.when(F.col("_listed"), F.col("_label")).otherwise(F.lit(rules.NORMAL_LABEL))
     return (joined.withColumn("true_label", true_label)
@@ -57,7 +53,7 @@ def keep_anomalous(events: DataFrame, labels: DataFrame) -> DataFrame:
     broadcast, and on large inputs Spark's runtime Bloom filter can drop
     events of other blocks before the shuffle.
     """
-    anomalous = (dedupe_labels(labels).where(is_exact_label("label"))
+    anomalous = (checkpointed(dedupe_labels(labels), "labels").where(is_exact_label("label"))
                  .select(F.col("block_id").alias("_label_block")))
     joined = events.join(anomalous, events["block_id"] == anomalous["_label_block"], "inner").drop("_label_block")
     return joined.withColumns({"true_label": F.lit(rules.ANOMALY_LABEL), "is_anomaly": F.lit(True)})

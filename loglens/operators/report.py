@@ -312,51 +312,6 @@ def repeated_line_runs(lines: DataFrame) -> DataFrame:
         F.sum("copies").cast("long").alias("rows"))
 
 
-def suspicious_bursts(events: DataFrame, minutes: int = 10, threshold: int = 5) -> DataFrame:
-    """Per source address, log source and ``minutes``-long window of event
-    time (aligned to the hour): suspicious events, kept where there are at
-    least ``threshold``; events without an address or a valid time are left
-    out.  A burst of failed logins from one address is a password-guessing
-    attack."""
-    t = F.col("event_time")
-    start_minute = F.floor(F.minute(t) / F.lit(minutes)).cast("int") * F.lit(minutes)
-    start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), start_minute, F.lit(0))
-    counts = events.groupBy("source_ip", "log_source", start.alias("window_start")).agg(
-        F.count_if(F.col("is_suspicious") & t.isNotNull()).alias("suspicious_events"),
-        F.count(F.col("source_ip")).alias("_keyed"))
-    return counts.where((F.col("_keyed") > 0) & (F.col("suspicious_events") >= threshold)).drop("_keyed")
-
-
-def late_lines(events: DataFrame) -> DataFrame:
-    """Lines whose event time is earlier than that of some earlier line
-    (smaller ``line_no``) of the same file, with the latest earlier time and
-    how many seconds the line is late.
-
-    A per-file window would put a file holding a large share of all rows into
-    one task.  Instead the rows are range-partitioned on (log_source, file,
-    line_no), which splits a large file over many partitions; a running
-    maximum is taken inside each partition, and each partition receives the
-    maximum of the same file's earlier partitions from a summary that has one
-    row per partition and file.
-    """
-    from loglens.session import checkpointed
-
-    order = ["log_source", "file", "line_no"]
-    placed = checkpointed(events.select(*order, "event_time").repartitionByRange(*order)
-                          .withColumn("_part", F.spark_partition_id()), "late-lines")
-    within = Window.partitionBy("_part", "log_source", "file").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    summary = placed.groupBy("_part", "log_source", "file").agg(F.max("event_time").alias("_part_max"))
-    earlier_parts = Window.partitionBy("log_source", "file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("_carried", F.max("_part_max").over(earlier_parts)).drop("_part_max")
-    rows = placed.withColumn("_local", F.max("event_time").over(within)).join(
-        carried, ["_part", "log_source", "file"], "left")
-    latest = F.greatest(F.col("_local"), F.col("_carried"))
-    out = rows.withColumn("previous_latest", latest).where(F.col("event_time") < F.col("previous_latest"))
-    seconds = F.unix_timestamp(F.col("previous_latest").cast("timestamp")) - F.unix_timestamp(F.col("event_time").cast("timestamp"))
-    return out.select(*order, "event_time", "previous_latest", seconds.cast("long").alias("seconds_late"))
-
-
 def top_attack_sources(staged: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` source addresses with the most suspicious events over all
     log sources, ties by address, numbered from 1, with all their events and

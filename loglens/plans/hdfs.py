@@ -36,14 +36,14 @@ BLOCK_RESULTS_TABLE = "ml_hdfs_results"
 
 
 def hdfs_events(lines: DataFrame, labels: DataFrame, ingested_at: Column | None = None,
-                broadcast_max_rows: int | None = None, unique_labels: bool = False) -> DataFrame:
+                unique_labels: bool = False) -> DataFrame:
     """Labelled raw HDFS events from tables of lines and label rows (lazy).
 
     Parsing is a narrow stage over the line splits; the only shuffle is the
     label lookup, a many-to-one left join that keeps every event.
     """
     parsed = with_hdfs_entities(parse_hdfs(lines, keep=()))
-    labelled = attach_labels(parsed, labels, broadcast_max_rows=broadcast_max_rows, unique=unique_labels)
+    labelled = attach_labels(parsed, labels, unique=unique_labels)
     return with_lineage(labelled, rules.HDFS_SOURCE, ingested_at).select(*schemas.RAW_HDFS_COLUMNS)
 
 
@@ -57,7 +57,7 @@ class HdfsLoad:
 
 def ingest_hdfs(spark: SparkSession, lines: DataFrame, labels: DataFrame, table: str = RAW_HDFS_TABLE,
                 ingested_at: Column | None = None, rows_per_file: int = rules.LOAD_BATCH_ROWS,
-                first: bool = True, broadcast_max_rows: int | None = None) -> HdfsLoad:
+                first: bool = True) -> HdfsLoad:
     """Parse, label and store the raw HDFS table.
 
     The first load replaces the table and later ones append, in files of at
@@ -67,7 +67,7 @@ def ingest_hdfs(spark: SparkSession, lines: DataFrame, labels: DataFrame, table:
     """
     read_obs, loaded_obs = Observation("hdfs_read"), Observation("hdfs_loaded")
     observed = lines.observe(read_obs, F.count(F.lit(1)).alias("lines_read"))
-    events = hdfs_events(observed, labels, ingested_at, broadcast_max_rows).observe(
+    events = hdfs_events(observed, labels, ingested_at).observe(
         loaded_obs, F.count(F.lit(1)).alias("rows_loaded"),
         F.count_if(F.col("is_anomaly")).alias("anomalous_rows"))
     deduped = dedupe_labels(labels)

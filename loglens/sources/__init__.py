@@ -15,7 +15,6 @@ from loglens.sources.sinks import (
     shared_folder,
     table_location,
     truncate_and_load,
-    write_quarantine,
 )
 from loglens.sources.tables import (
     choose_label_columns,
@@ -31,5 +30,5 @@ __all__ = [
     "read_block_activity_from_database", "read_block_labels", "read_block_labels_csv",
     "read_jdbc_query", "read_jdbc_table", "read_log_lines", "read_log_table",
     "read_raw_log_files", "read_table", "replace_table", "shared_folder", "table_location",
-    "truncate_and_load", "write_jdbc", "write_quarantine",
+    "truncate_and_load", "write_jdbc",
 ]

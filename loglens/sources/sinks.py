@@ -1,8 +1,7 @@
 """Writers: catalog tables, views, batch loads and quarantine folders.
 
-Tables are written as Parquet at an explicit location under the session's
-warehouse folder, so a rerun in a new session replaces what an earlier run
-left there instead of failing on an existing folder.
+Every load of a table writes a new Parquet folder under the session's warehouse
+folder, so a stopped run leaves the earlier rows readable.
 """
 
 from __future__ import annotations
@@ -29,32 +28,27 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _replaceable(spark: SparkSession, name: str, location: str) -> bool:
-    """A table location may be replaced when it is missing, belongs to the
-    catalog table of that name, or holds a finished Spark write (its
-    ``_SUCCESS`` marker); any other folder is left alone."""
-    if spark.catalog.tableExists(name):
-        return True
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return True
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(location.rstrip("/") + "/_SUCCESS"))
-
-
 def replace_table(df: DataFrame, name: str, rows_per_file: int | None = None) -> DataFrame:
-    """Drop and recreate table ``name`` with the rows of ``df``; returns a scan
-    of the stored table.  A folder at the table's location that is neither
-    that table nor a finished Spark write is not overwritten."""
+    """Let table ``name`` hold the rows of ``df``; returns a scan of it.
+
+    Every run writes a new folder, and the table points there only when the
+    write is complete.  After a run that failed or was stopped, readers still
+    see the earlier rows, and the next run is not in its way.  Folders of
+    earlier runs are left for the warehouse's own clean-up.
+    """
     spark = df.sparkSession
-    location = table_location(spark, name)
-    if not _replaceable(spark, name, location):
-        raise RuntimeError(f"{location} exists and is not the table {name}; not overwriting it")
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    location = f"{table_location(spark, name)}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.saveAsTable(name)
+    writer.parquet(location)
+    schema = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
     return spark.table(name)
 
 
@@ -83,10 +77,7 @@ def truncate_and_load(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         return replace_table(df, name)
-    target = spark.table(name).schema
-    df.to(target).write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return replace_table(df.to(spark.table(name).schema), name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -97,13 +88,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def materialize(df: DataFrame, name: str, order_by: list | None = None) -> DataFrame:
     """Store ``df`` as table ``name``, rebuilt in full, written in the given
-    order (a range-partitioned sort, so files follow the order)."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    return replace_table(df, name)
-
-
-def write_quarantine(df: DataFrame, folder: str, partition_by: str = "log_source") -> None:
-    """Write rejected lines as Parquet under ``folder``, one sub-folder per
-    source, so they can be inspected and counted."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(folder)
+    order; the returned scan sorts again, as files are read in any order."""
+    if not order_by:
+        return replace_table(df, name)
+    return replace_table(df.orderBy(*order_by), name).orderBy(*order_by)

@@ -13,25 +13,10 @@ from loglens.functions import rules
 from loglens.functions.text import strip_outer_whitespace
 
 
-def read_log_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Scan a table of raw log lines (file, line_no, line) stored as Parquet.
-
-    Parsing costs far more than reading, so a scan that yields fewer
-    partitions than the session has cores (a small table, or one whose
-    files each hold a single row group) is hash-spread on (file, line_no)
-    over all cores.  Large tables already arrive in many splits and are read as
-    they are, with no shuffle.
-    """
-    df = spark.read.schema(schemas.LOG_LINES).parquet(path)
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            partitions = df.rdd.getNumPartitions()
-        except Exception:  # sessions without an RDD view of the plan
-            return df
-        if partitions < cores:
-            df = df.repartition(cores, "file", "line_no")
-    return df
+def read_log_table(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a table of raw log lines (file, line_no, line) stored as Parquet,
+    in the splits that the scan gives."""
+    return spark.read.schema(schemas.LOG_LINES).parquet(path)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -134,19 +134,39 @@ def test_publish_view(spark):
     assert spark.sql("SELECT count(*) FROM a_view").first()[0] == 2
 
 
-def test_replace_table_leaves_foreign_folders_alone(spark, scratch):
-    import pytest
+def test_replace_table_leaves_foreign_folders_alone(spark):
+    from pathlib import Path
 
     t = name("foreign")
-    folder = sources.table_location(spark, t).replace("file:", "")
-    import os
+    folder = Path(sources.table_location(spark, t).replace("file:", ""))
+    folder.mkdir(parents=True)
+    (folder / "notes.txt").write_text("made up for the test\n")
+    assert sources.replace_table(spark.range(3), t).count() == 3
+    assert [x.name for x in folder.iterdir()] == ["notes.txt"]
+
 
-    os.makedirs(folder)
-    with open(os.path.join(folder, "notes.txt"), "w") as fh:
-        fh.write("made up for the test\n")
-    with pytest.raises(RuntimeError):
-        sources.replace_table(spark.range(2), t)
-    assert os.path.exists(os.path.join(folder, "notes.txt"))
+def test_rows_survive_a_failed_load(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    t = name("survives")
+    sources.replace_table(spark.range(5), t)
+    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    for load in (sources.replace_table, sources.truncate_and_load):
+        with pytest.raises(Exception, match="stopped"):
+            load(failing, t)
+        assert spark.table(t).count() == 5
+    assert sources.truncate_and_load(spark.range(7), t).count() == spark.table(t).count() == 7
+
+
+def test_only_undecodable_bytes_are_dropped(spark):
+    from loglens.functions.text import drop_undecodable_bytes
+
+    # Deliberately corrupted text, made up for the test.
+    raw = [b"a\xffb", "kept \ufffd".encode(), "\ufffd x".encode() + b"\xc3", b"\x010\xfe\x011", b"plain"]
+    df = spark.createDataFrame([(bytearray(x),) for x in raw], "b binary").selectExpr("cast(b as string) as s")
+    got = [bytes(r[0]).decode() for r in df.select(drop_undecodable_bytes("s").cast("binary")).collect()]
+    assert got == [x.decode(errors="ignore") for x in raw]
 
 
 def test_database_block_activity_sql_states_block_activity(spark, sf001):

@@ -200,17 +200,30 @@ def test_suspicious_flag_is_never_null(spark):
     assert df.select(F.count_if(LF.is_suspicious("message").isNull())).first()[0] == 0
 
 
-def test_label_broadcast_only_under_its_bound(spark, sf0001):
+def test_a_hot_block_is_split_in_the_label_join(spark):
     from loglens.operators import attach_labels
-    from loglens.queries import _inputs, hdfs
-
-    parsed = hdfs.parsed_events(spark, sf0001)
-    labels = _inputs.block_labels(spark, sf0001)
-    hinted = attach_labels(parsed, labels, broadcast_max_rows=10_000)
-    assert "ResolvedHint (strategy=broadcast)" in hinted._jdf.queryExecution().analyzed().toString()
-    unhinted = attach_labels(parsed, labels, broadcast_max_rows=1)
-    assert "strategy=broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
-    assert hinted.count() == unhinted.count() == parsed.count()
+
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        events = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, concat('b', id % 500), 'hot') as block_id", "uuid() as text")
+        labels = spark.range(500).selectExpr("id as row_no", "concat('b', id) as block_id", "'Anomaly' as label")
+        joined = attach_labels(events, labels)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_fit_layout_depends_only_on_the_rows():
+    from loglens.operators.detect import fit_partitions
+
+    assert [fit_partitions(n) for n in (0, 1, 1_000_000, 1_000_001, 10**10)] == [1, 1, 1, 2, 10_000]
 
 
 def test_hours_ignore_the_session_time_zone(spark):
