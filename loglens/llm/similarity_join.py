@@ -2,11 +2,10 @@
 
 The join is exact and skips by relations between sets:
 
-* Index lists are kept by position.  The hash range of n-grams is cut into so
-  many positions that two similar sets must agree completely in at least one
-  of them.  A list is therefore divided into blocks of equal content, and a
-  set skips every block but its own.
-* Sets that share blocks form a family.  Within a family, the overlaps of one
+* Index lists hold the sets by n-gram, for the rarest n-grams of each set only,
+  and are ordered by the n-gram's position in the set.  The part of a list
+  whose positions leave too little in common is skipped.
+* Sets that meet in a list form a family.  Within a family, the overlaps of one
   set with all others are its answers; those of the next set are derived from
   the answers of the most similar set so far, by looking up only the n-grams in
   which the two differ.
@@ -16,8 +15,6 @@ Only connected classes are reported, so copies are never expanded into pairs.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -33,6 +30,8 @@ PERCENT = 90
 TASK_SETS = 6000
 #: Up to this many ids of family members are broadcast when their texts are read again (16 bytes each).
 BROADCAST_MEMBERS = 2_000_000
+#: Buckets in which the occurrences of n-grams are counted (a byte each in every task), and the slices they are added up in.
+BUCKETS, SLICES = 1 << 22, 1 << 10
 #: Answers kept to derive others from.
 KEPT_ANSWERS = 24
 
@@ -57,51 +56,17 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(out)
 
 
-@lru_cache(maxsize=4)
-def _size_classes(percent: int) -> np.ndarray:
-    """First sizes of classes; similar sets are in the same class or in neighbouring ones."""
-    first = [1]
-    while first[-1] < 1 << 40:
-        first.append(first[-1] * 100 // percent + 1)
-    return np.array(first)
-
-
-#: Parts of a position; a key covers all but one of them.
-PARTS = 3
+def rare_first(elements: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The n-grams that index a set, the rarest first.
 
-
-def block_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of a set's blocks: class, position and content in one hash.
-
-    Sets of at most n elements with a similarity of p percent differ in at
-    most d = 2n(100-p)/(100+p) elements.  With d/2 + 1 + s positions they differ
-    by at most one element in more than s of them, and then agree in all parts
-    of the position but one.  Unlike sets often agree where they have nothing;
-    a set with no more than s such positions leaves them out, as another remains.
+    Every set orders its n-grams alike, by how common they are and then by
+    hash.  A set that is similar to another of p percent shares at least p
+    percent of its n-grams with it, so one of the others plus one is shared.
     """
     if not len(elements):
-        return np.empty(0, np.int64)
-    first, keys = _size_classes(percent), []
-    own = int(np.searchsorted(first, len(elements), "right")) - 1
-    for number in (own, own + 1):
-        largest = int(first[number + 1]) - 1
-        differing = 2 * largest * (100 - percent) // (100 + percent)
-        if not differing:
-            keys.append(_mixed(_mixed(elements).sum(keepdims=True) + np.uint64(number)))
-            continue
-        spare = differing // 20 + 1
-        positions = differing // 2 + 1 + spare
-        at = (elements % np.uint64(positions * PARTS)).astype(np.int64)
-        content = np.zeros(positions * PARTS, np.uint64)
-        np.add.at(content, at, _mixed(elements))
-        content, count = content.reshape(-1, PARTS), np.bincount(at, minlength=len(content)).reshape(-1, PARTS)
-        content, count = content.sum(1, keepdims=True) - content, count.sum(1, keepdims=True) - count
-        place = np.arange(positions * PARTS, dtype=np.uint64).reshape(-1, PARTS) * _A + np.uint64(number)
-        filled = count.min(1) > 0
-        if np.count_nonzero(~filled) > spare:
-            filled[:] = True
-        keys.append(_mixed(content + _mixed(place))[filled].ravel())
-    return np.concatenate(keys).view(np.int64)
+        return elements
+    order = np.argsort(common[elements % np.uint64(len(common))], kind="stable")
+    return elements[order[:len(elements) - -(-len(elements) * percent // 100) + 1]]
 
 
 def linked_classes(sets: list[np.ndarray], percent: int = PERCENT, known: np.ndarray | None = None) -> np.ndarray:
@@ -163,39 +128,89 @@ def _counted(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("doc_id", "key", count("text").alias("n_shingles"))
 
 
-def _blocks(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """A row for every block of every text."""
+def _how_common(texts: DataFrame, size: int, buckets: int = BUCKETS) -> np.ndarray:
+    """How often n-grams occur in all texts, as a byte for each bucket of hashes.
+
+    The counts only decide the order in which n-grams are indexed, so n-grams
+    that share a bucket cost time but no link.  Tasks count on their own, and
+    slices of the counts are added up in parallel.
+    """
+    width = buckets // SLICES
+
+    def count(batches):
+        found = np.zeros(buckets, np.uint16)
+        for batch in batches:
+            for text in batch.column("text"):
+                at = (shingles(text.as_py(), size) % np.uint64(buckets)).astype(np.int64)
+                found[at] += found[at] < 65535
+        for number, part in enumerate(found.reshape(SLICES, width)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"slice": [number], "counts": [part.tobytes()]})
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
+                sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_py(), np.uint16).astype(np.int64)
+        for number, part in sums.items():
+            level = np.minimum(255, 6 * np.log2(part + 1)).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"slice": [number], "counts": [level.tobytes()]})
+
+    schema = "slice int, counts binary"
+    as_int = lambda batches: (b.cast(pa.schema([("slice", pa.int32()), ("counts", pa.binary())])) for b in batches)
+    counted = texts.select("text").mapInArrow(lambda b: as_int(count(b)), schema)
+    levels = np.zeros((SLICES, width), np.uint8)
+    for number, part in counted.repartition("slice").mapInArrow(lambda b: as_int(add(b)), schema).collect():
+        levels[number] = np.frombuffer(part, np.uint8)
+    return levels.ravel()
+
+
+def _index(texts: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
+    """An entry in an index list for each of the rarest n-grams of every text.
+
+    ``room`` is the last position in another set at which the two can meet for
+    the first time and still be similar.
+    """
+    levels = texts.sparkSession.sparkContext.broadcast(common)
 
     def index(batches):
         for batch in batches:
-            found = [block_keys(shingles(x.as_py(), size), percent) for x in batch.column("text")]
-            keys = np.repeat(batch.column("key").to_numpy(), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])), pa.array(keys)],
-                                             names=["block", "key"])
+            keys, rows = np.unique(batch.column("key").to_numpy(), return_index=True)
+            sets = [shingles(batch.column("text")[row].as_py(), size) for row in rows.tolist()]
+            found = [rare_first(x, levels.value, percent) for x in sets]
+            count = [len(x) for x in found]
+            at = np.concatenate([*map(np.arange, count), np.empty(0, np.int64)]).astype(np.int32)
+            room = np.repeat([len(x) * (100 - percent) // percent for x in sets], count).astype(np.int32) - at
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)), pa.array(at), pa.array(room),
+                 pa.array(np.repeat(keys, count))], names=["element", "position", "room", "key"])
 
-    return texts.select("key", "text").mapInArrow(index, "block long, key long")
+    return texts.select("key", "text").mapInArrow(index, "element long, position int, room int, key long")
 
 
-def _shared_blocks(blocks: DataFrame) -> DataFrame:
-    """An edge from every set to the first set of each block that it shares.
+def _sharing(index: DataFrame) -> DataFrame:
+    """An edge from every set to the first set of each index list in which it can have a similar one.
 
-    Blocks are read as a sorted stream, so the largest needs no memory.
+    A list is ordered by position, and entries without room for its first
+    position are skipped.  Lists are read as a sorted stream, so the largest
+    needs no memory.
     """
 
     def edges(batches):
-        block = first = None
+        element = first = lowest = None
         for batch in batches:
-            blocks, keys = (batch.column(n).to_numpy() for n in (0, 1))
-            new = np.concatenate([[block is None or blocks[0] != block], blocks[1:] != blocks[:-1]]) if len(blocks) else []
-            if not len(blocks):
+            elements, positions, room, keys = (column.to_numpy() for column in batch.columns)
+            if not len(elements):
                 continue
-            opens = np.maximum.accumulate(np.where(new, np.arange(len(blocks)), -1))
+            new = np.concatenate([[element is None or elements[0] != element], elements[1:] != elements[:-1]])
+            opens = np.maximum.accumulate(np.where(new, np.arange(len(elements)), -1))
             head = np.where(opens >= 0, keys[opens], 0 if first is None else first)
-            block, first = blocks[-1], head[-1]
-            linked = head != keys
+            least = np.where(opens >= 0, positions[opens], 0 if lowest is None else lowest)
+            element, first, lowest = elements[-1], head[-1], least[-1]
+            linked = (head != keys) & (room >= least)
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(head[linked])], names=["a", "b"])
 
-    return blocks.repartition("block").sortWithinPartitions("block", "key").mapInArrow(edges, "a long, b long")
+    return index.repartition("element").sortWithinPartitions("element", "position", "key").mapInArrow(edges, "a long, b long")
 
 
 def _linked_in_families(members: DataFrame, task_sets: int, percent: int) -> DataFrame:
@@ -234,7 +249,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col).cast("string")).alias("key"))
     index, _ = save_for_reuse(_counted(texts, size), "shingle-counts")
-    families, _ = save_for_reuse(connected_components(_shared_blocks(_blocks(texts, size, percent))).select(
+    entries = _index(texts, _how_common(texts, size), size, percent)
+    families, _ = save_for_reuse(connected_components(_sharing(entries)).select(
         F.col("node").alias("key"), F.col("component").alias("family")), "families")
     wanted = families
     if families.count() <= broadcast_members:
