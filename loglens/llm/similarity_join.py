@@ -28,7 +28,7 @@ SHINGLE = 3
 PERCENT = 90
 #: Sets of one family that a task compares at a time; larger families are cut.
 TASK_SETS = 6000
-#: Up to this many ids of family members are broadcast when their texts are read again (16 bytes each).
+#: Up to this many ids of family members are broadcast when their texts are read again (20 bytes each).
 BROADCAST_MEMBERS = 2_000_000
 #: Buckets in which the occurrences of n-grams are counted (a byte each in every task), and the slices they are added up in.
 BUCKETS, SLICES = 1 << 22, 1 << 10
@@ -213,26 +213,23 @@ def _sharing(index: DataFrame) -> DataFrame:
     return index.repartition("element").sortWithinPartitions("element", "position", "key").mapInArrow(edges, "a long, b long")
 
 
-def _linked_in_families(members: DataFrame, task_sets: int, percent: int) -> DataFrame:
+def _linked_in_families(members: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b) for every member and the first member of its class.
 
-    ``members``: family, key, elements.  A family of more than ``task_sets``
-    sets is cut into parts, and every two parts meet in one task.
+    ``members``: family, parts, key, text.  Every two parts of a family meet in
+    one task.  Texts are moved, as they take less room than their n-grams.
     """
 
     def link(rows):
         rows = rows.sort_by("key")
         keys = rows.column("key").to_numpy()
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in rows.column("elements")]
+        sets = [shingles(x.as_py(), size) for x in rows.column("text")]
         return pa.table({"a": keys, "b": keys[linked_classes(sets, percent)]})
 
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"))
-    parts = F.ceil(F.col("n") * 2 / task_sets).cast("int")
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    cut = members.join(sizes, "family").withColumn("parts", F.when(F.col("n") > task_sets, parts).otherwise(1))
-    cut = cut.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cut = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     cut = cut.where("parts = 1 or part != other").select(
-        "family", "key", "elements", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+        "family", "key", "text", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
     return cut.groupBy("family", "p", "q").applyInArrow(link, "a long, b long")
 
 
@@ -252,18 +249,14 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     entries = _index(texts, _how_common(texts, size), size, percent)
     families, _ = save_for_reuse(connected_components(_sharing(entries)).select(
         F.col("node").alias("key"), F.col("component").alias("family")), "families")
-    wanted = families
+    sizes = families.groupBy("family").agg(F.count("*").alias("n"))
+    parts = F.when(F.col("n") > task_sets, F.ceil(F.col("n") * 2 / task_sets)).otherwise(1).cast("int")
+    wanted = families.join(sizes, "family").select("key", "family", parts.alias("parts"))
     if families.count() <= broadcast_members:
-        wanted = F.broadcast(families)
-
-    @F.arrow_udf("binary")
-    def elements(text: pa.Array) -> pa.Array:
-        return pa.array([shingles(x.as_py(), size).tobytes() for x in text], pa.binary())
-
-    members = texts.join(wanted, "key").groupBy("family", "key").agg(F.first("text").alias("text"))
-    members = members.select("family", "key", elements("text").alias("elements"))
-    links, _ = save_for_reuse(_linked_in_families(members, task_sets, percent), "links")
-    if (families.groupBy("family").count().agg(F.max("count")).first()[0] or 0) <= task_sets:
+        wanted = F.broadcast(wanted)
+    members = texts.select("key", "text").join(wanted, "key").groupBy("family", "parts", "key").agg(F.first("text").alias("text"))
+    links, _ = save_for_reuse(_linked_in_families(members, size, percent), "links")
+    if (sizes.agg(F.max("n")).first()[0] or 0) <= task_sets:
         classes = links.toDF("key", "component")
     else:
         classes = connected_components(links).withColumnRenamed("node", "key")
