@@ -30,8 +30,10 @@ PERCENT = 90
 TASK_SETS = 6000
 #: Up to this many ids of family members are broadcast when their texts are read again (20 bytes each).
 BROADCAST_MEMBERS = 2_000_000
-#: Buckets in which the occurrences of n-grams are counted (a byte each in every task), and the slices they are added up in.
-BUCKETS, SLICES = 1 << 22, 1 << 10
+#: N-grams are counted in at least as many buckets as a quarter of them, up to this many (a byte each in every worker).
+MOST_BUCKETS = 1 << 27
+#: Slices in which the counts are added up.
+SLICES = 1 << 10
 #: Answers kept to derive others from.
 KEPT_ANSWERS = 24
 
@@ -128,8 +130,8 @@ def _counted(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("doc_id", "key", count("text").alias("n_shingles"))
 
 
-def _how_common(texts: DataFrame, size: int, buckets: int = BUCKETS) -> np.ndarray:
-    """How often n-grams occur in all texts, as a byte for each bucket of hashes.
+def _how_common(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
+    """How often n-grams occur in all texts, as a byte for each of ``buckets`` ranges of hashes.
 
     The counts only decide the order in which n-grams are indexed, so n-grams
     that share a bucket cost time but no link.  Tasks count on their own, and
@@ -138,11 +140,11 @@ def _how_common(texts: DataFrame, size: int, buckets: int = BUCKETS) -> np.ndarr
     width = buckets // SLICES
 
     def count(batches):
-        found = np.zeros(buckets, np.uint16)
+        found = np.zeros(buckets, np.uint8)
         for batch in batches:
             for text in batch.column("text"):
                 at = (shingles(text.as_py(), size) % np.uint64(buckets)).astype(np.int64)
-                found[at] += found[at] < 65535
+                found[at] += found[at] < 255
         for number, part in enumerate(found.reshape(SLICES, width)):
             if part.any():
                 yield pa.RecordBatch.from_pydict({"slice": [number], "counts": [part.tobytes()]})
@@ -151,7 +153,7 @@ def _how_common(texts: DataFrame, size: int, buckets: int = BUCKETS) -> np.ndarr
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_py(), np.uint16).astype(np.int64)
+                sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_py(), np.uint8).astype(np.int64)
         for number, part in sums.items():
             level = np.minimum(255, 6 * np.log2(part + 1)).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({"slice": [number], "counts": [level.tobytes()]})
@@ -246,7 +248,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col).cast("string")).alias("key"))
     index, _ = save_for_reuse(_counted(texts, size), "shingle-counts")
-    entries = _index(texts, _how_common(texts, size), size, percent)
+    total = index.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = min(MOST_BUCKETS, max(1 << 20, 1 << (total // 4).bit_length()))
+    entries = _index(texts, _how_common(texts, size, buckets), size, percent)
     families, _ = save_for_reuse(connected_components(_sharing(entries)).select(
         F.col("node").alias("key"), F.col("component").alias("family")), "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("n"))
