@@ -9,6 +9,8 @@ and all windows of a batch are computed at once behind a causal mask.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 BLOCK = 16
@@ -109,33 +111,49 @@ class AttentionModel:
         """At most ``steps`` steps, and no more than ``passes`` passes over a small sample."""
         context, wanted, _ = self.windows(texts)
         steps = min(steps, 1 + passes * len(context) // batch)
-        draw, w = np.random.default_rng(seed), self.weights
-        moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in w.items()}
+        draw, moments = np.random.default_rng(seed), self._moments()
         for step in range(1, steps + 1):
             some = draw.integers(0, len(context), batch)
-            seen, target = context[some], wanted[some]
-            own = seen[:, BLOCK:]
-            counted = (target != _EMPTY)[:, :, None] / np.float32(batch * BLOCK)
-            q, k, v, attention, mixture = self._forward(seen)
-            emission = self._emissions()
-            share = mixture * emission[target]
-            share /= share.sum(2, keepdims=True) + 1e-30
-            back = ((mixture - share) * counted).astype(np.float32)
-            share = (share * counted).astype(np.float32)
-            weight = back @ v.transpose(0, 2, 1)
-            scores = attention * (weight - (attention * weight).sum(2, keepdims=True))
-            grads = {"value": _summed(seen, attention.transpose(0, 2, 1) @ back, len(emission)),
-                     "own": _summed(own, back, len(emission)),
-                     "query": _summed(own, scores @ k * KEY ** -0.5, len(emission)),
-                     "key": _summed(seen, scores.transpose(0, 2, 1) @ q * KEY ** -0.5, len(emission)),
-                     "distance": np.bincount(self._distance.ravel(), scores.sum(0).ravel(), 2 * BLOCK),
-                     "emission": share.sum((0, 1))[:, None] * emission.T - _summed(target, share, len(emission)).T}
-            now = rate * min(1, step / 50) * (1 - 0.95 * step / steps)
-            for name, grad in grads.items():
-                m, s = moments[name]
-                m += 0.1 * (grad - m)
-                s += 0.01 * (grad * grad - s)
-                w[name] -= now * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+            self._step(context[some], wanted[some], moments, step, rate * min(1, step / 50) * (1 - 0.95 * step / steps))
+
+    def train_through(self, parts: Iterable[list[np.ndarray]], rate: float, batch: int = 256, seed: int = 0) -> int:
+        """One pass over every window of texts that come in parts; returns the number of windows."""
+        draw, moments, step, learned = np.random.default_rng(seed), self._moments(), 0, 0
+        for texts in parts:
+            context, wanted, _ = self.windows(texts)
+            learned += len(context)
+            for some in np.array_split(draw.permutation(len(context)), max(1, len(context) // batch)):
+                step += 1
+                self._step(context[some], wanted[some], moments, step, rate * min(1, step / 20))
+        return learned
+
+    def _moments(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        return {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in self.weights.items()}
+
+    def _step(self, seen: np.ndarray, target: np.ndarray, moments: dict, step: int, rate: float) -> None:
+        """Move the weights once along the gradient of these windows."""
+        w = self.weights
+        own = seen[:, BLOCK:]
+        counted = (target != _EMPTY)[:, :, None] / np.float32(target.size)
+        q, k, v, attention, mixture = self._forward(seen)
+        emission = self._emissions()
+        share = mixture * emission[target]
+        share /= share.sum(2, keepdims=True) + 1e-30
+        back = ((mixture - share) * counted).astype(np.float32)
+        share = (share * counted).astype(np.float32)
+        weight = back @ v.transpose(0, 2, 1)
+        scores = attention * (weight - (attention * weight).sum(2, keepdims=True))
+        grads = {"value": _summed(seen, attention.transpose(0, 2, 1) @ back, len(emission)),
+                 "own": _summed(own, back, len(emission)),
+                 "query": _summed(own, scores @ k * KEY ** -0.5, len(emission)),
+                 "key": _summed(seen, scores.transpose(0, 2, 1) @ q * KEY ** -0.5, len(emission)),
+                 "distance": np.bincount(self._distance.ravel(), scores.sum(0).ravel(), 2 * BLOCK),
+                 "emission": share.sum((0, 1))[:, None] * emission.T - _summed(target, share, len(emission)).T}
+        for name, grad in grads.items():
+            m, s = moments[name]
+            m += 0.1 * (grad - m)
+            s += 0.01 * (grad * grad - s)
+            w[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
         self._emission = None
 
 
