@@ -137,6 +137,8 @@ def detect_block_anomalies(events: DataFrame | None, table: str | None = BLOCK_R
         # At most one row per tier, and one accuracy row.
         log.info("block tiers: %s", {r.anomaly_label: r.rows for r in detection.tier_sizes.collect()})
         log.info("block accuracy: %s", detection.accuracy.first().asDict())
+        for row in detection.top_blocks.collect():
+            log.info("critical block: %s", row.asDict())
     return detection
 
 

@@ -159,8 +159,8 @@ def detect_source_anomalies(mart: DataFrame, table: str | None = SOURCE_RESULTS_
     total events, suspicious events and suspicion rate.
 
     Results replace ``table`` (or go to ``writer``, such as a JDBC writer);
-    the tier sizes and ten CRITIQUE rows are returned as reports, and the
-    tier sizes are logged when ``log_reports`` is set.
+    the tier sizes and ten CRITIQUE rows are returned as reports, and
+    logged when ``log_reports`` is set.
     """
     features = rules.SOURCE_FEATURES
     typed = mart.select(*schemas.CANDIDATE_KEY,
@@ -176,6 +176,8 @@ def detect_source_anomalies(mart: DataFrame, table: str | None = SOURCE_RESULTS_
     if log_reports:
         # At most one row per tier.
         log.info("source tiers: %s", {r.anomaly_label: r.rows for r in sizes.collect()})
+        for row in sample.collect():
+            log.info("critical source: %s", row.asDict())
     return SourceDetection(results, sizes, sample, tiering.centres)
 
 

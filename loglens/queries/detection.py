@@ -111,24 +111,27 @@ def detect_source_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, fit the source tiers and store ml_anomaly_results."""
     ssh, linux = syslog_queries.staged(spark, data_dir)
     stored_mart = syslog_jobs.anomaly_candidates(ssh, linux)
-    return syslog_jobs.detect_source_anomalies(stored_mart).results
+    return syslog_jobs.detect_source_anomalies(stored_mart, log_reports=True).results
 
 
 def detect_block_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the block tiers over labelled HDFS events and store ml_hdfs_results."""
-    return hdfs_jobs.detect_block_anomalies(None, activity=hdfs_queries.activity(spark, data_dir)).results
+    return hdfs_jobs.detect_block_anomalies(None, activity=hdfs_queries.activity(spark, data_dir),
+                                            log_reports=True).results
 
 
 def source_tiers_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw syslog lines to stored raw tables, mart and source tiers."""
     return syslog_jobs.source_tiers_from_lines(
-        spark, _inputs.ssh_lines(spark, data_dir), _inputs.linux_lines(spark, data_dir)).results
+        spark, _inputs.ssh_lines(spark, data_dir), _inputs.linux_lines(spark, data_dir),
+        log_reports=True).results
 
 
 def block_tiers_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw HDFS lines and label rows to the stored table and block tiers."""
     return hdfs_jobs.block_tiers_from_lines(
-        spark, _inputs.hdfs_lines(spark, data_dir), _inputs.block_labels(spark, data_dir)).results
+        spark, _inputs.hdfs_lines(spark, data_dir), _inputs.block_labels(spark, data_dir),
+        log_reports=True).results
 
 
 def label_free_block_detection(spark: SparkSession, data_dir: str) -> DataFrame:

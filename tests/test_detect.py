@@ -201,3 +201,15 @@ def test_converged_centres_are_member_means(spark, sf001):
             if len(members):
                 means = [members[ops.z_name(f)].mean() for f in feats]
                 assert max(abs(m - c) for m, c in zip(means, point)) < 1e-3
+
+
+def test_detection_queries_log_their_reports(spark, sf0001, caplog):
+    from loglens.queries import detection
+
+    with caplog.at_level("INFO", logger="loglens"):
+        sources = detection.detect_source_anomalies(spark, sf0001)
+        blocks = detection.detect_block_anomalies(spark, sf0001)
+    for found, tiers, row in ((sources, "source tiers", "critical source:"), (blocks, "block tiers", "critical block:")):
+        critical = found.where("anomaly_label = 'CRITIQUE'").count()
+        assert tiers in caplog.text and caplog.text.count(row) == min(10, critical) > 0
+    assert "block accuracy" in caplog.text
