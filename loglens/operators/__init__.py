@@ -33,6 +33,7 @@ from loglens.operators.enrich import (
     with_suspicious_flag,
     with_time_of_day,
 )
+from loglens.operators.graph import connected_components
 from loglens.operators.labels import attach_labels, dedupe_labels, keep_anomalous
 from loglens.operators.parse import (
     parse_hdfs,
