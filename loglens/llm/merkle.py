@@ -219,3 +219,17 @@ def check_against_manifest(rows: DataFrame, most: int = LEVELS) -> DataFrame:
         F.when(F.col("tree") != "", F.substring("tree", 2, 1 << 30)).alias("group"), "id", "leaf", "subroot", "root",
         "proof_sha256", "folded_root", (F.col("alike") & (F.col("folded_root") == F.col("root"))).alias("verified"),
         F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).drop("copy")
+
+
+def check_documents(docs: DataFrame, offered: Column) -> DataFrame:
+    """Build the manifest of ``docs`` and check texts that claim to be theirs.
+
+    A leaf covers ``doc_id``, ``source``, ``lang``, ``n_chars`` and ``text``, and
+    every source is a group.  ``offered`` is the text to check for each row.
+    Returns the columns of ``check_against_manifest``, the id as ``doc_id`` and
+    the group as ``source``.
+    """
+    leaf = lambda text: leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    rows = docs.select(F.col("source").cast("string").alias("group"), F.col("doc_id").cast("long").alias("id"),
+                       leaf(F.col("text")).alias("leaf"), F.when(~offered.eqNullSafe(F.col("text")), leaf(offered)).alias("offered"))
+    return check_against_manifest(rows).withColumnsRenamed({"id": "doc_id", "group": "source"})

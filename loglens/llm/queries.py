@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import (decontamination, language_id, lm_scoring, merkle, packing, secret_scan, similarity_join,
-                         token_files, toxicity, vector_search, warc)
+from loglens.llm import (decontamination, language_id, lm_scoring, packing, range_join, secret_scan,
+                         similarity_join, token_files, toxicity, vector_search, warc)
 from loglens.llm.tokens import default_tokenizer
 from loglens.sources.sinks import shared_folder
 
@@ -104,16 +104,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.document_digests(token_files.read_token_shards(spark, folder))
 
 
-def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Merkle manifest of all documents, and which of them it finds changed.
-
-    To show what it finds, the line breaks of about every second text are lost
-    before the check.
-    """
-    docs = table(spark, data_dir, "documents")
-    text = F.col("text")
-    leaf = lambda content: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), content)
-    changed = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & text.contains("\n")
-    rows = docs.select(F.col("source").alias("group"), F.col("doc_id").alias("id"), leaf(text).alias("leaf"),
-                       F.when(changed, leaf(F.replace(text, F.lit("\n"), F.lit("")))).alias("offered"))
-    return merkle.check_against_manifest(rows).withColumnRenamed("id", "doc_id").withColumnRenamed("group", "source")
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all vectors with a cosine of at least 0.95; one vector of each component is kept."""
+    found = range_join.link_near_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
