@@ -33,9 +33,9 @@ def _labels(spark, args):
 
 
 def _query(name: str):
-    from loglens.queries import detection, hdfs, streams, syslog
+    from loglens.queries import attacks, detection, hdfs, patterns, streams, syslog
 
-    for module in (syslog, hdfs, detection, streams):
+    for module in (syslog, hdfs, detection, streams, patterns, attacks):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn

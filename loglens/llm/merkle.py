@@ -22,8 +22,8 @@ from loglens.operators import with_position
 from loglens.session import save_for_reuse
 
 FAN = 3
-#: Levels that a task reduces, so it holds 3^9 slots.
-LEVELS = 9
+#: Levels that a task reduces, so it holds 3^7 slots.
+LEVELS = 7
 
 #: Ids of one bitmap, as in Spark's bitmap functions, and bytes counted as one entry of its directory.
 CHUNK = 1 << 15

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import schemas
-from loglens.functions import rules
+from loglens.functions import block_id, is_exact_label, rules
+from loglens.functions.text import strip_outer_whitespace
 from loglens.operators import (
     attach_labels,
     block_activity,
@@ -26,6 +27,7 @@ from loglens.operators import (
     with_hdfs_entities,
     with_lineage,
 )
+from loglens.operators.parse import HDFS_FORMAT
 from loglens.session import checkpointed, remove_saved, save_for_reuse
 from loglens.sources import load_batches, replace_table
 
@@ -72,6 +74,8 @@ def ingest_hdfs(spark: SparkSession, lines: DataFrame, labels: DataFrame, table:
         F.count_if(F.col("is_anomaly")).alias("anomalous_rows"))
     deduped = dedupe_labels(labels)
     label_report = label_stats(labels, deduped)
+    log.info("block labels: %(label_rows)d rows read, %(labelled_blocks)d blocks, %(anomaly_blocks)d of them Anomaly",
+             label_report.first().asDict())
     if parse_hdfs(lines, keep=()).isEmpty():
         log.warning("no HDFS line matched the format; %s left as it was", table)
         n = lines.count()
@@ -89,15 +93,23 @@ def ingest_hdfs(spark: SparkSession, lines: DataFrame, labels: DataFrame, table:
 
 
 def hdfs_ingest_stats(lines: DataFrame, labels: DataFrame) -> DataFrame:
-    """Lines read, rows loaded, rejected and anomalous rows as one query."""
-    events = hdfs_events(lines, labels)
-    read = lines.agg(F.count(F.lit(1)).alias("lines_read"))
-    loaded = events.agg(F.count(F.lit(1)).alias("rows_loaded"),
-                        F.count_if(F.col("is_anomaly")).alias("anomalous_rows"))
-    merged = read.unionByName(loaded, allowMissingColumns=True).agg(
-        F.max("lines_read").alias("lines_read"), F.max("rows_loaded").alias("rows_loaded"),
-        F.max("anomalous_rows").alias("anomalous_rows"))
-    return merged.select("lines_read", "rows_loaded",
+    """Lines read, rows loaded, rejected and anomalous rows as one query.
+
+    One scan counts the lines of every block, and labels are looked up for these
+    counts instead of for every event.
+    """
+    text = strip_outer_whitespace("line")
+    fits = HDFS_FORMAT.matches(text)
+    # Lines that do not fit have no message, and so no block.
+    message = F.when(fits, HDFS_FORMAT.columns(text)[-1])
+    counts = lines.groupBy(block_id(message).alias("block_id")).agg(
+        F.count(F.lit(1)).alias("lines_read"), F.count_if(fits).alias("rows_loaded"))
+    anomalous = checkpointed(dedupe_labels(labels), "labels").where(is_exact_label("label")).select("block_id", F.lit(True).alias("_anomalous"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    summed = counts.join(anomalous, "block_id", "left").agg(
+        total("lines_read").alias("lines_read"), total("rows_loaded").alias("rows_loaded"),
+        total(F.when(F.col("_anomalous"), F.col("rows_loaded"))).alias("anomalous_rows"))
+    return summed.select("lines_read", "rows_loaded",
                          (F.col("lines_read") - F.col("rows_loaded")).alias("rejected"), "anomalous_rows")
 
 

@@ -93,6 +93,8 @@ def ingest_syslog(spark: SparkSession, ssh_lines: DataFrame, linux_lines: DataFr
         log.info("%s: %d lines read, %d parsed, %d rejected, %d suspicious", source,
                  s["lines_read"], s["parsed"], s["rejected"], s["suspicious"])
     counts = table_counts(spark, [ssh_table, linux_table])
+    for row in counts.collect():
+        log.info("%s: %d rows stored", row["table_name"], row["row_count"])
     return SyslogLoad(spark.table(ssh_table), spark.table(linux_table), stats, counts)
 
 

@@ -28,6 +28,10 @@ def block_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_block_labels(spark, table_path(data_dir, "block_labels"))
 
 
+def source_tier_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "source_tier_runs"))
+
+
 def log_table_paths(data_dir: str) -> dict[str, str]:
     return {
         rules.SSH_SOURCE: table_path(data_dir, "ssh_log"),

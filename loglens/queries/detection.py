@@ -243,3 +243,25 @@ CRITICAL_SOURCES_WITH_CENTRES_SQL = f"""
 SELECT * FROM ({SCORE_SOURCES_WITH_CENTRES_SQL}) WHERE anomaly_label = 'CRITIQUE'
 ORDER BY source_ip COLLATE "C", log_source COLLATE "C", attack_type COLLATE "C" LIMIT 10
 """
+
+
+def source_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows whose tier changed from one stored detection run to the next."""
+    from loglens.operators.history import tier_changes
+
+    return tier_changes(_inputs.source_tier_runs(spark, data_dir))
+
+
+SOURCE_TIER_CHANGES_SQL = """
+WITH latest AS (
+  SELECT * FROM source_tier_runs
+  QUALIFY row_number() OVER (PARTITION BY run_date, source_ip, log_source, attack_type ORDER BY row_no DESC) = 1),
+dates AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run_date
+          FROM (SELECT DISTINCT run_date FROM source_tier_runs))
+SELECT n.run_date, d.previous_run_date, n.source_ip, n.log_source, n.attack_type, p.anomaly_label AS previous_label,
+       n.anomaly_label, n.total_events, n.suspicious_events, n.suspicion_rate, n.risk_level
+FROM latest n JOIN dates d USING (run_date)
+JOIN latest p ON p.run_date = d.previous_run_date AND p.source_ip = n.source_ip AND p.log_source = n.log_source
+              AND p.attack_type = n.attack_type
+WHERE p.anomaly_label IS DISTINCT FROM n.anomaly_label
+"""

@@ -69,7 +69,7 @@ def duck(data_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("ssh_log", "linux_log", "hdfs_log", "block_labels"):
+    for name in ("ssh_log", "linux_log", "hdfs_log", "block_labels", "source_tier_runs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
