@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ SKETCH_CELLS = 14
 
 #: A network is listed if it sends at least one in so many suspicious events.
 SHARE = 100
+#: The largest networks have so many bits in common.
+WIDEST = 8
 
 
 def daily_addresses(events: DataFrame) -> DataFrame:
@@ -39,28 +43,34 @@ def rolling_host_addresses(daily: DataFrame, periods: tuple[int, ...] = PERIODS)
     return hosts.join(counted, ["hostname", "day"], "left").select("hostname", "day", *map(estimate, periods))
 
 
-def _levels(least: int, bits: range, rows: pa.Table) -> pa.Table:
-    """Networks of a group of neighbours, merged bit by bit.
+_NETWORKS = "listed long, prefix long, events long, addresses long, all_events long"
+
+
+def _merged(rows: pa.Table, bits: int, least: int) -> pa.Table:
+    """Up to 256 neighbouring networks of ``bits`` bits, merged bit by bit into one that is an octet larger.
 
     A network with ``least`` events that no smaller listed one accounts for is
-    listed, and what it sends no longer counts in larger ones.
+    listed, and what it sends no longer counts in larger ones.  The last row,
+    listed with 0 bits, is what remains.
     """
     nodes = {r["prefix"]: (r["events"], r["addresses"], r["all_events"]) for r in rows.to_pylist()}
-    listed, below = [], bits.start
-    for n in bits:
-        merged: dict = {}
-        for prefix, values in nodes.items():
-            at = prefix >> (below - n)
-            merged[at] = tuple(map(sum, zip(merged.get(at, (0, 0, 0)), values)))
-        below = n
-        for prefix, (events, addresses, total) in merged.items():
-            if events >= least:
+    listed = []
+    for n in range(bits, bits - 8, -1):
+        for prefix, (events, addresses, total) in nodes.items():
+            if events >= least and n >= WIDEST:
                 listed.append((n, prefix, events, addresses, total))
-                merged[prefix] = (0, 0, total)
-        nodes = merged
-    out = listed + [(0, prefix, *values) for prefix, values in nodes.items()]
-    return pa.table({name: pa.array([r[i] for r in out], pa.int64()) for i, name in enumerate(
-        ("listed", "prefix", "events", "addresses", "all_events"))})
+                nodes[prefix] = (0, 0, total)
+        larger: dict = {}
+        for prefix, values in nodes.items():
+            larger[prefix >> 1] = tuple(map(sum, zip(larger.get(prefix >> 1, (0, 0, 0)), values)))
+        nodes = larger
+    (prefix, values), = nodes.items()
+    names = ("listed", "prefix", "events", "addresses", "all_events")
+    return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, zip(*listed, (0, prefix, *values)))})
+
+
+def _merge(bits: int, least: int):
+    return lambda rows: _merged(rows, bits, least)
 
 
 def attacking_networks(events: DataFrame) -> DataFrame:
@@ -77,18 +87,11 @@ def attacking_networks(events: DataFrame) -> DataFrame:
         "prefix", "events", F.lit(1).cast("long").alias("addresses"), F.col("events").alias("all_events")), "addresses")
     total = nodes.agg(F.sum("events")).first()[0] or 0
     least, found = max(1, -(-total // SHARE)), []
-    for bits in (range(32, 24, -1), range(24, 16, -1), range(16, 8, -1), range(8, 7, -1)):
-        def merge(rows, bits=bits):
-            return _levels(least, bits, rows)
-
-        # Nodes come in with as many bits as the range starts with.
-        level = checkpointed(nodes.groupBy(F.shiftright("prefix", 8)).applyInArrow(
-            merge, "listed long, prefix long, events long, addresses long, all_events long"), "networks")
+    for bits in (32, 24, 16, 8):
+        level = checkpointed(nodes.groupBy(F.shiftright("prefix", 8)).applyInArrow(_merge(bits, least), _NETWORKS), "networks")
         found.append(level.where("listed > 0"))
-        # What is left has one bit too many to be a whole octet less.
-        nodes = level.where("listed = 0").drop("listed").groupBy(F.shiftright("prefix", 1 if bits.stop > 7 else 0).alias("prefix")).agg(
-            *[F.sum(c).alias(c) for c in ("events", "addresses", "all_events")])
-    networks = found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
+        nodes = level.where("listed = 0").drop("listed")
+    networks = reduce(DataFrame.unionByName, found)
     lowest = F.expr("shiftleft(prefix, cast(32 - listed as int))")
     text = F.concat_ws(".", *[F.shiftright(lowest, 24 - 8 * i).bitwiseAND(F.lit(255).cast("long")) for i in range(4)])
     return networks.select(F.concat_ws("/", text, "listed").alias("network"), F.col("events").alias("suspicious_events"), "addresses",

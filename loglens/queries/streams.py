@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens import schemas
 from loglens.functions import rules
 from loglens.queries import _inputs
+from loglens.queries.syslog import EVENT_YEAR
 from loglens.sources import shared_folder
 from loglens.streaming import (
     log_line_stream,
     read_appended,
+    start_attack_sessions,
     start_block_activity,
     start_candidate_mart,
     start_hdfs_ingest,
@@ -93,3 +95,12 @@ def stream_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_rejected_lines(streams, f"{root}/rejected_lines", f"{root}/_checkpoints/rejected")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/rejected_lines").select("log_source", "file", "line_no", "line")
+
+
+def stream_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuously maintained attack sessions, once all lines have arrived."""
+    root = shared_folder(spark, "stream-sessions")
+    query = start_attack_sessions(_lines(spark, data_dir, "ssh_log"), _lines(spark, data_dir, "linux_log"),
+                                  f"{root}/attack_sessions", f"{root}/_checkpoints/sessions", EVENT_YEAR)
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/attack_sessions")

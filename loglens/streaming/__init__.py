@@ -7,7 +7,7 @@ from loglens.streaming.ingest import (
     start_rejected_lines,
     start_syslog_ingest,
 )
-from loglens.streaming.marts import start_block_activity, start_candidate_mart
+from loglens.streaming.marts import start_attack_sessions, start_block_activity, start_candidate_mart
 from loglens.streaming.sources import log_line_stream
 
 __all__ = [

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loglens.functions import syslog_event_time
 from loglens.operators import combine_sources, parse_hdfs, with_hdfs_entities
 from loglens.operators.aggregate import (
     candidate_counts,
@@ -21,6 +22,7 @@ from loglens.operators.aggregate import (
     label_block_counts,
     unlabelled_block_counts,
 )
+from loglens.operators.sessions import activity_slots, attack_sessions
 from loglens.plans import syslog as syslog_jobs
 from loglens.streaming.ingest import fixed_label_lookup
 
@@ -62,3 +64,15 @@ def start_block_activity(hdfs_lines: DataFrame, labels: DataFrame, folder: str,
 
     return _start(unlabelled_block_counts(parsed), finish, folder, checkpoint_dir, "block_activity",
                   available_now, processing_time)
+
+
+def start_attack_sessions(ssh_lines: DataFrame, linux_lines: DataFrame, folder: str, checkpoint_dir: str, year: int,
+                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keep the attack sessions under ``folder`` current as SSH and Linux lines arrive.
+
+    The state holds activity by time slot, from which sessions are put together
+    after each batch.  A late line may so join two sessions into one.
+    """
+    events = combine_sources(syslog_jobs.ssh_events(ssh_lines), syslog_jobs.linux_events(linux_lines))
+    slots = activity_slots(events.withColumn("event_time", syslog_event_time("timestamp_raw", year)))
+    return _start(slots, attack_sessions, folder, checkpoint_dir, "attack_sessions", available_now, processing_time)

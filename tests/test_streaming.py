@@ -138,3 +138,27 @@ def test_rejected_line_stream(spark, scratch, sf001):
     want = reject_lines(_inputs.ssh_lines(spark, sf001), FORMATS["SSH"], "SSH").unionByName(
         reject_lines(_inputs.hdfs_lines(spark, sf001), FORMATS["HDFS"], "HDFS")).toPandas()
     assert canonical(got) == canonical(want)
+
+
+def test_session_stream_equals_the_batch_result_after_a_restart(spark, scratch, sf001):
+    from loglens.queries import attacks
+    from loglens.streaming import start_attack_sessions
+
+    root = fresh(scratch, "stream-sessions")
+    for table in ("ssh_log", "linux_log"):
+        split_table(_inputs.table_path(sf001, table), root / "all" / table, 4, table)
+        (root / table).mkdir()
+
+    def run():
+        start_attack_sessions(log_line_stream(spark, str(root / "ssh_log"), max_files_per_trigger=1),
+                              log_line_stream(spark, str(root / "linux_log"), max_files_per_trigger=1),
+                              str(root / "sessions"), str(root / "ck"), 2024).awaitTermination()
+
+    # Half of the files arrive before the stream stops, the others after it.
+    for half in (slice(0, None, 2), slice(1, None, 2)):
+        for table in ("ssh_log", "linux_log"):
+            for file in sorted((root / "all" / table).iterdir())[half]:
+                (root / table / file.name).write_bytes(file.read_bytes())
+        run()
+    got = spark.read.parquet(str(root / "sessions")).toPandas()
+    assert canonical(got) == canonical(attacks.attack_sessions(spark, sf001).toPandas()[list(got.columns)])
