@@ -45,3 +45,12 @@ def test_search_equals_brute_force(spark):
         best = sorted((-int(s), ids[n]) for n, s in enumerate(whole @ whole[q]) if n != q)[:9]
         expected += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best)]
     assert sorted((a, b, last if c is None else c, d) for a, b, c, d in found.collect()) == sorted(expected)
+    assert found.count() == len(expected)
+    assert found.where("rank = 1").count() == 30 and found.select("score").where("score > 0").count() == sum(r[3] > 0 for r in expected)
+
+
+def test_search_of_nothing(spark):
+    none = spark.createDataFrame([], "vec_id long, vector array<long>")
+    assert vector_search.top_by_product(none, F.col("vec_id") == 0).count() == 0
+    lone = spark.createDataFrame([(0, [1, 2])], "vec_id long, vector array<long>")
+    assert vector_search.top_by_product(lone, F.col("vec_id") == 0).count() == 0
