@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglens.session import save_for_reuse
 
 TREE_ROWS = 8192
-PAGE_ENTRIES = 1024
+PAGE_ENTRIES = 2048
 FANOUT = 16
 MOST_CENTRES = 1024
 #: Queries answered by one task for one tree.
@@ -74,7 +74,7 @@ class MetricTree:
                least_score: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
         """Members with the k largest inner products, ties to the smaller id, and these products.
 
-        Some of those below ``least_score`` may be missing.
+        Those below ``least_score`` are left out.
         """
         if self.root is None:
             return np.empty(0, np.int64), np.empty(0)
@@ -93,14 +93,16 @@ class MetricTree:
             # Picking out many vectors costs more than multiplying them all.
             found = vectors[near] @ query if 8 * len(near) < len(members) else (vectors @ query)[near]
             if radii is None:
-                keep = members[near] != leave_out
-                best, scores = np.append(best, members[near][keep]), np.append(scores, found[keep])
+                keep = np.flatnonzero(found >= least_score)
+                keep = keep[members[near[keep]] != leave_out]
+                best, scores = np.append(best, members[near[keep]]), np.append(scores, found[keep])
                 if len(best) > k:
                     high = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
                     order = high[np.lexsort((ids[best[high]], -scores[high]))[:k]]
                     best, scores = best[order], scores[order]
                 if len(best) >= k:
-                    limit = min(limit, float(distance(scores.min())))
+                    least_score = max(least_score, scores.min())
+                    limit = min(limit, float(distance(least_score)))
             else:
                 for i, d in zip(near.tolist(), distance(found).tolist()):
                     heapq.heappush(queue, (max(least, d - radii[i]), below[i], d))
@@ -187,9 +189,9 @@ def top_by_product(vectors: DataFrame, is_query: Column, k: int = 20, id_col: st
         least = queries.column("least").fill_null(-last).to_pylist()
         for row, query, floor in zip(rows, _matrix(queries.column("asked"), width), least):
             best, score = tree.search(query, k, ids, own.get(row, -1), floor)
-            found.append(best[score >= floor])
-            scores.append(score[score >= floor])
-            sizes.append(len(found[-1]))
+            found.append(best)
+            scores.append(score)
+            sizes.append(len(best))
         of = pa.array(np.repeat(np.arange(len(rows)), sizes))
         return pa.table({"query": queries.column("query").take(of), "query_id": queries.column("query_id").take(of),
                          "id": members.column("id").take(pa.array(np.concatenate(found))),
