@@ -54,14 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def save_for_reuse(df, purpose: str = "saved"):
+def save_for_reuse(df, purpose: str = "saved", compression: str = "snappy"):
     """Like ``checkpointed``, and also returns the folder written, so the
     job that made it can remove it when done (``remove_saved``)."""
     from loglens.sources.sinks import shared_folder
 
     spark = df.sparkSession
     folder = shared_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder), folder
 
 
