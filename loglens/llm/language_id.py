@@ -9,16 +9,15 @@ decision is marked as rejected.
 
 from __future__ import annotations
 
-import re
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of known text behind each language's dictionary.
 DICTIONARY_BYTES = 96 << 10
-#: Texts over this many bytes are left out of the dictionaries.
+#: Of longer texts, a window of so many characters is used in the dictionaries.
 LONGEST_SAMPLE = 50_000
 #: Short pieces keep a long text from becoming its own dictionary.
 PIECE_BYTES = 1536
@@ -28,17 +27,21 @@ LEAST_MARGIN = 0.002
 LEVEL = 6
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
 def letters(text: str | None) -> bytes:
     """Lower-cased words without ASCII digits and punctuation; empty if the text has no letter."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return b""
     return b" ".join(text.lower().encode().translate(_ASCII_LETTERS).split())
 
 
+def text_window(text: Column, size: int) -> Column:
+    """``size`` characters of a text from a place that its hash gives; a shorter text as a whole."""
+    return F.substring(text, F.lit(1) + F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - size + 1)).cast("int"), F.lit(size))
+
+
 def language_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                      dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Up to ``dictionary_bytes`` of known text for each language.
@@ -48,8 +51,8 @@ def language_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     the corpus.  Rows with a null text or language are not used.
     """
     size = F.octet_length("text")
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null").where(size <= LONGEST_SAMPLE)
+    known = docs.select(text_window(F.col(text_col), LONGEST_SAMPLE).alias("text"), F.col(lang_col).alias("lang")).where(
+        "text is not null and lang is not null")
     sizes = {r[0]: r[1] for r in known.groupBy("lang").agg(F.sum(size)).collect() if r[1]}
     if not sizes:
         return {}

@@ -24,7 +24,7 @@ ENDPOINT = r"""https?://[^\x20\x09-\x0D"'<>|]+"""
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "key", "endpoint")
 BASE_KINDS = KINDS[:3]
-#: Parts whose starts are at most this many characters apart always share a scope.
+#: Parts belong together if their starts are at most this many characters apart.
 SCOPE = 200
 REDACTED = "[redacted]"
 
@@ -54,15 +54,9 @@ def _spans(text: Column, kind: str, pattern: str, least: int, group: int = 0) ->
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def _scopes(spans: Column) -> Column:
-    """The overlapping scopes that hold the starts of ``spans``."""
-    at = F.transform(spans, lambda x: F.floor(x["start"] / SCOPE).cast("int"))
-    return F.array_distinct(F.flatten(F.transform(at, lambda x: F.array(x - 1, x))))
-
-
-def _within(spans: Column, scopes: Column) -> Column:
-    at = lambda x: F.floor(x["start"] / SCOPE).cast("int")
-    return F.filter(spans, lambda x: F.array_contains(scopes, at(x)) | F.array_contains(scopes, at(x) - 1))
+def _beside(spans: Column, others: Column) -> Column:
+    """The ``spans`` whose scope holds one of ``others``."""
+    return F.filter(spans, lambda x: F.exists(others, lambda y: F.abs(x["start"] - y["start"]) <= SCOPE))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets") -> DataFrame:
@@ -82,11 +76,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     step = step.withColumn(out_col, F.struct(
         found["assign"].alias("assign"), found["access"].alias("access"), found["hex"].alias("hex"),
         beside(_spans(text, "key", KEY, 40)).alias("key"), beside(_spans(text, "endpoint", ENDPOINT, 10)).alias("endpoint")))
-    access = _scopes(found["access"])
-    secret = _scopes(F.concat(found["assign"], found["key"]))
+    secrets = F.concat(found["assign"], found["key"])
     return step.withColumn(out_col, F.array_sort(F.concat(
-        found["assign"], found["access"], found["hex"], _within(found["key"], access),
-        _within(found["endpoint"], F.array_intersect(access, secret)))))
+        found["assign"], found["access"], found["hex"], _beside(found["key"], found["access"]),
+        _beside(_beside(found["endpoint"], found["access"]), secrets))))
 
 
 def listed(spans: Column) -> Column:

@@ -134,10 +134,12 @@ def _how_common(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
     """How often n-grams occur in all texts, as a byte for each of ``buckets`` ranges of hashes.
 
     The counts only decide the order in which n-grams are indexed, so n-grams
-    that share a bucket cost time but no link.  Tasks count on their own, and
+    that share a bucket cost time but no link.  Tasks count on their own and pass
+    on what they saw more than once, which is far less than their texts, and
     slices of the counts are added up in parallel.
     """
     width = buckets // SLICES
+    schema = pa.schema([("slice", pa.int32()), ("at", pa.binary()), ("counts", pa.binary())])
 
     def count(batches):
         found = np.zeros(buckets, np.uint8)
@@ -146,23 +148,25 @@ def _how_common(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
                 at = (shingles(text.as_py(), size) % np.uint64(buckets)).astype(np.int64)
                 found[at] += found[at] < 255
         for number, part in enumerate(found.reshape(SLICES, width)):
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": [number], "counts": [part.tobytes()]})
+            at = np.flatnonzero(part > 1)
+            if len(at):
+                yield pa.RecordBatch.from_pydict(
+                    {"slice": [number], "at": [at.astype(np.uint32).tobytes()], "counts": [part[at].tobytes()]}, schema=schema)
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_py(), np.uint8).astype(np.int64)
+            for number, at, counts in zip(batch.column("slice").to_pylist(), batch.column("at"), batch.column("counts")):
+                total = sums.setdefault(number, np.zeros(width, np.int64))
+                total[np.frombuffer(at.as_py(), np.uint32)] += np.frombuffer(counts.as_py(), np.uint8)
         for number, part in sums.items():
             level = np.minimum(255, 6 * np.log2(part + 1)).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"slice": [number], "counts": [level.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"slice": [number], "at": [b""], "counts": [level.tobytes()]}, schema=schema)
 
-    schema = "slice int, counts binary"
-    as_int = lambda batches: (b.cast(pa.schema([("slice", pa.int32()), ("counts", pa.binary())])) for b in batches)
-    counted = texts.select("text").mapInArrow(lambda b: as_int(count(b)), schema)
+    kind = "slice int, at binary, counts binary"
+    counted = texts.select("text").mapInArrow(count, kind)
     levels = np.zeros((SLICES, width), np.uint8)
-    for number, part in counted.repartition("slice").mapInArrow(lambda b: as_int(add(b)), schema).collect():
+    for number, _, part in counted.repartition("slice").mapInArrow(add, kind).collect():
         levels[number] = np.frombuffer(part, np.uint8)
     return levels.ravel()
 
@@ -264,9 +268,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         classes = links.toDF("key", "component")
     else:
         classes = connected_components(links).withColumnRenamed("node", "key")
-    placed = index.select("doc_id", "key", "n_shingles").join(classes, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "key").alias("class"))
+    placed, _ = save_for_reuse(index.select("doc_id", "key", "n_shingles").join(classes, "key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "key").alias("class")), "placed")
     named = placed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
-    return placed.join(named.where("n > 1"), "class", "left").select(
+    # Stored before it is joined, so that a class with very many documents is split.
+    named, _ = save_for_reuse(named.where("n > 1"), "class-names")
+    return placed.join(named, "class", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
         .otherwise(F.col("doc_id")).alias("component_id"))

@@ -10,6 +10,7 @@ reads all records that start inside the range, beyond its end if needed.
 from __future__ import annotations
 
 import base64
+import hashlib
 import uuid
 import zlib
 from urllib.parse import quote
@@ -47,7 +48,7 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                          payload.alias("payload"), F.sha1(payload).alias("digest"),
                          F.monotonically_increasing_id().alias("row"))
     # Stored once, so that both sides of the join see the same row numbers.
-    sized, _ = save_for_reuse(sized, "pages")
+    sized, _ = save_for_reuse(sized, "pages", compression="zstd")
     sized = sized.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
     shared = sized.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
         F.max(F.struct("page_id", "row")).alias("best"), F.count("*").alias("n")).where("n > 1")
@@ -154,30 +155,37 @@ class RangeReader:
                     parts.append(decoder.decompress(data))
                     position += len(data) - len(decoder.unused_data)
             except zlib.error:
+                # What was read on the way lies behind; start over right after the damaged record's first byte.
                 decoder, position = None, at + 1
+                self._file.seek(position)
+                self._data, self._at = b"", position
             if decoder is not None and decoder.eof:
                 yield b"".join(parts)
             at = self._next(position)
 
 
-def parse_record(data: bytes) -> dict:
-    """The fields of a response or revisit record."""
+def parse_record(data: bytes) -> dict | None:
+    """The fields of a response or revisit record; None if a payload does not have its digest."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode().split("\r\n")[1:])}
     block = rest[:int(fields["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     length = next(int(x.partition(b":")[2]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
+    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
+    if fields["warc-type"] != "revisit" and hashlib.sha1(payload).hexdigest() != digest:
+        return None
     page = lambda name: int(x[len(_PAGE):]) if (x := fields.get(name, "").strip("<>")).startswith(_PAGE) else None
     return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
             "refers_to": page("warc-refers-to"), "payload_bytes": length,
-            "payload_digest": base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex(),
+            "payload_digest": digest,
             "payload": None if fields["warc-type"] == "revisit" else payload}
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """All response and revisit records of the archives listed as ``path`` and ``size``.
 
-    A truncated record at the end of an archive is left out.
+    Records that are truncated or damaged, or whose payload does not have its
+    digest, are left out.
     """
     splits = archives.where("size > 0").select("path", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
@@ -192,8 +200,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                 with system.open_input_file(local) as file:
                     rows, size = [], 0
                     for data in RangeReader(file, split["start"], split["start"] + split_bytes):
-                        rows.append(parse_record(data))
-                        size += len(data)
+                        if record := parse_record(data):
+                            rows.append(record)
+                            size += len(data)
                         if size > 4 << 20:
                             yield pa.RecordBatch.from_pylist(rows, schema=kinds)
                             rows, size = [], 0

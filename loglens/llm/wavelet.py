@@ -89,12 +89,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane upwards."""
-        out = np.zeros(self.size, dtype=np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.size, dtype=kind)
         for shift, plane in enumerate(reversed(self.planes)):
             bits = np.unpackbits(plane, count=self.size).astype(bool)
             zeros = self.size - int(np.count_nonzero(bits))
             above = np.empty_like(out)
             above[~bits] = out[:zeros]
-            above[bits] = out[zeros:] | np.uint32(1 << shift)
+            above[bits] = out[zeros:] | kind(1 << shift)
             out = above
         return out

@@ -54,3 +54,21 @@ def test_search_of_nothing(spark):
     assert vector_search.top_by_product(none, F.col("vec_id") == 0).count() == 0
     lone = spark.createDataFrame([(0, [1, 2])], "vec_id long, vector array<long>")
     assert vector_search.top_by_product(lone, F.col("vec_id") == 0).count() == 0
+
+
+def test_damaged_records_are_left_out():
+    import io
+    import random
+
+    draw = random.Random(0)
+    records = []
+    for i in range(30):
+        payload = bytes(draw.choices(range(256), k=200_000 if i == 10 else 500))  # spans several blocks of the reader
+        records.append(warc.record_bytes(i, None, payload, hashlib.sha1(payload).hexdigest(), False, None))
+    broken = bytearray(records[10])
+    broken[150_000:150_400] = bytes(400)  # corrupted on purpose
+    data = b"".join([*records[:10], bytes(broken), *records[11:]])
+    found = [warc.parse_record(x)["page_id"] for x in warc.RangeReader(io.BytesIO(data), 0, len(data))]
+    assert found == [i for i in range(30) if i != 10]
+    wrong = warc.record_bytes(1, None, b"text", hashlib.sha1(b"other").hexdigest(), False, None)
+    assert [warc.parse_record(x) for x in warc.RangeReader(io.BytesIO(wrong), 0, len(wrong))] == [None]
