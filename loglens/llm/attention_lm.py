@@ -16,20 +16,24 @@ import numpy as np
 BLOCK = 16
 KEY = 16
 MIXTURE = 48
-#: Ids with an entry of their own; all others share one.
-VOCABULARY = 2048
 _OTHER, _START, _END, _EMPTY, _FIRST = range(5)
 
 
 class AttentionModel:
-    def __init__(self, ids: np.ndarray, id_count: int, vocabulary: int = VOCABULARY, seed: int = 0):
-        """``ids``: a sample of the training ids; ``id_count``: how many ids the tokenizer has."""
-        draw = np.random.default_rng(seed)
-        common = np.argsort(-np.bincount(ids, minlength=id_count), kind="stable")[:vocabulary - _FIRST]
+    def __init__(self, ids: np.ndarray, opens_word: np.ndarray, seed: int = 0):
+        """``ids``: a sample of the training ids; ``opens_word``: which of the tokenizer's ids begin a word.
+
+        Ids that occur in the sample have an entry of their own; all others share one.
+        """
+        draw, id_count = np.random.default_rng(seed), len(opens_word)
+        common = np.unique(ids)
         self.entry = np.zeros(id_count, np.int32)
         self.entry[common] = np.arange(_FIRST, _FIRST + len(common))
         self.log_share = -np.log(max(1, id_count - len(common)))  # of one id among all others
         size = _FIRST + len(common)
+        #: How much of each entry ends the word before.
+        self.ends_word = np.bincount(self.entry, opens_word, size) / np.maximum(1, np.bincount(self.entry, minlength=size))
+        self.ends_word[_END] = 1
         table = lambda width, scale: draw.normal(0, scale, (size, width)).astype(np.float32)
         counts = np.bincount(self.entry[ids], minlength=size) + 0.5
         self.weights = {
@@ -78,8 +82,8 @@ class AttentionModel:
         e = np.exp(e - e.max(1, keepdims=True))
         return np.ascontiguousarray((e / e.sum(1, keepdims=True)).T)
 
-    def _chosen(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Probability of each wanted entry; as ``_forward``, with fewer passes over memory."""
+    def _chosen(self, context: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each wanted entry, and of any that ends a word; as ``_forward``, with fewer passes over memory."""
         own = context[:, BLOCK:]
         scores = self.weights["query"][own] @ self._keys[context].transpose(0, 2, 1)
         scores += self.weights["distance"][self._distance] + self._ahead
@@ -88,23 +92,26 @@ class AttentionModel:
         mixture = scores @ self._values[context]
         mixture = mixture[..., :-1] / (mixture[..., -1:] + np.float32(1e-30)) + self.weights["own"][own]
         np.exp(np.clip(mixture, -60, 60, out=mixture), out=mixture)
-        return np.einsum("wbz,wbz->wb", mixture, self._emission[target]) / (mixture @ np.ones(MIXTURE, np.float32))
+        total, ending = np.moveaxis(mixture @ self._sums, 2, 0)
+        return np.einsum("wbz,wbz->wb", mixture, self._emission[target]) / total, ending / total
 
     def log_probabilities(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """Natural logarithms for each text's ids and its end."""
+        """Natural logarithms for each text's ids and its end; in a second row, for a word to end before each."""
         if self._emission is None:
             self._emission = self._emissions()
+            ending = (self.ends_word @ self._emission).astype(np.float32)
+            self._sums = np.stack([np.ones(MIXTURE, np.float32), ending], 1)
             # A last column of ones makes the product with the values also add up the weights.
             self._values = np.pad(self.weights["value"], ((0, 0), (0, 1)), constant_values=1)
             self._keys = self.weights["key"] * np.float32(KEY ** -0.5)
         context, wanted, counts = self.windows(texts)
-        out = np.empty(wanted.shape)
+        out = np.empty((2, *wanted.shape))
         for at in range(0, len(context), 512):
             target = wanted[at:at + 512]
-            logs = np.log(self._chosen(context[at:at + 512], target) + 1e-30)
-            out[at:at + 512] = logs + np.where(target == _OTHER, self.log_share, 0)
+            out[:, at:at + 512] = np.log(np.stack(self._chosen(context[at:at + 512], target)) + 1e-30)
+            out[0, at:at + 512] += np.where(target == _OTHER, self.log_share, 0)
         starts = (np.cumsum(counts) - counts) * BLOCK
-        return [out.ravel()[at:at + len(ids) + 1] for at, ids in zip(starts, texts)]
+        return [out.reshape(2, -1)[:, at:at + len(ids) + 1] for at, ids in zip(starts, texts)]
 
     def train(self, texts: list[np.ndarray], steps: int, batch: int = 128, rate: float = 0.06, seed: int = 0,
               passes: int = 3) -> None:
