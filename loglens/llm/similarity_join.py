@@ -135,8 +135,8 @@ def _how_common(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
 
     The counts only decide the order in which n-grams are indexed, so n-grams
     that share a bucket cost time but no link.  Tasks count on their own and pass
-    on what they saw more than once, which is far less than their texts, and
-    slices of the counts are added up in parallel.
+    on the buckets they met, no more than their texts have words, and slices of
+    the counts are added up in parallel.
     """
     width = buckets // SLICES
     schema = pa.schema([("slice", pa.int32()), ("at", pa.binary()), ("counts", pa.binary())])
@@ -148,7 +148,7 @@ def _how_common(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
                 at = (shingles(text.as_py(), size) % np.uint64(buckets)).astype(np.int64)
                 found[at] += found[at] < 255
         for number, part in enumerate(found.reshape(SLICES, width)):
-            at = np.flatnonzero(part > 1)
+            at = np.flatnonzero(part)
             if len(at):
                 yield pa.RecordBatch.from_pydict(
                     {"slice": [number], "at": [at.astype(np.uint32).tobytes()], "counts": [part[at].tobytes()]}, schema=schema)
