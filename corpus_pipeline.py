@@ -19,12 +19,14 @@ from loglens.session import save_for_reuse
 
 #: So many ids (8 bytes each) are sent to every task instead of moving texts.
 BROADCAST_IDS = 4_000_000
+#: What a stage finds is kept under this name, which no column of the documents should have.
+FOUND = "_found_by_stage"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those between two languages; the language found replaces the stated one."""
-    found = language_id.identify_language(docs, language_id.language_samples(docs))
-    return found.where("language.accepted").withColumn("lang", F.col("language.lang")).select(docs.columns)
+    found = language_id.identify_language(docs, language_id.language_samples(docs), out_col=FOUND)
+    return found.where(F.col(FOUND)["accepted"]).withColumn("lang", F.col(FOUND)["lang"]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,14 +48,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that consist to at least a twentieth of benchmark passages."""
-    found = decontamination.find_passages(docs, table(spark, data_dir, "benchmark"))
-    return found.where(~decontamination.is_contaminated()).select(docs.columns)
+    found = decontamination.find_passages(docs, table(spark, data_dir, "benchmark"), out_col=FOUND)
+    return found.where(~decontamination.is_contaminated(FOUND)).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; no document is dropped."""
-    found = secret_scan.find_secrets(docs)
-    text = secret_scan.redact(F.col("text"), F.col("secrets"))
+    found = secret_scan.find_secrets(docs, out_col=FOUND)
+    text = secret_scan.redact(F.col("text"), F.col(FOUND))
     return found.withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
