@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens import schemas
 from loglens.functions import rules, syslog_event_time
-from loglens.operators import exposure, hours, sessions
+from loglens.operators import campaigns, combine_sources, exposure, hours, logins, sessions
+from loglens.plans import risk_history
 from loglens.queries import patterns
-from loglens.queries.syslog import EVENT_YEAR, _events_with_position
+from loglens.queries.syslog import EVENT_YEAR, _events_with_position, staged
 from loglens.session import checkpointed
+from loglens.sources import shared_folder
+from loglens.sources.keyed import KeyedTable
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +43,22 @@ def rolling_host_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def attacking_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest networks that each send at least 1 % of the suspicious syslog events."""
     return exposure.attacking_networks(_events_with_position(spark, data_dir))
+
+
+def login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source_ip`` and ``user_name`` of refused SSH logins."""
+    attempts = logins.login_attempts(patterns._timed(spark, data_dir, rules.SSH_SOURCE), ("event_time",))
+    return attempts.where("event_time is not null and not accepted").select("source_ip", "user_name")
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source addresses grouped by the user names they try, to find attacks spread over many machines."""
+    return campaigns.attack_campaigns(login_failures(spark, data_dir))
+
+
+def risk_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each row of the risk mart reached which risk level, from a mart brought up to date day by day."""
+    events = combine_sources(*staged(spark, data_dir)).withColumn("event_time", syslog_event_time("timestamp_raw", EVENT_YEAR))
+    mart = KeyedTable(spark, shared_folder(spark, "risk-history"), schemas.CANDIDATE_KEY)
+    risk_history.update_risk_history(risk_history.daily_candidates(events), mart)
+    return risk_history.risk_periods(mart.read())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import block_id, hdfs_event_time, is_exact_label, rules, syslog_event_time
 from loglens.operators import dedupe_labels, parse_hdfs, parse_linux, parse_ssh
-from loglens.operators import logins, predict, sequences, templates
+from loglens.operators import logins, predict, replicas, sequences, templates
 from loglens.queries import _inputs
 from loglens.queries.syslog import EVENT_YEAR
 from loglens.session import checkpointed
@@ -60,3 +60,8 @@ def predict_block_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def logins_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each accepted SSH login, the failed attempts on its account since the login before."""
     return logins.logins_after_failures(_timed(spark, data_dir, rules.SSH_SOURCE, ("file", "line_no")))
+
+
+def block_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datanodes that hold each HDFS block after the last event, to find lost and under-replicated blocks."""
+    return replicas.block_replicas(_timed(spark, data_dir, rules.HDFS_SOURCE, ("file", "line_no")))
