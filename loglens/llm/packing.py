@@ -2,10 +2,12 @@
 
 Documents longer than a sequence are cut; the pieces that do not fill a
 sequence are dealt evenly over groups and packed best-fit decreasing.  Dual
-feasible functions give a lower bound on the sequences each group needs: a
-group that meets it is certified optimal.  Sequences left with a gap are then
-opened again, their documents are exchanged between groups, and best-fit
-decreasing runs on them once more, until that saves nothing.
+feasible functions give a lower bound on the sequences each group needs.  A
+group that meets it is certified optimal and stays closed, but for its emptiest
+sequence: every group rounds up for itself, and these remainders may fit
+together.  Groups above their bound open all sequences with a gap.  What is open
+is exchanged between groups and packed again, until the bound over all open
+pieces is met or an exchange saves nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ CAPACITY = 2048
 GROUP_PIECES = 50_000
 #: Sequences with at least this share of free room are opened again.
 GAP_SHARE = 1 / 256
-MAX_ROUNDS = 6
 
 _END = np.array([END_ID], dtype="<u4").tobytes()
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -73,9 +74,11 @@ def sequences_needed(lengths: np.ndarray, capacity: int = CAPACITY) -> int:
     multiples of 1/k, and those that count long pieces fully and leave out
     short ones.
     """
-    if not len(lengths):
-        return 0
-    count = np.bincount(lengths, minlength=capacity + 1)
+    return _needed(np.bincount(lengths, minlength=capacity + 1), capacity) if len(lengths) else 0
+
+
+def _needed(count: np.ndarray, capacity: int) -> int:
+    """``sequences_needed`` from the number of pieces of each length."""
     size = np.arange(capacity + 1)
     best = -(-int(count @ size) // capacity)
     for k in range(1, 33):
@@ -115,59 +118,70 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
 
 
 def _pack_groups(pieces: DataFrame, groups: int, number: int, capacity: int) -> DataFrame:
-    """Best-fit decreasing within each of ``groups`` even groups."""
-    placed = ("sequence_id", "offset", "free", "sequences", "needed")
+    """Best-fit decreasing within each of ``groups`` even groups; ``open`` marks what the next exchange takes."""
+    placed = ("sequence_id", "offset", "sequences", "needed")
+    gap = max(1, round(capacity * GAP_SHARE))
 
     def pack(key, rows):
         rows = rows.sort_by("row")
         lengths = rows.column("length").to_numpy()
         sequence, offset, free = best_fit_decreasing(lengths, capacity)
-        first = (number << 56) + (key[0].as_py() << 28)
-        size = len(lengths)
-        for name, values in zip(placed, (first + sequence, offset, free[sequence], np.full(size, len(free)),
-                                         np.full(size, sequences_needed(lengths, capacity)))):
+        needed, used, size = sequences_needed(lengths, capacity), len(free), len(lengths)
+        opened = free >= gap
+        if used == needed:
+            opened &= np.arange(used) == free.argmax()
+        first = (number << 52) + (key[0].as_py() << 24)
+        for name, values in zip(placed, (first + sequence, offset, np.full(size, used), np.full(size, needed))):
             rows = rows.append_column(name, pa.array(values, pa.int64()))
-        return rows
+        return rows.append_column("open", pa.array(opened[sequence]))
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row", F.lit(number)), F.lit(groups)))
-    schema = ", ".join([f"{_PIECES}, row long, group long", *(f"{x} long" for x in placed)])
+    schema = ", ".join([f"{_PIECES}, row long, group long", *(f"{x} long" for x in placed), "open boolean"])
     return dealt.groupBy("group").applyInArrow(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col: str = "doc_id",
-                   text_col: str = "text", group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Every piece with its ``sequence_id`` and ``offset`` there.
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Every piece of a stored table with its ``sequence_id`` and ``offset`` there.
 
-    Rows with the same id or text are packed each for itself; an empty table
-    gives no rows.
+    ``pieces`` has the columns of ``tokenized_pieces`` and a unique number ``row``.
     """
-    spark = docs.sparkSession
-    pieces, _ = save_for_reuse(tokenized_pieces(docs, tokenizer, capacity, id_col, text_col)
-                               .withColumn("row", F.monotonically_increasing_id()), "pieces")
     result = [*pieces.columns[:-1], "sequence_id", "offset"]
     settled = [pieces.where(F.col("length") == capacity)
                .withColumns({"sequence_id": -1 - F.col("row"), "offset": F.lit(0).cast("long")}).select(result)]
-    todo, before = pieces.where(F.col("length") < capacity), None
-    for number in range(1, MAX_ROUNDS + 1):
-        groups = -(-todo.count() // group_pieces)
-        if not groups:
-            break
+    todo, before, number = pieces.where(F.col("length") < capacity), None, 0
+    while groups := -(-todo.count() // group_pieces):
+        number += 1
         packed, _ = save_for_reuse(_pack_groups(todo.select(*pieces.columns), groups, number, capacity), "packed")
-        used, certified, ids = packed.groupBy("group").agg(
-            F.max("sequences").alias("n"), F.max("needed").alias("needed"), F.sum("length").alias("ids")).agg(
-            F.sum("n"), F.count_if(F.col("n") == F.col("needed")), F.sum("ids")).first()
+        used, certified = packed.groupBy("group").agg(
+            F.max("sequences").alias("n"), F.max("needed").alias("needed")).agg(
+            F.sum("n"), F.count_if(F.col("n") == F.col("needed"))).first()
         log.info("round %d: %d sequences; %d of %d groups are certified optimal", number, used, certified, groups)
         if before is not None and used >= before:  # the exchange saved nothing: what it opened stays as it was
             settled.append(todo.select(result))
             break
-        gap = F.col("free") >= max(1, round(capacity * GAP_SHARE))
-        if groups == 1 or used == -(-ids // capacity) or number == MAX_ROUNDS:
+        opened = packed.where("open")
+        count = np.zeros(capacity + 1, np.int64)
+        for length, n in opened.groupBy("length").count().collect():
+            count[length] = n
+        before = opened.agg(F.count_distinct("sequence_id")).first()[0]
+        if groups == 1 or before == _needed(count, capacity):
             settled.append(packed.select(result))
             break
-        settled.append(packed.where(~gap).select(result))
-        todo = packed.where(gap)
-        before = todo.agg(F.count_distinct("sequence_id")).first()[0]
+        settled.append(packed.where("not open").select(result))
+        todo = opened
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col: str = "doc_id",
+                   text_col: str = "text", group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Every piece with its ``sequence_id`` and ``offset`` there.
+
+    Rows with the same id or text are packed each for itself; an empty table
+    gives no rows.
+    """
+    pieces, _ = save_for_reuse(tokenized_pieces(docs, tokenizer, capacity, id_col, text_col)
+                               .withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack_pieces(pieces, capacity, group_pieces)

@@ -69,6 +69,30 @@ def test_packing_places_every_piece_once(docs, expected):
     assert len(places) <= packing.sequences_needed(np.array([r["length"] for r in found])) + 1
 
 
+def _made_up_pieces(spark, lengths):
+    return spark.createDataFrame([(i, 0, 0, int(n), 0, i) for i, n in enumerate(lengths)],
+                                 "doc_id long, piece int, start long, length long, ids_crc32 long, row long")
+
+
+def test_certified_groups_stay_closed_and_others_exchange(spark):
+    draw = np.random.default_rng(5)
+    pieces = _made_up_pieces(spark, draw.integers(15, 55, 600))
+    first = packing._pack_groups(pieces, 12, 1, 100).toPandas()
+    certified = first[first.sequences == first.needed]
+    assert 0 < certified.group.nunique() < 12
+    assert (certified[certified.open].groupby("group").sequence_id.nunique() <= 1).all()
+    found = packing.pack_pieces(pieces, 100, group_pieces=50).toPandas()
+    assert sorted(found.doc_id) == list(range(600)) and found.groupby("sequence_id").length.sum().max() <= 100
+    closed = certified[~certified.open].set_index("doc_id").sequence_id
+    assert (found.set_index("doc_id").sequence_id[closed.index] == closed).all()
+    assert found.sequence_id.nunique() < first.sequence_id.nunique()
+
+
+def test_remainders_of_certified_groups_are_put_together(spark):
+    found = packing.pack_pieces(_made_up_pieces(spark, [1] * 1000), 100, group_pieces=130).toPandas()
+    assert found.sequence_id.nunique() == 10
+
+
 def test_bound_never_exceeds_a_packing():
     draw = np.random.default_rng(1)
     for top in (60, 100):
