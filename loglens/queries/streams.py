@@ -15,6 +15,7 @@ from loglens.sources import shared_folder
 from loglens.streaming import (
     log_line_stream,
     read_appended,
+    read_mart,
     start_attack_sessions,
     start_block_activity,
     start_candidate_mart,
@@ -72,7 +73,7 @@ def stream_anomaly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _lines(spark, data_dir, "linux_log"),
                                  f"{root}/mart_anomaly_candidates", f"{root}/_checkpoints/mart")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/mart_anomaly_candidates")
+    return read_mart(spark, f"{root}/mart_anomaly_candidates")
 
 
 def stream_block_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def stream_block_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _inputs.block_labels(spark, data_dir),
                                  f"{root}/block_activity", f"{root}/_checkpoints/blocks")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/block_activity")
+    return read_mart(spark, f"{root}/block_activity")
 
 
 def stream_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +104,4 @@ def stream_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_attack_sessions(_lines(spark, data_dir, "ssh_log"), _lines(spark, data_dir, "linux_log"),
                                   f"{root}/attack_sessions", f"{root}/_checkpoints/sessions", EVENT_YEAR)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/attack_sessions")
+    return read_mart(spark, f"{root}/attack_sessions")

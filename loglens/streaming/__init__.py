@@ -7,10 +7,10 @@ from loglens.streaming.ingest import (
     start_rejected_lines,
     start_syslog_ingest,
 )
-from loglens.streaming.marts import start_attack_sessions, start_block_activity, start_candidate_mart
+from loglens.streaming.marts import read_mart, start_attack_sessions, start_block_activity, start_candidate_mart
 from loglens.streaming.sources import log_line_stream
 
 __all__ = [
-    "fixed_label_lookup", "log_line_stream", "read_appended", "start_block_activity",
+    "fixed_label_lookup", "log_line_stream", "read_appended", "read_mart", "start_attack_sessions", "start_block_activity",
     "start_candidate_mart", "start_hdfs_ingest", "start_rejected_lines", "start_syslog_ingest",
 ]

@@ -15,6 +15,7 @@ from loglens.queries import _inputs
 from loglens.streaming import (
     log_line_stream,
     read_appended,
+    read_mart,
     start_block_activity,
     start_candidate_mart,
     start_hdfs_ingest,
@@ -93,7 +94,7 @@ def test_candidate_mart_stream_counts_late_rows(spark, scratch, sf001):
     q.awaitTermination()
     from loglens.queries import syslog
 
-    got = spark.read.parquet(str(root / "mart")).toPandas()
+    got = read_mart(spark, str(root / "mart")).toPandas()
     want = syslog.mart(spark, sf001).toPandas()
     assert canonical(got) == canonical(want[list(got.columns)])
 
@@ -108,7 +109,7 @@ def test_block_activity_and_hdfs_ingest_streams(spark, scratch, sf001):
     q.awaitTermination()
     from loglens.queries import hdfs
 
-    got = spark.read.parquet(str(root / "activity")).toPandas()
+    got = read_mart(spark, str(root / "activity")).toPandas()
     assert canonical(got) == canonical(hdfs.activity(spark, sf001).toPandas()[list(got.columns)])
     q = start_hdfs_ingest(log_line_stream(spark, str(hdfs_dir), max_files_per_trigger=2), labels,
                           str(root / "raw"), str(root / "ck-raw"), quarantine_dir=str(root / "rejected"),
@@ -160,5 +161,45 @@ def test_session_stream_equals_the_batch_result_after_a_restart(spark, scratch,
             for file in sorted((root / "all" / table).iterdir())[half]:
                 (root / table / file.name).write_bytes(file.read_bytes())
         run()
-    got = spark.read.parquet(str(root / "sessions")).toPandas()
+    got = read_mart(spark, str(root / "sessions")).toPandas()
     assert canonical(got) == canonical(attacks.attack_sessions(spark, sf001).toPandas()[list(got.columns)])
+
+
+def test_marts_equal_the_batch_results_after_a_restart(spark, scratch, sf001):
+    from loglens.queries import hdfs, syslog
+
+    root = fresh(scratch, "stream-restart")
+    tables = ("ssh_log", "linux_log", "hdfs_log")
+    for table in tables:
+        split_table(_inputs.table_path(sf001, table), root / "all" / table, 4, table)
+        (root / table).mkdir()
+    lines = lambda table: log_line_stream(spark, str(root / table), max_files_per_trigger=1)
+    for half in (slice(0, None, 2), slice(1, None, 2)):
+        for table in tables:
+            for file in sorted((root / "all" / table).iterdir())[half]:
+                (root / table / file.name).write_bytes(file.read_bytes())
+        start_candidate_mart(lines("ssh_log"), lines("linux_log"), str(root / "mart"), str(root / "ck-mart")).awaitTermination()
+        start_block_activity(lines("hdfs_log"), _inputs.block_labels(spark, sf001), str(root / "blocks"),
+                             str(root / "ck-blocks")).awaitTermination()
+    for name, want in (("mart", syslog.mart(spark, sf001)), ("blocks", hdfs.activity(spark, sf001))):
+        got = read_mart(spark, str(root / name)).toPandas()
+        assert canonical(got) == canonical(want.toPandas()[list(got.columns)])
+
+
+def test_a_batch_leaves_other_buckets_of_the_mart_alone(spark, scratch):
+    from loglens import schemas
+    from loglens.sources.keyed import KeyedTable
+
+    root = fresh(scratch, "stream-buckets")
+    line = "Mar  1 10:00:00 host sshd[1]: Failed password for root from 10.0.0.{} port 22 ssh2"
+    table = KeyedTable(spark, str(root / "mart"), schemas.CANDIDATE_KEY)
+    versions = []
+    (root / "linux").mkdir(parents=True)
+    for number, addresses in enumerate((range(1, 200), [7])):
+        rows = spark.createDataFrame([("f", i, line.format(i)) for i in addresses], "file string, line_no long, line string")
+        rows.coalesce(1).write.mode("append").parquet(str(root / "ssh"))
+        start_candidate_mart(log_line_stream(spark, str(root / "ssh")), log_line_stream(spark, str(root / "linux")),
+                             str(root / "mart"), str(root / "ck")).awaitTermination()
+        versions.append(table._version()["buckets"])
+    assert len(versions[0]) > 20 and len([b for b in versions[1] if versions[1][b] != versions[0][b]]) == 1
+    assert table.read().where("source_ip = '10.0.0.7'").first()["total_events"] == 2
