@@ -3,8 +3,13 @@ used for checkpoints and side outputs."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
+#: Seconds that replaced folders stay for readers that began before.
+KEEP_SECONDS = 3600
+
 
 def build_session(master: str | None = None, app_name: str = "loglens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -82,3 +87,23 @@ def checkpointed(df, purpose: str = "saved"):
     compute it twice.
     """
     return save_for_reuse(df, purpose)[0]
+
+
+class ReplacedFolders:
+    """Folders that this run wrote and later replaced; each is removed
+    ``KEEP_SECONDS`` after that, when the next one is replaced.  Folders that
+    other runs wrote are never touched."""
+
+    def __init__(self):
+        self._written: set[str] = set()
+        self._replaced: list[tuple[float, str]] = []
+
+    def written(self, *folders: str) -> None:
+        self._written.update(folders)
+
+    def replaced(self, spark: SparkSession, *folders: str) -> None:
+        now = time.monotonic()
+        self._replaced += [(now, x) for x in folders if x in self._written]
+        self._written.difference_update(folders)
+        while self._replaced and now - self._replaced[0][0] >= KEEP_SECONDS:
+            remove_saved(spark, self._replaced.pop(0)[1])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections.abc import Callable
 
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglens.session import ReplacedFolders
+
 #: Buckets of a table; each should hold no more than a few hundred MB.
 BUCKETS = 32
-#: Replaced buckets stay this long for readers that began before an update.
-KEEP_SECONDS = 3600
 
 _BUCKET = "_bucket"
 
@@ -26,13 +25,12 @@ class KeyedTable:
     file that names the folder of each bucket.  The table changes at once when
     that file appears; after a stopped update, readers and the next writer find
     the version before.  Buckets that this object wrote and later replaced are
-    removed after ``KEEP_SECONDS``.
+    removed an hour after that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: list[str], buckets: int = BUCKETS):
         self.spark, self.folder, self.key, self.buckets = spark, folder.rstrip("/"), key, buckets
-        self._written: set[str] = set()
-        self._replaced: list[tuple[float, str]] = []
+        self._folders = ReplacedFolders()
 
     def _path(self, name: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
@@ -96,18 +94,9 @@ class KeyedTable:
         new = {str(b): f"{target}/{_BUCKET}={b}" for b in touched}
         self._commit({"number": before["number"] + 1, "step": step, "schema": rows.schema.jsonValue(),
                       "buckets": before["buckets"] | new})
-        self._tidy([x for b, x in before["buckets"].items() if b in new], list(new.values()))
+        self._folders.written(*(f"{self.folder}/{x}" for x in new.values()))
+        self._folders.replaced(self.spark, *(f"{self.folder}/{x}" for b, x in before["buckets"].items() if b in new))
         return touched
 
     def _replace(self, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
         return changes if stored is None else stored.join(changes.select(*self.key), self.key, "left_anti").unionByName(changes)
-
-    def _tidy(self, replaced: list[str], written: list[str]) -> None:
-        now = time.monotonic()
-        self._replaced += [(now, x) for x in replaced if x in self._written]
-        self._written |= set(written)
-        while self._replaced and now - self._replaced[0][0] > KEEP_SECONDS:
-            old = self._replaced.pop(0)[1]
-            self._written.discard(old)
-            files, path = self._path(old)
-            files.delete(path, True)

@@ -11,6 +11,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.functions import rules
+from loglens.session import ReplacedFolders
+
+_folders = ReplacedFolders()
+#: The folder that this run last wrote for each table.
+_latest: dict[str, str] = {}
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -33,11 +38,13 @@ def replace_table(df: DataFrame, name: str, rows_per_file: int | None = None) ->
 
     Every run writes a new folder, and the table points there only when the
     write is complete.  After a run that failed or was stopped, readers still
-    see the earlier rows, and the next run is not in its way.  Folders of
-    earlier runs are left for the warehouse's own clean-up.
+    see the earlier rows, and the next run is not in its way.  Folders that this
+    run wrote are removed an hour after they were replaced; those of other runs
+    are left for the warehouse's own clean-up.
     """
     spark = df.sparkSession
-    location = f"{table_location(spark, name)}-{uuid.uuid4().hex[:12]}"
+    base = table_location(spark, name)
+    location = f"{base}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
@@ -49,6 +56,10 @@ def replace_table(df: DataFrame, name: str, rows_per_file: int | None = None) ->
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    _folders.written(location)
+    if base in _latest:
+        _folders.replaced(spark, _latest[base])
+    _latest[base] = location
     return spark.table(name)
 
 

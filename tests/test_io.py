@@ -200,3 +200,18 @@ def test_command_line_runs_a_query(scratch, sf0001):
                            "--data", sf0001], cwd=work, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "label_rows" in done.stdout and "anomaly_blocks" in done.stdout
+
+
+def test_replaced_folders_of_this_run_are_removed_after_a_while(spark, monkeypatch):
+    from pathlib import Path
+
+    from loglens import session
+    from loglens.sources import replace_table
+
+    folders = lambda: len(list(Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")).glob("replaced_often-*")))
+    for number in range(3):
+        replace_table(spark.range(number), "replaced_often")
+    assert folders() == 3
+    monkeypatch.setattr(session, "KEEP_SECONDS", 0)
+    assert replace_table(spark.range(9), "replaced_often").count() == 9 and folders() == 1
+    spark.sql("DROP TABLE replaced_often")

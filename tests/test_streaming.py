@@ -165,7 +165,7 @@ def test_session_stream_equals_the_batch_result_after_a_restart(spark, scratch,
     assert canonical(got) == canonical(attacks.attack_sessions(spark, sf001).toPandas()[list(got.columns)])
 
 
-def test_marts_equal_the_batch_results_after_a_restart(spark, scratch, sf001):
+def test_marts_and_hdfs_rows_equal_the_batch_results_after_a_restart(spark, scratch, sf001):
     from loglens.queries import hdfs, syslog
 
     root = fresh(scratch, "stream-restart")
@@ -181,9 +181,18 @@ def test_marts_equal_the_batch_results_after_a_restart(spark, scratch, sf001):
         start_candidate_mart(lines("ssh_log"), lines("linux_log"), str(root / "mart"), str(root / "ck-mart")).awaitTermination()
         start_block_activity(lines("hdfs_log"), _inputs.block_labels(spark, sf001), str(root / "blocks"),
                              str(root / "ck-blocks")).awaitTermination()
+        start_hdfs_ingest(lines("hdfs_log"), _inputs.block_labels(spark, sf001), str(root / "raw"),
+                          str(root / "ck-raw")).awaitTermination()
+        start_rejected_lines({rules.HDFS_SOURCE: lines("hdfs_log")}, str(root / "rejected"),
+                             str(root / "ck-rejected")).awaitTermination()
     for name, want in (("mart", syslog.mart(spark, sf001)), ("blocks", hdfs.activity(spark, sf001))):
         got = read_mart(spark, str(root / name)).toPandas()
         assert canonical(got) == canonical(want.toPandas()[list(got.columns)])
+    got = read_appended(spark, str(root / "raw"), schemas.RAW_HDFS).drop("ingested_at").toPandas()
+    want = hdfs_jobs.hdfs_events(_inputs.hdfs_lines(spark, sf001), _inputs.block_labels(spark, sf001)).toPandas()
+    assert canonical(got) == canonical(want[list(got.columns)])
+    rejected = spark.read.parquet(str(root / "rejected")).count()
+    assert rejected + len(got) == _inputs.hdfs_lines(spark, sf001).count()
 
 
 def test_a_batch_leaves_other_buckets_of_the_mart_alone(spark, scratch):
