@@ -2,9 +2,9 @@
 
 The join is exact and skips by relations between sets:
 
-* Index lists hold the sets by n-gram, for the rarest n-grams of each set only,
-  and are ordered by the n-gram's position in the set.  The part of a list
-  whose positions leave too little in common is skipped.
+* Index lists hold the sets by parts that similar sets have in common, and are
+  ordered by size.  Where sizes leave too little in common, the rest of a list is
+  skipped.
 * Sets that meet in a list form a family.  Within a family, the overlaps of one
   set with all others are its answers; those of the next set are derived from
   the answers of the most similar set so far, by looking up only the n-grams in
@@ -30,10 +30,8 @@ PERCENT = 90
 TASK_SETS = 6000
 #: Up to this many ids of family members are broadcast when their texts are read again (20 bytes each).
 BROADCAST_MEMBERS = 2_000_000
-#: N-grams are counted in at least as many buckets as a quarter of them, up to this many (a byte each in every worker).
-MOST_BUCKETS = 1 << 27
-#: Slices in which the counts are added up.
-SLICES = 1 << 10
+#: Ways to cut a set into parts that are tried until enough parts are large.
+CUTS = 4
 #: Answers kept to derive others from.
 KEPT_ANSWERS = 24
 
@@ -58,17 +56,32 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(out)
 
 
-def rare_first(elements: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The n-grams that index a set, the rarest first.
+def part_hashes(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Hashes of parts of a set, at least one of which it has in common with every similar set.
 
-    Every set orders its n-grams alike, by how common they are and then by
-    hash.  A set that is similar to another of p percent shares at least p
-    percent of its n-grams with it, so one of the others plus one is shared.
+    Hash ranges cut the sets of a size class, and smaller ones similar to them,
+    into the same parts.  Sets that differ in ``room`` n-grams differ in no more
+    parts, so the first ``room`` + 1 parts that a set has are enough.  Parts of few
+    n-grams are left out, as unlike texts share them.  Sets with too few
+    parts left are cut anew, at last with all parts, to meet others like them.
     """
-    if not len(elements):
-        return elements
-    order = np.argsort(common[elements % np.uint64(len(common))], kind="stable")
-    return elements[order[:len(elements) - -(-len(elements) * percent // 100) + 1]]
+    size, found = len(elements), []
+    room = size * (100 - percent) // percent
+    for size_class in range(size.bit_length(), (size * 100 // percent).bit_length() + 1) if size else ():
+        largest = (1 << size_class) - 1
+        count = 1 + largest * (100 - percent) // percent * 3 // 2
+        least = 1 if count < 16 else -(-largest // (2 * count))
+        for cut in range(CUTS):
+            hashes = np.sort(_mixed(elements + np.uint64(cut) * _C)) if cut else elements
+            ends = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1))
+            sums = np.append(np.uint64(0), np.cumsum(_mixed(hashes * _A)))[ends]
+            parts = _mixed((sums[1:] - sums[:-1]) * _A + np.arange(count, dtype=np.uint64) * _C + np.uint64(CUTS * size_class + cut))
+            large = np.flatnonzero(np.diff(ends) >= least)
+            if len(large) > room:
+                found.append(parts[large[:room + 1]])
+                break
+            found.append(parts if cut == CUTS - 1 else parts[large])
+    return np.concatenate([*found, np.empty(0, np.uint64)])
 
 
 def linked_classes(sets: list[np.ndarray], percent: int = PERCENT, known: np.ndarray | None = None) -> np.ndarray:
@@ -130,93 +143,41 @@ def _counted(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("doc_id", "key", count("text").alias("n_shingles"))
 
 
-def _how_common(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
-    """How often n-grams occur in all texts, as a byte for each of ``buckets`` ranges of hashes.
-
-    The counts only decide the order in which n-grams are indexed, so n-grams
-    that share a bucket cost time but no link.  Tasks count on their own and pass
-    on the buckets they met, no more than their texts have words, and slices of
-    the counts are added up in parallel.
-    """
-    width = buckets // SLICES
-    schema = pa.schema([("slice", pa.int32()), ("at", pa.binary()), ("counts", pa.binary())])
-
-    def count(batches):
-        found = np.zeros(buckets, np.uint8)
-        for batch in batches:
-            for text in batch.column("text"):
-                at = (shingles(text.as_py(), size) % np.uint64(buckets)).astype(np.int64)
-                found[at] += found[at] < 255
-        for number, part in enumerate(found.reshape(SLICES, width)):
-            at = np.flatnonzero(part)
-            if len(at):
-                yield pa.RecordBatch.from_pydict(
-                    {"slice": [number], "at": [at.astype(np.uint32).tobytes()], "counts": [part[at].tobytes()]}, schema=schema)
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, at, counts in zip(batch.column("slice").to_pylist(), batch.column("at"), batch.column("counts")):
-                total = sums.setdefault(number, np.zeros(width, np.int64))
-                total[np.frombuffer(at.as_py(), np.uint32)] += np.frombuffer(counts.as_py(), np.uint8)
-        for number, part in sums.items():
-            level = np.minimum(255, 6 * np.log2(part + 1)).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"slice": [number], "at": [b""], "counts": [level.tobytes()]}, schema=schema)
-
-    kind = "slice int, at binary, counts binary"
-    counted = texts.select("text").mapInArrow(count, kind)
-    levels = np.zeros((SLICES, width), np.uint8)
-    for number, _, part in counted.repartition("slice").mapInArrow(add, kind).collect():
-        levels[number] = np.frombuffer(part, np.uint8)
-    return levels.ravel()
-
-
-def _index(texts: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """An entry in an index list for each of the rarest n-grams of every text.
-
-    ``room`` is the last position in another set at which the two can meet for
-    the first time and still be similar.
-    """
-    levels = texts.sparkSession.sparkContext.broadcast(common)
+def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """An entry in an index list for each of the part hashes of every text."""
 
     def index(batches):
         for batch in batches:
             keys, rows = np.unique(batch.column("key").to_numpy(), return_index=True)
             sets = [shingles(batch.column("text")[row].as_py(), size) for row in rows.tolist()]
-            found = [rare_first(x, levels.value, percent) for x in sets]
+            found = [part_hashes(x, percent) for x in sets]
             count = [len(x) for x in found]
-            at = np.concatenate([*map(np.arange, count), np.empty(0, np.int64)]).astype(np.int32)
-            room = np.repeat([len(x) * (100 - percent) // percent for x in sets], count).astype(np.int32) - at
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)), pa.array(at), pa.array(room),
-                 pa.array(np.repeat(keys, count))], names=["element", "position", "room", "key"])
+                [pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)),
+                 pa.array(np.repeat(np.array([len(x) for x in sets], np.int32), count)), pa.array(np.repeat(keys, count))],
+                names=["part", "size", "key"])
 
-    return texts.select("key", "text").mapInArrow(index, "element long, position int, room int, key long")
+    return texts.select("key", "text").mapInArrow(index, "part long, size int, key long")
 
 
-def _sharing(index: DataFrame) -> DataFrame:
-    """An edge from every set to the first set of each index list in which it can have a similar one.
+def _sharing(index: DataFrame, percent: int) -> DataFrame:
+    """Edges that tie together all sets which share an index list and may be similar.
 
-    A list is ordered by position, and entries without room for its first
-    position are skipped.  Lists are read as a sorted stream, so the largest
-    needs no memory.
+    A list is ordered by size.  Where the next set is too large to be similar to
+    the one before, it is too large for all before, and the list is cut.  Lists are
+    read as a sorted stream, so the largest needs no memory.
     """
 
     def edges(batches):
-        element = first = lowest = None
+        last = [np.empty(0, np.int64)] * 3
         for batch in batches:
-            elements, positions, room, keys = (column.to_numpy() for column in batch.columns)
-            if not len(elements):
-                continue
-            new = np.concatenate([[element is None or elements[0] != element], elements[1:] != elements[:-1]])
-            opens = np.maximum.accumulate(np.where(new, np.arange(len(elements)), -1))
-            head = np.where(opens >= 0, keys[opens], 0 if first is None else first)
-            least = np.where(opens >= 0, positions[opens], 0 if lowest is None else lowest)
-            element, first, lowest = elements[-1], head[-1], least[-1]
-            linked = (head != keys) & (room >= least)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(head[linked])], names=["a", "b"])
+            parts, sizes, keys = (np.concatenate([x, column.to_numpy()]) for x, column in zip(last, batch.columns))
+            last = [parts[-1:], sizes[-1:], keys[-1:]]
+            sizes = sizes.astype(np.int64)
+            linked = (parts[1:] == parts[:-1]) & (keys[1:] != keys[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[1:][linked]), pa.array(keys[:-1][linked])], names=["a", "b"])
 
-    return index.repartition("element").sortWithinPartitions("element", "position", "key").mapInArrow(edges, "a long, b long")
+    return index.repartition("part").sortWithinPartitions("part", "size", "key").mapInArrow(edges, "a long, b long")
 
 
 def _linked_in_families(members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -252,10 +213,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col).cast("string")).alias("key"))
     index, _ = save_for_reuse(_counted(texts, size), "shingle-counts")
-    total = index.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = min(MOST_BUCKETS, max(1 << 20, 1 << (total // 4).bit_length()))
-    entries = _index(texts, _how_common(texts, size, buckets), size, percent)
-    families, _ = save_for_reuse(connected_components(_sharing(entries)).select(
+    families, _ = save_for_reuse(connected_components(_sharing(_index(texts, size, percent), percent)).select(
         F.col("node").alias("key"), F.col("component").alias("family")), "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("n"))
     parts = F.when(F.col("n") > task_sets, F.ceil(F.col("n") * 2 / task_sets)).otherwise(1).cast("int")

@@ -36,6 +36,22 @@ def test_similar_texts_are_linked(docs, rows, no_docs):
     assert similarity_join.link_similar(no_docs).count() == 0
 
 
+def test_similar_sets_share_a_part_and_unlike_ones_do_not():
+    draw = np.random.default_rng(5)
+    hashes = lambda n: draw.integers(0, 1 << 64, n, np.uint64, endpoint=False)
+    for percent in (90, 80):
+        for size in (*range(1, 40), 64, 127, 128, 500, 2000):
+            # As many n-grams are left out, and then others added, as the threshold allows.
+            for gone in {0, min(1, size * (100 - percent) // 100), size * (100 - percent) // 200, size * (100 - percent) // 100}:
+                base = hashes(size)
+                for added in {0, 100 * (size - gone) // percent - size}:
+                    other = np.concatenate([base[gone:], hashes(added)])
+                    assert np.intersect1d(*(similarity_join.part_hashes(np.unique(x), percent) for x in (base, other))).size
+        common = hashes(6)  # a line that all texts hold
+        found = [similarity_join.part_hashes(np.unique(np.concatenate([common, hashes(494)])), percent) for _ in range(400)]
+        assert np.unique(np.concatenate([np.unique(x) for x in found]), return_counts=True)[1].max() < 20
+
+
 def test_passages_are_found_word_by_word(spark, rows, docs):
     long = rows[0][1].split()
     items = [(1, " ".join(long[20:50])), (2, "One, TWO"), (3, None), (4, "..."), (5, " ".join(long[40:60])), (6, "same")]
