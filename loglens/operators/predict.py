@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.session import checkpointed
+from loglens.sources.sinks import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +50,12 @@ def predict_anomalies(blocks: DataFrame, held_out: Column) -> tuple[DataFrame, f
         return asked.select("block_id", "is_truly_anomaly", F.lit(0.5).alias("anomaly_score")), None
     truth = F.col("is_truly_anomaly")
     weight = F.when(truth == 1, 1.0 / sizes[1]).otherwise(1.0 / sizes[0]) * (sum(sizes.values()) / 2)
-    model = LogisticRegression(labelCol="is_truly_anomaly", weightCol="weight", regParam=0.01).fit(
+    fitted = LogisticRegression(labelCol="is_truly_anomaly", weightCol="weight", regParam=0.01).fit(
         hashed.transform(learned.withColumn("weight", weight)))
+    # A fitted model holds its session, which can't be sent to tasks once it has observed a DataFrame; a loaded one doesn't.
+    folder = shared_folder(blocks.sparkSession, "block-model")
+    fitted.save(folder)
+    model = LogisticRegressionModel.load(folder)
     scored = checkpointed(model.transform(hashed.transform(asked)).select(
         "block_id", "is_truly_anomaly", vector_to_array("probability")[1].alias("anomaly_score")), "block-scores")
     area = None

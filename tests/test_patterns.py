@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from math import log
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loglens.functions import rules
@@ -150,6 +151,15 @@ def test_predictions_do_not_use_the_labels_of_held_out_blocks(spark, caplog):
     assert set(scores(same).values()) == {0.5} and none is None
 
 
+def test_predictions_work_in_a_session_that_observed_a_dataframe(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    blocks = spark.createDataFrame([(f"blk_{i}", [f"level={i % 2}#0"], i % 2) for i in range(40)],
+                                   "block_id string, terms array<string>, is_truly_anomaly int")
+    found, area = predict.predict_anomalies(blocks, F.col("block_id").rlike("[05]$"))
+    assert counted.get == {"n": 3} and found.count() == 8 and area == 1.0
+
+
 def test_predictions_tell_blocks_apart(spark):
     found = patterns.predict_block_anomalies(spark, str(data_root() / "sf0.1")).collect()
     by_truth = {t: [r["anomaly_score"] for r in found if r["is_truly_anomaly"] == t] for t in (0, 1)}
