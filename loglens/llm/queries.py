@@ -46,7 +46,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = _fold(5) == 0
-    model = toxicity.learn_toxicity(toxicity.draw_labelled(docs, labels.where(~held_out)))
+    words = docs.where(~held_out).withColumn("text", toxicity.text_words())
+    model = toxicity.learn_toxicity(toxicity.draw_labelled(words, labels.where(~held_out)))
     scored = toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

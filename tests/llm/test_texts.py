@@ -177,6 +177,18 @@ def test_toxicity_learns_insults(spark):
 
 def test_toxicity_sample_holds_each_text_once(spark, monkeypatch):
     rows = [(prose(i, 20), i % 2, "aa") for i in range(300)] + [(prose(0, 20), 0, "aa")] * 600
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels, langs: texts)
-    drawn = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int, lang string"), sample_texts=200)
-    assert 150 < len(drawn) < 250 and len({x.tobytes() for x in drawn}) == len(drawn)
+    monkeypatch.setattr(toxicity, "train", lambda rows: [r["words"] for r in rows.collect()])
+    drawn = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int, lang string"))
+    assert len(drawn) == 300 and {bytes(x) for x in drawn} == {toxicity.word_buckets(prose(i, 20)).astype("<u2").tobytes() for i in range(300)}
+
+
+def test_toxicity_learns_from_more_texts_than_a_task_takes(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 300)
+    # The insult stands behind more words than the filters pass over at once.
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 40)
+    text = lambda i: prose(i, 60) + (" blockhead " if i % 4 == 0 else " ") + prose(i + 5000, 20)
+    rows = spark.createDataFrame([(text(i), int(i % 4 == 0), "aa") for i in range(1200)], "text string, toxic int, lang string").repartition(4)
+    model = toxicity.learn_toxicity(rows)
+    tables = model.tables()
+    found = [model.score(toxicity.word_buckets(text(i)), tables) >= 0.5 for i in range(2000, 2100)]
+    assert np.mean([x == (i % 4 == 0) for i, x in enumerate(found)]) > 0.9
