@@ -20,10 +20,11 @@ _OTHER, _START, _END, _EMPTY, _FIRST = range(5)
 
 
 class AttentionModel:
-    def __init__(self, ids: np.ndarray, opens_word: np.ndarray, seed: int = 0):
-        """``ids``: a sample of the training ids; ``opens_word``: which of the tokenizer's ids begin a word.
+    def __init__(self, ids: np.ndarray, opens_word: np.ndarray, seed: int = 0, counts: np.ndarray | None = None):
+        """``ids``: the training ids; ``opens_word``: which of the tokenizer's ids begin a word.
 
-        Ids that occur in the sample have an entry of their own; all others share one.
+        ``counts`` tells how often each of ``ids`` occurs, if they are listed once.
+        These ids have an entry of their own; all others share one.
         """
         draw, id_count = np.random.default_rng(seed), len(opens_word)
         common = np.unique(ids)
@@ -35,7 +36,7 @@ class AttentionModel:
         self.ends_word = np.bincount(self.entry, opens_word, size) / np.maximum(1, np.bincount(self.entry, minlength=size))
         self.ends_word[_END] = 1
         table = lambda width, scale: draw.normal(0, scale, (size, width)).astype(np.float32)
-        counts = np.bincount(self.entry[ids], minlength=size) + 0.5
+        counts = np.bincount(self.entry[ids], counts, size) + 0.5
         self.weights = {
             "query": table(KEY, 0.3), "key": table(KEY, 0.3), "value": table(MIXTURE, 0.3), "own": table(MIXTURE, 0.3),
             "distance": np.zeros(2 * BLOCK, np.float32),

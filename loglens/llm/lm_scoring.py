@@ -20,17 +20,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from loglens.llm.attention_lm import AttentionModel
+from loglens.llm.attention_lm import BLOCK, AttentionModel
 from loglens.llm.tokens import TextEncoder
 from loglens.session import save_for_reuse
 
-#: The attention model starts from about so many texts, each up to so many characters, and at most so many steps.
-SAMPLE_TEXTS = 4000
-LONGEST_SAMPLE = 10_000
-TRAINING_STEPS = 2500
-#: Step size of each round over the training texts; every text is learned in one of the rounds.
-ROUND_RATES = (0.01, 0.003)
+#: A pass over the training texts takes so many rounds; every text is learned in one of them.
+ROUNDS = 2
+#: Step size of the first round; it falls from round to round.
+FIRST_RATE = 0.06
+#: A small corpus is learned again until so many windows were, in at most so many passes.
+LEAST_WINDOWS = 300_000
+MOST_PASSES = 3
+#: A task learns about so many windows or more, as means of copies that saw few texts learn slowly.
+TASK_WINDOWS = 50_000
 #: The most frequent words, whose counts every task holds; those of other words are joined.
 FREQUENT_WORDS = 50_000
 
@@ -79,37 +83,71 @@ def spelled_words(logs: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(np.add.reduceat(logs[0], starts) - ended + np.append(ended[1:], 0), -700, 0))
 
 
-def learn_model(texts: DataFrame, tokenizer: str, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS,
-                steps: int = TRAINING_STEPS) -> AttentionModel:
-    """Train on the beginnings of texts drawn by a hash of their content, then on all texts in full."""
-    known = texts.select(F.col(text_col).cast("string").alias("text")).where("text != ''")
-    share = min(1.0, sample_texts / max(1, known.count()))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    encoder = TextEncoder(tokenizer)
-    drawn = sorted(r[0] for r in known.where(draw < share).select(F.substring("text", 1, LONGEST_SAMPLE)).distinct().collect())
-    found = [ids for at in range(0, len(drawn), 200) for ids in _subwords(encoder, [words(x) for x in drawn[at:at + 200]])]
-    model = AttentionModel(np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int64), encoder.opens_word)
-    if found:
-        model.train(found, steps)
-    for number, rate in enumerate(ROUND_RATES):
-        _learn_round(known, tokenizer, model, number, rate)
+def with_subwords(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """``rows`` with ``ids``, the subword ids of the words in ``text`` (stored), so no text is tokenized twice."""
+
+    def encode(batches):
+        # Not the worker's lasting encoder: what it remembers would take memory while the model is trained.
+        encoder = TextEncoder(tokenizer)
+        for batch in batches:
+            texts = batch.column("text")
+            ids = [x.tobytes() for at in range(0, len(texts), 500)
+                   for x in _subwords(encoder, [words(x.as_py()) for x in texts[at:at + 500]])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, "ids"])
+
+    schema = StructType([*rows.schema.fields, StructField("ids", BinaryType())])
+    return save_for_reuse(rows.mapInArrow(encode, schema), "subwords", compression="zstd")[0]
+
+
+def _ids(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_py(), "<u4") for x in column]
+
+
+def learn_model(texts: DataFrame, tokenizer: str, text_col: str = "text") -> AttentionModel:
+    """Train on all texts in full."""
+    known = with_subwords(texts.select(F.col(text_col).cast("string").alias("text")), tokenizer)
+    return _learn_subwords(known, TextEncoder.of(tokenizer).opens_word)
+
+
+def _learn_subwords(texts: DataFrame, opens_word: np.ndarray) -> AttentionModel:
+    """The model of all ``ids``; every id that occurs in them has an entry of its own."""
+
+    def count(batches):
+        found = np.zeros(len(opens_word), np.int64)
+        for batch in batches:
+            for ids in _ids(batch.column("ids")):
+                np.add.at(found, ids, 1)
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(found[at], pa.int64())], names=["id", "n"])
+
+    known = texts.select("ids").where(F.length("ids") > 0)
+    counts = known.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
+    model = AttentionModel(counts.column("id").to_numpy(), opens_word, counts=counts.column("n").to_numpy())
+    windows = known.agg(F.sum(F.floor(F.length("ids") / (4 * BLOCK)) + 1)).first()[0] or 0
+    if windows:
+        rounds = ROUNDS * min(MOST_PASSES, -(-LEAST_WINDOWS // windows))
+        known = known.coalesce(max(1, windows // TASK_WINDOWS))
+        # About 200 steps a task and round: a step costs time for every entry, however few windows it learns.
+        batch = min(1024, max(128, windows // known.rdd.getNumPartitions() // ROUNDS // 200))
+        for number in range(rounds):
+            _learn_round(known, model, number % ROUNDS, FIRST_RATE * (1 - 0.95 * number / rounds), batch)
     return model
 
 
-def _learn_round(known: DataFrame, tokenizer: str, model: AttentionModel, number: int, rate: float) -> None:
+def _learn_round(known: DataFrame, model: AttentionModel, number: int, rate: float, batch: int) -> None:
     """Every task trains a copy of the model on its texts of this round; the copies' mean weights are kept."""
     sent = known.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches):
-        own, encoder = deepcopy(sent.value), TextEncoder.of(tokenizer)
+        own = deepcopy(sent.value)
 
         def parts():
-            for batch in batches:
-                texts = batch.column(0)[number::len(ROUND_RATES)]
+            for part in batches:
+                texts = part.column("ids")[number::ROUNDS]
                 for at in range(0, len(texts), 500):
-                    yield _subwords(encoder, [words(x.as_py()) for x in texts[at:at + 500]])
+                    yield _ids(texts[at:at + 500])
 
-        learned = own.train_through(parts(), rate)
+        learned = own.train_through(parts(), rate, batch)
         weights = np.concatenate([x.ravel() for x in own.weights.values()]).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array([learned], pa.int64()), pa.array([weights.tobytes()], pa.binary())],
                                          names=["windows", "weights"])
@@ -117,14 +155,14 @@ def _learn_round(known: DataFrame, tokenizer: str, model: AttentionModel, number
     learned, total = known.mapInArrow(learn, "windows long, weights binary").rdd.treeAggregate(
         (0, 0.0), lambda sums, row: (sums[0] + row[0], sums[1] + row[0] * np.frombuffer(row[1], np.float32).astype(float)),
         lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    sent.unpersist()
     if learned:
         cuts = np.cumsum([x.size for x in model.weights.values()])[:-1]
         for (name, old), new in zip(list(model.weights.items()), np.split(total / learned, cuts)):
             model.weights[name] = new.reshape(old.shape).astype(np.float32)
 
 
-def score_texts(docs: DataFrame, is_training: Column, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                sample_texts: int = SAMPLE_TEXTS, steps: int = TRAINING_STEPS) -> DataFrame:
+def score_texts(docs: DataFrame, is_training: Column, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row ``doc_id``, ``training``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Tokens are the words and one end for each text; a null text has only the
@@ -135,23 +173,22 @@ def score_texts(docs: DataFrame, is_training: Column, tokenizer: str, id_col: st
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), is_training.alias("training"),
                        F.col(text_col).cast("string").alias("text"))
-    model = learn_model(rows.where("training"), tokenizer, sample_texts=sample_texts, steps=steps)
+    rows, opens_word = with_subwords(rows, tokenizer), TextEncoder.of(tokenizer).opens_word
+    model = _learn_subwords(rows.where("training"), opens_word)
     counts, _ = save_for_reuse(word_counts(rows.where("training")), "word-counts")
     ends = rows.where("training").count()
     total, different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, different = total + ends, different + (ends > 0)
     frequent = {r[0].encode(): r[1] + 1 for r in
                 counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()}
-    sent, everything = spark.sparkContext.broadcast((model, frequent)), total + different + 1
+    sent, everything = spark.sparkContext.broadcast((model, frequent, opens_word)), total + different + 1
 
     def score(batches):
-        model, frequent = sent.value
-        encoder = TextEncoder.of(tokenizer)
+        model, frequent, opens_word = sent.value
 
-        def spelled(texts):
-            ids = _subwords(encoder, texts)
+        def spelled(ids):
             for logs, found in zip(model.log_probabilities(ids), ids):
-                opens = encoder.opens_word[found]
+                opens = opens_word[found]
                 opens[:1] = True
                 yield spelled_words(logs, opens)
 
@@ -161,7 +198,7 @@ def score_texts(docs: DataFrame, is_training: Column, tokenizer: str, id_col: st
                 texts = [words(x.as_py()) for x in some.column("text")]
                 counts = [np.fromiter(map(frequent.get, text, repeat(0)), np.float64, len(text)) for text in texts]
                 known = [np.log10(count[count > 0]) for count in counts]
-                chances = list(spelled(texts))
+                chances = list(spelled(_ids(some.column("ids"))))
                 scores = [np.log10(SPELLED * chance + (1 - SPELLED) * np.append(count, ends + 1) / everything).sum()
                           for chance, count in zip(chances, counts)]
                 places = [np.flatnonzero(count == 0) for count in counts]

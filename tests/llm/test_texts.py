@@ -78,7 +78,7 @@ def test_languages_are_told_apart(spark, no_docs):
 
 
 def test_base_score_counts_all_training_words(docs, rows):
-    found = lm_scoring.score_texts(docs, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(True)), default_tokenizer(), steps=3)
+    found = lm_scoring.score_texts(docs, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(True)), default_tokenizer())
     split = [(i, re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())) for i, t in rows]
     training = [w for i, w in split if i is None or i % 2 == 0]
     count = Counter(x for w in training for x in w)
@@ -94,7 +94,7 @@ def test_base_score_counts_all_training_words(docs, rows):
 
 def test_model_score_uses_the_counts_of_infrequent_words(docs, monkeypatch):
     def scores():
-        found = lm_scoring.score_texts(docs, F.lit(True), default_tokenizer(), steps=3).collect()
+        found = lm_scoring.score_texts(docs, F.lit(True), default_tokenizer()).collect()
         return sorted((r["doc_id"] or 0, r["n_tokens"], r["score"]) for r in found)
 
     all_held = scores()
@@ -126,10 +126,18 @@ def test_model_learns_from_the_later_parts_of_long_texts(spark):
     encoder = TextEncoder(default_tokenizer())
     asked = [np.frombuffer(encoder.encode([" the of and" * 100])[0], "<u4")]
     before = AttentionModel(np.empty(0, np.int64), encoder.opens_word).log_probabilities(asked)[0][0].mean()
-    learned = lm_scoring.learn_model(texts, default_tokenizer(), sample_texts=0)
+    learned = lm_scoring.learn_model(texts, default_tokenizer())
     assert learned.log_probabilities(asked)[0][0].mean() > before + 1
 
 
+def test_model_knows_the_ids_of_every_training_text(spark):
+    # Each of these words stands in one text of 6,000.
+    rare = "zebra quartz violin harbor copper lantern meadow pepper saddle tunnel walnut zipper orchid magnet kettle".split()
+    texts = spark.createDataFrame([(x,) for x in rare + ["of the"] * 6000], "text string").repartition(3)
+    learned = lm_scoring.learn_model(texts, default_tokenizer())
+    assert all((learned.entry[np.frombuffer(x, "<u4")] > 0).all() for x in TextEncoder(default_tokenizer()).encode(rare))
+
+
 def test_secrets_and_their_weak_parts(spark):
     access, key = "AKIA" + "Q7" * 8, "Zz9" * 14
     texts = [f'x password: "abcdef" {access}', f"{access} {key} https://api.example.org/v1", key, "password=abc", None, "",
