@@ -5,7 +5,10 @@ The join is exact and skips by relations between sets:
 * Index lists hold the sets by parts that similar sets have in common, and are
   ordered by size.  Where sizes leave too little in common, the rest of a list is
   skipped.
-* Sets that meet in a list form a family.  Within a family, the overlaps of one
+* Sets that meet in a list are compared by short sketches first.  A sketch never
+  makes a difference look larger than it is, so only sets that cannot be similar
+  are told apart, such as unlike texts that hold one passage.
+* Sets that may still be similar form a family.  Within a family, the overlaps of one
   set with all others are its answers; those of the next set are derived from
   the answers of the most similar set so far, by looking up only the n-grams in
   which the two differ.
@@ -15,6 +18,8 @@ Only connected classes are reported, so copies are never expanded into pairs.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -32,6 +37,8 @@ TASK_SETS = 6000
 BROADCAST_MEMBERS = 2_000_000
 #: Ways to cut a set into parts that are tried until enough parts are large.
 CUTS = 4
+#: Bits of the largest sketch; they tell sets of up to some 30,000 n-grams apart.
+SKETCH_BITS = 1 << 14
 #: Answers kept to derive others from.
 KEPT_ANSWERS = 24
 
@@ -84,6 +91,44 @@ def part_hashes(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate([*found, np.empty(0, np.uint64)])
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of as many ranges of hashes as the set has n-grams or more, whether it holds an odd number of them."""
+    bits = min(SKETCH_BITS, max(128, 1 << len(elements).bit_length()))
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)
+
+
+def possible_links(sizes: np.ndarray, sketches: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Pairs that tie together all sets which may be similar by their sizes and sketches.
+
+    Sets differ in at least as many n-grams as their sketches in bits.  The
+    longer of two sketches is folded to the length of the other.
+    """
+    lengths = np.array([len(x) for x in sketches])
+    row, full, folded = np.zeros(len(sizes), np.int64), {}, {}
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        row[own], full[length] = np.arange(len(own)), np.stack([sketches[i] for i in own])
+        folded[length] = full[length][:, :length // 2] ^ full[length][:, length // 2:]
+    links, left = [], np.arange(len(sizes))
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            x = reached.pop()
+            length, near = int(lengths[x]), np.zeros(len(left), bool)
+            able = 100 * np.minimum(sizes[left], sizes[x]) >= percent * np.maximum(sizes[left], sizes[x])
+            # Similar sets are of one length or of neighbouring ones.
+            for other, own, theirs in ((length, full, full), (2 * length, full, folded), (length // 2, folded, full)):
+                at = np.flatnonzero(able & (lengths[left] == other))
+                if len(at):
+                    differ = np.bitwise_count(theirs[other][row[left[at]]] ^ own[length][row[x]]).sum(1, dtype=np.int64)
+                    near[at] = (100 + percent) * differ <= (100 - percent) * (sizes[left[at]] + sizes[x])
+            found, left = left[near].tolist(), left[~near]
+            links += [(y, x) for y in found]
+            reached += found
+    return links
+
+
 def linked_classes(sets: list[np.ndarray], percent: int = PERCENT, known: np.ndarray | None = None) -> np.ndarray:
     """Class number of each set: the smallest index reachable over links.
 
@@ -134,13 +179,15 @@ def linked_classes(sets: list[np.ndarray], percent: int = PERCENT, known: np.nda
 
 
 def _counted(texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``key`` and the number of distinct n-grams of every row."""
+    """``doc_id``, ``key``, the number of distinct n-grams and their sketch for every row."""
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("n_shingles long, sketch binary")
     def count(text: pa.Array) -> pa.Array:
-        return pa.array([len(shingles(x.as_py(), size)) for x in text], pa.int64())
+        sets = [shingles(x.as_py(), size) for x in text]
+        return pa.StructArray.from_arrays([pa.array([len(x) for x in sets], pa.int64()),
+                                           pa.array([sketch(x).tobytes() for x in sets], pa.binary())], names=["n_shingles", "sketch"])
 
-    return texts.select("doc_id", "key", count("text").alias("n_shingles"))
+    return texts.select("doc_id", "key", count("text").alias("found")).select("doc_id", "key", "found.*")
 
 
 def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -160,24 +207,91 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.select("key", "text").mapInArrow(index, "part long, size int, key long")
 
 
-def _sharing(index: DataFrame, percent: int) -> DataFrame:
-    """Edges that tie together all sets which share an index list and may be similar.
+def _lists(index: DataFrame, percent: int, most: int) -> DataFrame:
+    """``list``, ``piece`` and ``keys`` of the sets that meet in an index list, once for lists of the same sets.
 
     A list is ordered by size.  Where the next set is too large to be similar to
     the one before, it is too large for all before, and the list is cut.  Lists are
-    read as a sorted stream, so the largest needs no memory.
+    read as a sorted stream, and those of more than about ``most`` sets come in pieces.
     """
 
-    def edges(batches):
-        last = [np.empty(0, np.int64)] * 3
-        for batch in batches:
-            parts, sizes, keys = (np.concatenate([x, column.to_numpy()]) for x, column in zip(last, batch.columns))
-            last = [parts[-1:], sizes[-1:], keys[-1:]]
-            sizes = sizes.astype(np.int64)
-            linked = (parts[1:] == parts[:-1]) & (keys[1:] != keys[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[1:][linked]), pa.array(keys[:-1][linked])], names=["a", "b"])
+    def runs(batches):
+        seen, rest, name, piece = set(), [np.empty(0, np.int64)] * 3, 0, 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rest = [np.concatenate([x, column.to_numpy().astype(np.int64)]) for x, column in zip(rest, batch.columns)]
+            if not len(rest[0]):
+                continue
+            again = (rest[0][1:] == rest[0][:-1]) & (rest[2][1:] == rest[2][:-1])
+            parts, sizes, keys = (x[np.append(True, ~again)] for x in rest)
+            linked = (parts[1:] == parts[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
+            starts = np.flatnonzero(np.append(True, ~linked))
+            ends, names = np.append(starts[1:], len(parts)), np.add.reduceat(_mixed(keys.view(np.uint64) * _A), starts).view(np.int64)
+            found = []
+            if batch is not None:  # the last list may go on
+                start, end = int(starts[-1]), len(parts)
+                going_on = piece if len(starts) == 1 else 0
+            closed = len(starts) - (batch is not None)
+            if piece and closed:
+                found.append((name, piece, keys[:ends[0]]))
+                piece, ends[0] = 0, starts[0]
+            for n in np.flatnonzero(ends[:closed] - starts[:closed] > 1).tolist():
+                if int(names[n]) not in seen:
+                    seen.add(int(names[n]))
+                    found.append((int(names[n]), 0, keys[starts[n]:ends[n]]))
+            if batch is not None:
+                if end - start > most:
+                    name = name if going_on else int(_mixed(parts[start:start + 1].view(np.uint64) ^ keys[start:start + 1].view(np.uint64)).view(np.int64)[0])
+                    found.append((name, going_on, keys[start:end - 1]))
+                    piece, start = going_on + 1, end - 1
+                rest = [parts[start:], sizes[start:], keys[start:]]
+            if len(seen) > 1_000_000:
+                seen.clear()
+            if found:
+                names, pieces, keys = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.int64()), pa.array(pieces, pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys)))],
+                    names=["list", "piece", "keys"])
+
+    return index.repartition("part").sortWithinPartitions("part", "size", "key").mapInArrow(
+        runs, "list long, piece int, keys array<long>").dropDuplicates(["list", "piece"])
+
+
+def _sharing(index: DataFrame, sketches: DataFrame, percent: int, most: int = TASK_SETS) -> DataFrame:
+    """Edges that tie together all sets which share an index list and may be similar by their sketches.
+
+    ``sketches``: key, n_shingles, sketch.  Every two pieces of a list meet.
+    """
+    lists, _ = save_for_reuse(_lists(index, percent, most), "lists")
+    long = lists.where("piece > 0").groupBy("list").agg(F.max("piece").alias("last"))
+    met = lists.join(long, "list", "left").withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))))
+    met = met.where("last is null or piece != other").select(
+        "list", F.least("piece", "other").alias("p"), F.greatest("piece", "other").alias("q"), F.explode("keys").alias("key"))
 
-    return index.repartition("part").sortWithinPartitions("part", "size", "key").mapInArrow(edges, "a long, b long")
+    def edges(batches):
+        rest = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rest = pa.Table.from_batches([*(rest.to_batches() if rest else []), batch])
+            if not rest:
+                continue
+            groups = np.stack([rest.column(x).to_numpy().astype(np.int64) for x in ("list", "p", "q")])
+            starts = np.flatnonzero(np.append(True, (groups[:, 1:] != groups[:, :-1]).any(0)))
+            ends = np.append(starts[1:], len(rest))
+            closed, links = len(starts) - (batch is not None), []
+            keys, sizes = rest.column("key").to_numpy(), rest.column("n_shingles").to_numpy()
+            if closed:
+                sketches = [np.frombuffer(x, np.uint64) for x in rest.column("sketch").slice(0, ends[closed - 1]).to_pylist()]
+                for start, end in zip(starts[:closed].tolist(), ends[:closed].tolist()):
+                    links += [(start + x, start + y) for x, y in possible_links(sizes[start:end], sketches[start:end], percent)]
+            rest = rest.slice(starts[-1]) if batch is not None else None
+            if links:
+                x, y = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(keys[x]), pa.array(keys[y])], names=["a", "b"])
+
+    return met.join(sketches.dropDuplicates(["key"]), "key").repartition("list", "p", "q").sortWithinPartitions("list", "p", "q").select(
+        "list", "p", "q", "key", "n_shingles", "sketch").mapInArrow(edges, "a long, b long")
 
 
 def _linked_in_families(members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -213,7 +327,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col).cast("string")).alias("key"))
     index, _ = save_for_reuse(_counted(texts, size), "shingle-counts")
-    families, _ = save_for_reuse(connected_components(_sharing(_index(texts, size, percent), percent)).select(
+    families, _ = save_for_reuse(connected_components(_sharing(
+        _index(texts, size, percent), index.select("key", "n_shingles", "sketch"), percent, task_sets)).select(
         F.col("node").alias("key"), F.col("component").alias("family")), "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("n"))
     parts = F.when(F.col("n") > task_sets, F.ceil(F.col("n") * 2 / task_sets)).otherwise(1).cast("int")

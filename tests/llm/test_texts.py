@@ -52,6 +52,16 @@ def test_similar_sets_share_a_part_and_unlike_ones_do_not():
         assert np.unique(np.concatenate([np.unique(x) for x in found]), return_counts=True)[1].max() < 20
 
 
+def test_a_common_passage_does_not_tie_unlike_texts_together(spark):
+    passage, copied = prose(900, 120), prose(901, 200)
+    texts = [f"{prose(n, 100)} {passage} {prose(1000 + n, 100)}" for n in range(300)] + [copied, copied + " more"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    index = similarity_join._index(rows, 5, 80)
+    counts = similarity_join._counted(rows.withColumn("doc_id", F.col("key")), 5)
+    for most in (6000, 7):  # lists as a whole, and in pieces
+        assert {tuple(sorted(x)) for x in similarity_join._sharing(index, counts, 80, most).collect()} == {(300, 301)}
+
+
 def test_passages_are_found_word_by_word(spark, rows, docs):
     long = rows[0][1].split()
     items = [(1, " ".join(long[20:50])), (2, "One, TWO"), (3, None), (4, "..."), (5, " ".join(long[40:60])), (6, "same")]
