@@ -30,6 +30,10 @@ FILTERS = 16
 EPOCHS = 8
 #: A task trains on about so many texts or more, as averages of copies that saw few texts learn slowly.
 TASK_TEXTS = 5000
+#: Up to so many copies are added up at once; the sums of more are formed by tasks first.
+ADDED_AT_ONCE = 16
+#: Up to so many labels (16 bytes each) are sent to every task instead of moving texts.
+BROADCAST_LABELS = 4_000_000
 #: Words of a text that the filters pass over at once.
 WORDS_AT_ONCE = 100_000
 #: A language with fewer toxic texts to calibrate on uses the common threshold.
@@ -169,7 +173,8 @@ def train(rows: DataFrame, epochs: int = EPOCHS, seed: int = 0) -> ToxicityModel
     """Fit on all ``rows`` of ``words``, ``label``, ``lang`` and ``hash``; every sixth text only calibrates.
 
     In each epoch every task trains a copy of the model on its texts, and the
-    copies' changes are averaged.
+    copies' changes are averaged.  There are no more copies than tasks that run at
+    once, so what they exchange does not grow with the texts.
     """
     draw = np.random.default_rng(seed)
     model = ToxicityModel(
@@ -186,7 +191,8 @@ def train(rows: DataFrame, epochs: int = EPOCHS, seed: int = 0) -> ToxicityModel
         return model
     model.base = float(np.log(sizes[1] / sizes[0]))
     calibrates = F.pmod("hash", F.lit(6)) == 0
-    fitted = rows.where(~calibrates).select("words", "label").coalesce(max(1, sum(sizes.values()) // TASK_TEXTS))
+    copies = min(sum(sizes.values()) // TASK_TEXTS, rows.sparkSession.sparkContext.defaultParallelism)
+    fitted = rows.where(~calibrates).select("words", "label").coalesce(max(1, copies))
     for epoch in range(epochs):
         _learn_epoch(fitted, model, 0.01 * (1 - epoch / epochs), seed + epoch)
     _calibrate(model, rows.where(calibrates))
@@ -212,8 +218,9 @@ def _learn_epoch(fitted: DataFrame, model: ToxicityModel, rate: float, seed: int
             values = np.concatenate([[learned], own.moved, *changes]).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], names=["changes"])
 
-    total = fitted.mapInArrow(learn, "changes binary").rdd.treeAggregate(
-        0.0, lambda total, row: total + np.frombuffer(row[0], np.float32).astype(float), lambda a, b: a + b)
+    changes = fitted.mapInArrow(learn, "changes binary").rdd
+    total = changes.treeAggregate(0.0, lambda total, row: total + np.frombuffer(row[0], np.float32),
+                                  lambda a, b: np.add(a, b, dtype=float), 1 if changes.getNumPartitions() <= ADDED_AT_ONCE else 2)
     sent.unpersist()
     if np.ndim(total):
         learned, moved, at = total[0], np.maximum(1, total[1:1 + BUCKETS]), 1 + BUCKETS
@@ -290,6 +297,8 @@ def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     smaller to move to their labels.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_label"))
+    if known.count() <= BROADCAST_LABELS:
+        known = F.broadcast(known)
     return docs.where(F.col(text_col).isNotNull()).select(id_col, text_col, F.col(lang_col).alias("_lang")).join(known, id_col).select(
         text_col, F.col("_label").alias("toxic"), F.col("_lang").alias("lang"))
 

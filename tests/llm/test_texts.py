@@ -183,6 +183,19 @@ def test_long_texts_teach_the_classifiers(spark):
     assert sorted((len(r["text"]), r["toxic"]) for r in drawn.collect()) == sorted((len(t), i % 2) for i, t, _ in rows)
 
 
+def test_labels_move_instead_of_texts(spark, docs, monkeypatch):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, toxic int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lambda: toxicity.draw_labelled(docs, labels)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan()
+        monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 3)
+        assert "SortMergeJoin" in plan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_toxicity_learns_insults(spark):
     text = lambda i: prose(i, 60) + (" blockhead " if i % 4 == 0 else " ") + prose(i + 5000, 20)
     rows = [(text(i), int(i % 4 == 0), "aa" if i % 3 else None) for i in range(900)]
