@@ -9,6 +9,7 @@ are encoded as a whole, because such runs are split by another rule.
 
 from __future__ import annotations
 
+import gc
 import os
 import string
 
@@ -98,6 +99,17 @@ class TextEncoder:
         known.update(zip(odd, self._encode([" " + x for x in odd])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        # Millions of short-lived parts, none in a cycle, would set off a search for cycles again and again.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode_parts(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode_parts(self, texts: list[str]) -> list[bytes]:
         known = self._parts
         if len(known) > REMEMBERED_PARTS:
             known.clear()

@@ -1,5 +1,6 @@
 """Token ids, shards and packing against the tokenizer itself."""
 
+import gc
 import zlib
 from collections import defaultdict
 
@@ -32,6 +33,19 @@ def test_white_space_and_punctuation_encode_like_the_tokenizer():
         assert found == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+def test_encoding_sets_off_no_garbage_collection():
+    encoder, started = TextEncoder(default_tokenizer()), []
+    count = lambda phase, info: started.append(phase)
+    texts = [" ".join(f"w{n}x{k}" for k in range(50)) for n in range(1000)]
+    gc.callbacks.append(count)
+    try:
+        encoder.encode(texts)
+        seen = len(started)
+    finally:
+        gc.callbacks.remove(count)
+    assert seen == 0 and gc.isenabled()
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     ids = np.random.default_rng(0).integers(0, 40, 3001)
     matrix = WaveletMatrix(WaveletMatrix.build(ids), len(ids))
