@@ -221,6 +221,7 @@ def _learn_epoch(fitted: DataFrame, model: ToxicityModel, rate: float, seed: int
     changes = fitted.mapInArrow(learn, "changes binary").rdd
     total = changes.treeAggregate(0.0, lambda total, row: total + np.frombuffer(row[0], np.float32),
                                   lambda a, b: np.add(a, b, dtype=float), 1 if changes.getNumPartitions() <= ADDED_AT_ONCE else 2)
+    total = np.asarray(total, dtype=float)
     sent.unpersist()
     if np.ndim(total):
         learned, moved, at = total[0], np.maximum(1, total[1:1 + BUCKETS]), 1 + BUCKETS
