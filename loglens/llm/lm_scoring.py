@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from loglens.llm.attention_lm import BLOCK, AttentionModel
-from loglens.llm.tokens import TextEncoder
+from loglens.llm.tokens import ENCODED_AT_ONCE, TextEncoder
 from loglens.session import save_for_reuse
 
 #: A pass over the training texts takes so many rounds; every text is learned in one of them.
@@ -65,10 +65,6 @@ def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _subwords(encoder: TextEncoder, texts: list[list[bytes]]) -> list[np.ndarray]:
-    return [np.frombuffer(x, "<u4") for x in encoder.encode([b" ".join(x).decode() for x in texts])]
-
-
 def spelled_words(logs: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
     """The spelled probability of each word of a text and of its end.
 
@@ -91,8 +87,8 @@ def with_subwords(rows: DataFrame, tokenizer: str) -> DataFrame:
         encoder = TextEncoder(tokenizer)
         for batch in batches:
             texts = batch.column("text")
-            ids = [x.tobytes() for at in range(0, len(texts), 500)
-                   for x in _subwords(encoder, [words(x.as_py()) for x in texts[at:at + 500]])]
+            ids = [x for at in range(0, len(texts), ENCODED_AT_ONCE) for x in encoder.encode(
+                [b" ".join(words(x.as_py())).decode() for x in texts[at:at + ENCODED_AT_ONCE]])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, "ids"])
 
     schema = StructType([*rows.schema.fields, StructField("ids", BinaryType())])

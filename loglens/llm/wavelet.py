@@ -28,7 +28,7 @@ class WaveletMatrix:
         for shift in range(depth - 1, -1, -1):
             bits = ((ids >> shift) & 1).astype(bool)
             planes.append(np.packbits(bits).tobytes())
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
         return planes
 
     def _rank(self, level: int, at: np.ndarray) -> np.ndarray:
@@ -92,7 +92,7 @@ class WaveletMatrix:
         kind = np.uint16 if len(self.planes) <= 16 else np.uint32
         out = np.zeros(self.size, dtype=kind)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits = np.unpackbits(plane, count=self.size).astype(bool)
+            bits = np.unpackbits(plane, count=self.size).view(bool)
             zeros = self.size - int(np.count_nonzero(bits))
             above = np.empty_like(out)
             above[~bits] = out[:zeros]

@@ -33,6 +33,28 @@ def test_white_space_and_punctuation_encode_like_the_tokenizer():
         assert found == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+def test_new_parts_are_given_to_the_tokenizer_together_and_remembered_when_they_come_back():
+    encoder, given = TextEncoder(default_tokenizer()), []
+    tokenizer = encoder._tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counting()
+    texts = [f"a x{n}.\nThen 3.{n} it's_{n}, y" for n in range(50)]
+    found = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]
+    assert found == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    # The first part of each text, the one text of all other parts, and what ends the texts.
+    assert len(given) == 50 + 1 + 1
+    assert len(encoder._parts) < 5
+    again = encoder.encode(texts)
+    assert len(given) == 2 * 52 and len(encoder._parts) == 50 * 3 + 2
+    assert encoder.encode(texts) == again
+    assert len(given) == 2 * 52 + 50 + 1
+
+
 def test_encoding_sets_off_no_garbage_collection():
     encoder, started = TextEncoder(default_tokenizer()), []
     count = lambda phase, info: started.append(phase)
